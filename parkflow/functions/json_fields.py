@@ -124,6 +124,37 @@ def convert(raw: Column, vtype: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+# The same rules as SQL text.  Jobs with many fields build their projections
+# from these strings: one call into the JVM per column instead of one per
+# operator keeps planning fast.
+ISO_INSTANT_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_NUMERIC_SQL = ", ".join(f"'{t}'" for t in _NUMERIC_TYPES)
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def convert_sql(raw: str, vtype: str, kind: str) -> str:
+    """SQL text of ``convert`` for variant column ``raw`` with type-name column ``vtype``."""
+    texty = f"({vtype} = 'STRING' OR {vtype} IN ({_NUMERIC_SQL}) OR startswith({vtype}, 'DECIMAL'))"
+    if kind == "variant":
+        return raw
+    if kind == "text":
+        return f"CASE WHEN {texty} THEN try_variant_get({raw}, '$', 'string') END"
+    if kind in ("int", "money"):
+        scale, target = (0, "int") if kind == "int" else (2, "decimal(10,2)")
+        number = f"try_variant_get({raw}, '$', 'decimal(38,10)')"
+        return f"CASE WHEN {texty} THEN try_cast(round({number}, {scale}) AS {target}) END"
+    if kind == "timestamp":
+        text = f"try_variant_get({raw}, '$', 'string')"
+        return (
+            f"CASE WHEN {vtype} = 'STRING' AND regexp_like({text}, '{ISO_INSTANT_SQL}') "
+            f"THEN try_cast({text} AS timestamp) END"
+        )
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
 def with_fields(df: DataFrame, doc: str, fields: Sequence[Field]) -> DataFrame:
     """Add each field's typed value (named by its column) and its status ``_st_<column>``.
 
@@ -135,32 +166,29 @@ def with_fields(df: DataFrame, doc: str, fields: Sequence[Field]) -> DataFrame:
     for f in fields:
         distinct.setdefault(f.column, f)
     fs = list(distinct.values())
-    df = df.select("*", *[F.try_variant_get(F.col(doc), f"$.{f.json_key}", "variant").alias(f"_raw_{f.column}") for f in fs])
-    df = df.select(
+    raw = {f.column: _q(f"_raw_{f.column}") for f in fs}
+    df = df.selectExpr("*", *[f"try_variant_get({_q(doc)}, '$.{f.json_key}', 'variant') AS {raw[f.column]}" for f in fs])
+    df = df.selectExpr(
         "*",
-        *[F.schema_of_variant(F.col(f"_raw_{f.column}")).alias(f"_ty_{f.column}") for f in fs],
-        *[
-            (F.col(f"_raw_{f.column}").isNull() | F.is_variant_null(F.col(f"_raw_{f.column}"))).alias(f"_miss_{f.column}")
-            for f in fs
-        ],
+        *[f"schema_of_variant({raw[f.column]}) AS `_ty_{f.column}`" for f in fs],
+        *[f"({raw[f.column]} IS NULL OR is_variant_null({raw[f.column]})) AS `_miss_{f.column}`" for f in fs],
     )
-    df = df.select(
-        "*",
-        *[convert(F.col(f"_raw_{f.column}"), F.col(f"_ty_{f.column}"), f.kind).alias(f"_val_{f.column}") for f in fs],
+    df = df.selectExpr(
+        "*", *[f"{convert_sql(raw[f.column], _q('_ty_' + f.column), f.kind)} AS `_val_{f.column}`" for f in fs]
     )
     outs = []
     for f in fs:
-        miss, val = F.col(f"_miss_{f.column}"), F.col(f"_val_{f.column}")
+        miss, val = _q(f"_miss_{f.column}"), _q(f"_val_{f.column}")
         if f.kind == "variant":
-            status = F.lit(None).cast("int")
+            status = "CAST(NULL AS int)"
         else:
-            too_long = (F.length(val) > F.lit(f.limit)) if (f.kind == "text" and f.limit) else F.lit(False)
-            first = F.when(miss, F.lit(_CODE[MISSING_FIELD]) if f.required else F.lit(None).cast("int"))
-            status = first.when(val.isNull(), F.lit(_CODE[BAD_VALUE])).when(too_long, F.lit(_CODE[TOO_LONG]))
-        outs.append(F.when(~miss, val).cast(f.spark_type).alias(f.column))
-        outs.append(status.alias(f"_st_{f.column}"))
+            on_missing = str(_CODE[MISSING_FIELD]) if f.required else "CAST(NULL AS int)"
+            too_long = f" WHEN length({val}) > {f.limit} THEN {_CODE[TOO_LONG]}" if (f.kind == "text" and f.limit) else ""
+            status = f"CASE WHEN {miss} THEN {on_missing} WHEN {val} IS NULL THEN {_CODE[BAD_VALUE]}{too_long} END"
+        outs.append(f"CAST(CASE WHEN NOT {miss} THEN {val} END AS {f.spark_type}) AS {_q(f.column)}")
+        outs.append(f"{status} AS `_st_{f.column}`")
     helper = [c for c in df.columns if c.startswith(("_raw_", "_ty_", "_miss_", "_val_"))]
-    return df.select("*", *outs).drop(*helper)
+    return df.selectExpr("*", *outs).drop(*helper)
 
 
 def first_failure(columns: Sequence[str], is_object: Column) -> tuple[Column, Column]:
@@ -168,11 +196,16 @@ def first_failure(columns: Sequence[str], is_object: Column) -> tuple[Column, Co
 
     Reads the ``_st_<column>`` statuses added by ``with_fields``.
     """
-    statuses = [F.col(f"_st_{c}") for c in columns]
-    worst = F.least(*statuses) if len(statuses) > 1 else statuses[0]
-    reason = F.when(~is_object, F.lit(UNPARSEABLE))
-    for r in FIELD_REASONS:
-        reason = reason.when(worst == _CODE[r], F.lit(r))
-    first = F.coalesce(*[F.when(st == worst, F.lit(c)) for c, st in zip(columns, statuses)])
-    field = F.when(is_object, first)
+    reason_sql, field_sql = first_failure_sql(columns)
+    reason = F.when(~is_object, F.lit(UNPARSEABLE)).otherwise(F.expr(reason_sql))
+    field = F.when(is_object, F.expr(field_sql))
+    return reason, field
+
+
+def first_failure_sql(columns: Sequence[str]) -> tuple[str, str]:
+    """SQL text of the first failing reason and field over ``_st_<column>`` statuses."""
+    statuses = [_q(f"_st_{c}") for c in columns]
+    worst = f"least({', '.join(statuses)})" if len(statuses) > 1 else statuses[0]
+    reason = "CASE " + " ".join(f"WHEN {worst} = {_CODE[r]} THEN '{r}'" for r in FIELD_REASONS) + " END"
+    field = "CASE " + " ".join(f"WHEN {st} = {worst} THEN '{c}'" for c, st in zip(columns, statuses)) + " END"
     return reason, field

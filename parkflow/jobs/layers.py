@@ -77,9 +77,13 @@ EVENT_TYPES = {s.table: s.event_type for s in BRONZE_SPECS}
 
 def event_header(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per event id across the seven bronze tables."""
+    return event_header_of(ParkModel(spark, root, shared_scan=True))
+
+
+def event_header_of(m: ParkModel) -> DataFrame:
+    """The latest (load time, type, file) per event id over all bronze rows."""
     from parkflow.operators.dedupe import latest_per_key
 
-    m = ParkModel(spark, root)
     rows = None
     for spec in BRONZE_SPECS:
         part = m.bronze(spec.table).select(
@@ -139,7 +143,7 @@ def dim_ticket_type(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_key_extension(spark: SparkSession, root: str) -> DataFrame:
     """The park dimension extended with park names seen in silver events."""
-    m = ParkModel(spark, root)
+    m = ParkModel(spark, root, shared_scan=True)
     seen = None
     for t in ("stg_park_entry", "stg_queue_entry", "stg_ticket_sales", "stg_food_sales", "stg_gift_store_sales"):
         part = m.silver(t).select("park")
@@ -191,7 +195,7 @@ fact_gift_store_sale = _fact("fact_gift_store_sale")
 
 def unmatched_dimension_rows(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows each fact drops, with the first dimension that missed."""
-    m = ParkModel(spark, root)
+    m = ParkModel(spark, root, shared_scan=True)
     out = None
     for name in G.FACTS:
         part = m.unmatched(name)

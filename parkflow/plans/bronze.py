@@ -94,27 +94,12 @@ def classified_objects(lake: DataFrame, specs: tuple[BronzeSpec, ...] = BRONZE_S
     One scan and one parse serve all tables: the reason is a ``CASE`` on the
     target table rather than a union of per-table scans.
     """
-    target = F.lit(None).cast("string")
-    for spec in reversed(specs):
-        target = F.when(route(spec), F.lit(spec.table)).otherwise(target)
-    base = lake.withColumn("_target", target).filter(F.col("_target").isNotNull())
-    all_fields = [f for spec in specs for f in spec.fields]
-    docs = jf.with_fields(_parsed(base, "_target"), "_doc", all_fields)
-    reason = F.lit(None).cast("string")
-    field = F.lit(None).cast("string")
-    for spec in reversed(specs):
-        r, f = jf.first_failure([x.column for x in spec.fields], F.col("_is_object"))
-        reason = F.when(F.col("_target") == spec.table, r).otherwise(reason)
-        field = F.when(F.col("_target") == spec.table, f).otherwise(field)
-    # The object's row id is non-deterministic: it keeps filters on the reason
-    # from being pushed below this projection and repeating the checks.
-    return docs.select(
-        F.monotonically_increasing_id().alias("check_id"),
+    return all_bronze_rows(lake, specs).select(
+        F.col("raw_id").alias("check_id"),
         "object_key",
-        "last_modified",
-        F.col("_target").alias("target_table"),
-        reason.alias("reason"),
-        field.alias("field"),
+        "target_table",
+        F.col("_reason").alias("reason"),
+        F.col("_field").alias("field"),
     )
 
 
@@ -145,3 +130,46 @@ def load_report(lake: DataFrame, tables: tuple[str, ...] | None = None) -> DataF
         F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
         F.lit("loaded").alias("status"),
     )
+
+
+def all_bronze_rows(lake: DataFrame, specs: tuple[BronzeSpec, ...] = BRONZE_SPECS) -> DataFrame:
+    """Every routed object once, with all typed fields, its target table and reason.
+
+    The shared form of the seven loads: a job that needs several bronze
+    tables parses the lake once and splits this by ``target_table``.
+    """
+    target = F.lit(None).cast("string")
+    for spec in reversed(specs):
+        target = F.when(route(spec), F.lit(spec.table)).otherwise(target)
+    base = lake.withColumn("_target", target).filter(F.col("_target").isNotNull())
+    all_fields = [f for spec in specs for f in spec.fields]
+    docs = jf.with_fields(_parsed(base, "_target"), "_doc", all_fields)
+    reason = F.lit(None).cast("string")
+    field = F.lit(None).cast("string")
+    for spec in reversed(specs):
+        r, f = jf.first_failure([x.column for x in spec.fields], F.col("_is_object"))
+        reason = F.when(F.col("_target") == spec.table, r).otherwise(reason)
+        field = F.when(F.col("_target") == spec.table, f).otherwise(field)
+    columns = list(dict.fromkeys(f.column for f in all_fields))
+    return docs.select(
+        F.monotonically_increasing_id().alias("raw_id"),
+        "object_key",
+        F.col("_target").alias("target_table"),
+        "_doc",
+        *columns,
+        next_load_time(F.col("last_modified")).alias("loaded_at"),
+        reason.alias("_reason"),
+        field.alias("_field"),
+    )
+
+
+def split_bronze(shared: DataFrame, spec: BronzeSpec) -> DataFrame:
+    """One bronze table out of ``all_bronze_rows``."""
+    rows = shared.filter((F.col("target_table") == spec.table) & F.col("_reason").isNull())
+    return rows.select(
+        "raw_id",
+        *[f.column for f in spec.fields],
+        "loaded_at",
+        F.col("object_key").alias("s3_file_name"),
+        F.col("_doc").alias("raw_payload"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from parkflow.plans import bronze as B
@@ -22,16 +23,28 @@ from parkflow.sources.inputs import Inputs
 
 
 class ParkModel:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shared_scan: bool = False):
+        """``shared_scan``: parse the lake once for all bronze tables and keep it
+        (memory and disk) for the job; worth it when a job reads several tables.
+        """
         use_utc(spark)
         self.spark = spark
         self.inputs = Inputs(spark, root)
+        self.shared_scan = shared_scan
         self._bronze: dict[str, DataFrame] = {}
 
+    @cached_property
+    def all_bronze(self) -> DataFrame:
+        return B.all_bronze_rows(self.inputs.lake_objects).persist(StorageLevel.MEMORY_AND_DISK)
+
     # bronze
     def bronze(self, table: str) -> DataFrame:
         if table not in self._bronze:
-            self._bronze[table] = B.bronze_table(self.inputs.lake_objects, BRONZE_BY_TABLE[table])
+            spec = BRONZE_BY_TABLE[table]
+            if self.shared_scan:
+                self._bronze[table] = B.split_bronze(self.all_bronze, spec)
+            else:
+                self._bronze[table] = B.bronze_table(self.inputs.lake_objects, spec)
         return self._bronze[table]
 
     # silver

@@ -32,13 +32,32 @@ class Inputs:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def spread(self, name: str) -> DataFrame:
+        """A CPU-heavy input spread over at least the cluster's default parallelism.
+
+        Large inputs already scan as many splits and are returned as they are;
+        only an input with fewer splits than cores (a few small files) is
+        redistributed round-robin so that parsing runs on every core.  Filters
+        on it are still pushed below the redistribution into the scan.
+        """
+        key = f"{name}#spread"
+        if key not in self._cache:
+            df = self.table(name)
+            cores = self.spark.sparkContext.defaultParallelism
+            split = int(self.spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
+            size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+            if size // max(split, 1) + 1 < cores:
+                df = df.repartition(cores)
+            self._cache[key] = df
+        return self._cache[key]
+
     @property
     def lake_objects(self) -> DataFrame:
-        return self.table("lake_objects")
+        return self.spread("lake_objects")
 
     @property
     def park_messages(self) -> DataFrame:
-        return self.table("park_messages")
+        return self.spread("park_messages")
 
     @property
     def guest_csv_lines(self) -> DataFrame:
