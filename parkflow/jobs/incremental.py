@@ -17,8 +17,8 @@ from parkflow.sources.inputs import Inputs
 
 # Default parameters of the parameterised jobs.
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 1, 0, 0, tzinfo=dt.timezone.utc)
-DEFAULT_TOPIC_HOUR = ("arrivals", "2026-07-04", 15)
-DEFAULT_BACKFILL = ("arrivals", dt.date(2026, 7, 4), 15, dt.datetime(2026, 7, 4, 16, 30, tzinfo=dt.timezone.utc))
+DEFAULT_TOPIC_HOUR = ("arrivals", "2026-07-04", 17)
+DEFAULT_BACKFILL = ("arrivals", dt.date(2026, 7, 4), 17, dt.datetime(2026, 7, 4, 18, 30, tzinfo=dt.timezone.utc))
 
 BRONZE_QUEUE_COLUMNS = [
     "raw_id", "event_id", "guest_id", "park", "ride", "wait_time_mins", "event_timestamp", "loaded_at", "s3_file_name",
@@ -83,3 +83,32 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
         part = m.bronze(spec.table).select(F.lit(spec.event_type).alias("event_type"), "event_timestamp", "loaded_at")
         rows = part if rows is None else rows.unionByName(part)
     return I.late_arrivals(rows)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+LOAD_RUNS_SQL = """
+WITH o AS (
+  SELECT object_key, last_modified AT TIME ZONE 'UTC' AS lm,
+         make_timestamp(TRY_CAST(regexp_extract(object_key, '/year=([0-9]+)/', 1) AS BIGINT),
+                        TRY_CAST(regexp_extract(object_key, '/month=([0-9]+)/', 1) AS BIGINT),
+                        TRY_CAST(regexp_extract(object_key, '/day=([0-9]+)/', 1) AS BIGINT),
+                        TRY_CAST(regexp_extract(object_key, '/hour=([0-9]+)/', 1) AS BIGINT), 0, 0) AS folder
+  FROM lake_objects
+  WHERE split_part(object_key, '/', 1) IN ('arrivals', 'transactions')
+),
+r AS (
+  SELECT *, CASE WHEN date_trunc('hour', lm) + INTERVAL 5 MINUTE > lm THEN date_trunc('hour', lm) + INTERVAL 5 MINUTE
+                 ELSE date_trunc('hour', lm) + INTERVAL 65 MINUTE END AS loaded_at
+  FROM o
+)
+SELECT object_key, loaded_at, CAST(floor((epoch_us(loaded_at) - epoch_us(folder)) / 60000000.0) AS BIGINT) AS lag_minutes
+FROM r
+"""
+
+BACKFILL_HOUR_SQL = """
+SELECT object_key, last_modified AT TIME ZONE 'UTC' AS last_modified
+FROM lake_objects
+WHERE starts_with(object_key, 'arrivals/year=2026/month=07/day=04/hour=17/')
+  AND last_modified >= TIMESTAMPTZ '2026-07-04 18:05:00+00'
+"""

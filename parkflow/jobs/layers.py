@@ -23,7 +23,7 @@ from parkflow.sources.inputs import Inputs
 
 
 def lake_scan_hour(spark: SparkSession, root: str, topic: str = "arrivals", date: str | None = "2026-07-04",
-                   hour: int | None = 15, as_of=None) -> DataFrame:
+                   hour: int | None = 17, as_of=None) -> DataFrame:
     """Objects of one topic and one UTC hour folder."""
     use_utc(spark)
     return L.lake_scan_hour(Inputs(spark, root).lake_objects, topic, date, hour, as_of)
@@ -206,3 +206,60 @@ def unmatched_dimension_rows(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh_conform(spark: SparkSession, root: str) -> DataFrame:
     """The ticket-sale fact projected onto the columns the gold schema declares."""
     return G.conform_to_declared(ParkModel(spark, root).fact("fact_ticket_sale"), G.TICKET_SALE_DECLARED)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what some jobs return, over the raw tables as views.
+
+DIM_PARK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY list_pos) AS INTEGER) AS park_id,
+       site_name AS park_name,
+       coalesce(timezone, 'America/New_York') AS timezone
+FROM park_sites WHERE site_kind = 'park'
+"""
+
+DIM_RIDE_SQL = """
+WITH parks AS (
+  SELECT row_number() OVER (ORDER BY list_pos) AS park_id, site_name AS park_name
+  FROM park_sites WHERE site_kind = 'park'
+)
+SELECT CAST(row_number() OVER (ORDER BY s.list_pos) AS INTEGER) AS ride_id,
+       s.site_name AS ride_name, CAST(p.park_id AS INTEGER) AS park_id, s.site_type AS ride_type
+FROM park_sites s JOIN parks p ON s.park = p.park_name
+WHERE s.site_kind = 'ride'
+"""
+
+DIM_TICKET_TYPE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY list_pos) AS INTEGER) AS ticket_type_id,
+       ticket_type AS ticket_name, price_tier, CAST(base_price AS DECIMAL(10,2)) AS base_price
+FROM ticket_catalog
+"""
+
+DIMENSION_MEMBERS_SQL = f"""
+SELECT 'dim_park' AS dimension, park_id AS member_id, park_name AS member_name FROM ({DIM_PARK_SQL})
+UNION ALL
+SELECT 'dim_ride', ride_id, ride_name FROM ({DIM_RIDE_SQL})
+UNION ALL
+SELECT 'dim_ticket_type', ticket_type_id, ticket_name FROM ({DIM_TICKET_TYPE_SQL})
+UNION ALL
+SELECT 'dim_date', CAST(strftime(d, '%Y%m%d') AS INTEGER), strftime(d, '%Y-%m-%d')
+FROM (SELECT DATE '2026-01-01' + CAST(i AS INTEGER) AS d FROM range(365) t(i))
+"""
+
+LAKE_SCAN_TYPE_FOOD_SQL = """
+SELECT object_key,
+       TRY_CAST(regexp_extract(object_key, '/year=([0-9]+)/', 1) AS INTEGER) AS year,
+       TRY_CAST(regexp_extract(object_key, '/month=([0-9]+)/', 1) AS INTEGER) AS month,
+       TRY_CAST(regexp_extract(object_key, '/day=([0-9]+)/', 1) AS INTEGER) AS day,
+       TRY_CAST(regexp_extract(object_key, '/hour=([0-9]+)/', 1) AS INTEGER) AS hour
+FROM lake_objects
+WHERE starts_with(object_key, 'transactions/')
+  AND contains(regexp_extract(object_key, '[^/]*$'), 'FOOD_SALE')
+  AND ends_with(object_key, '.json')
+"""
+
+LAKE_SCAN_HOUR_SQL = """
+SELECT object_key, size_bytes, last_modified AT TIME ZONE 'UTC' AS last_modified
+FROM lake_objects
+WHERE starts_with(object_key, 'arrivals/year=2026/month=07/day=04/hour=17/')
+"""

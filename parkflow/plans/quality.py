@@ -245,8 +245,10 @@ def event_contract_check(silver: dict[str, DataFrame], park_sites: DataFrame, ti
     for table, rules in plan.items():
         df = silver[table]
         if table in ("stg_food_sales", "stg_gift_store_sales"):
-            # Basket tables hold one row per line; the sale's fields repeat on each line.
-            df = df.select("event_id", "park", rules["location"][0], "payment_method").dropDuplicates(["event_id"])
+            # Basket tables hold one row per line; lines of one sale can come from
+            # different loads, so every distinct variant is checked and the
+            # results are made distinct per sale below.
+            df = df.select("event_id", "park", rules["location"][0], "payment_method").distinct()
         column, kind = rules["location"]
         checks = df.join(parks, df["park"] == F.col("_park"), "left")
         if rules["ticket"]:
