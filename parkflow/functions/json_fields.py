@@ -81,6 +81,10 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+# SQL text of ``is_json_object`` over a text column and its parsed document.
+IS_OBJECT_SQL = "({doc} IS NOT NULL AND regexp_like({text}, '^[ \\t\\r\\n]*[{{]'))"
+
+
 def is_json_object(text: Column, doc: Column) -> Column:
     """True when ``doc`` parsed and the text's first non-blank character opens an object."""
     return doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")

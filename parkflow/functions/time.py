@@ -84,3 +84,19 @@ def lake_hour_folder(prefix: Column, ts: Column) -> Column:
         F.lit("/hour="),
         F.lpad(utc_hour(ts).cast("string"), 2, "0"),
     )
+
+
+# SQL-text forms of the helpers above, for projections built with selectExpr.
+
+
+def utc_date_sql(ts: str) -> str:
+    return f"date_from_unix_date(CAST(floor(unix_micros({ts}) / {MICROS_PER_DAY}.0) AS INT))"
+
+
+def utc_hour_sql(ts: str) -> str:
+    return f"CAST(pmod(floor(unix_micros({ts}) / {MICROS_PER_HOUR}.0), 24) AS INT)"
+
+
+def next_load_time_sql(ts: str) -> str:
+    slot = f"(unix_micros({ts}) - pmod(unix_micros({ts}), {MICROS_PER_HOUR}) + {LOAD_MINUTE * MICROS_PER_MINUTE})"
+    return f"timestamp_micros(CASE WHEN {slot} > unix_micros({ts}) THEN {slot} ELSE {slot} + {MICROS_PER_HOUR} END)"

@@ -27,23 +27,23 @@ def _tables(m: ParkModel):
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the 47 not-null tests."""
-    return Q.check_not_null(_tables(ParkModel(spark, root, shared_scan=True)))
+    return Q.check_not_null(_tables(ParkModel(spark, root, keep_layers=True)))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Key values seen more than once, for the 18 uniqueness tests."""
-    return Q.check_unique(_tables(ParkModel(spark, root, shared_scan=True)))
+    return Q.check_unique(_tables(ParkModel(spark, root, keep_layers=True)))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Values outside their accepted lists, for the five accepted-value tests."""
-    m = ParkModel(spark, root, shared_scan=True)
+    m = ParkModel(spark, root, keep_layers=True)
     return Q.check_accepted_values(_tables(m), m.inputs.park_sites, m.inputs.ticket_catalog)
 
 
 def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
     """All 70 data tests with failure counts and warn and error flags."""
-    m = ParkModel(spark, root, shared_scan=True)
+    m = ParkModel(spark, root, keep_layers=True)
     return Q.data_test_suite(_tables(m), m.inputs.park_sites, m.inputs.ticket_catalog)
 
 
@@ -52,7 +52,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     from parkflow.jobs import layers as Lj
     from parkflow.plans import schedule as Sch
 
-    m = ParkModel(spark, root, shared_scan=True)
+    m = ParkModel(spark, root, keep_layers=True)
     header = Lj.event_header_of(m)
     children = []
     for fact in ("fact_park_entry", "fact_queue_entry", "fact_ticket_sale", "fact_food_sale", "fact_gift_store_sale"):

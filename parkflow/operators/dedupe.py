@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,8 +19,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     deterministic when rows tie.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    part = ", ".join(f"`{k}`" for k in keys)
+    by = ", ".join(f"`{c}` DESC NULLS LAST" for c in order)
+    ranked = df.withColumn("__rn", F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {by})"))
+    return ranked.filter("__rn = 1").drop("__rn")
 
 
 def tie_break_order(columns: Sequence[str], first: Sequence[str], key: str | Sequence[str]) -> list[str]:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkflow.functions import json_fields as jf
-from parkflow.functions.time import next_load_time
+from parkflow.functions.time import next_load_time_sql
 from parkflow.plans.specs import BRONZE_SPECS, BronzeSpec
-from parkflow.sources.lake import key_matches
+from parkflow.sources.lake import key_matches_sql
 
 REJECT_COLUMNS = ["object_key", "target_table", "reason", "field"]
 REPORT_COLUMNS = ["table_name", "files_matched", "rows_loaded", "rows_rejected", "status"]
@@ -35,51 +35,47 @@ def _kept(condition: Column, row_id: str) -> Column:
 
 
 def route(spec: BronzeSpec) -> Column:
-    return key_matches(F.col("object_key"), spec.prefix, spec.event_type)
+    return F.expr(key_matches_sql("object_key", spec.prefix, spec.event_type))
 
 
 def _parsed(objects: DataFrame, *extra: str) -> DataFrame:
-    text = jf.decode_body(F.col("body"))
-    docs = objects.select("object_key", "last_modified", *extra, text.alias("_text"))
-    docs = docs.withColumn("_doc", jf.parse_document(F.col("_text")))
-    return docs.withColumn("_is_object", jf.is_json_object(F.col("_text"), F.col("_doc"))).drop("_text")
+    docs = objects.selectExpr("object_key", "last_modified", *extra, "make_valid_utf8(CAST(body AS STRING)) AS _text")
+    docs = docs.selectExpr("*", "try_parse_json(_text) AS _doc")
+    return docs.selectExpr("*", f"{jf.IS_OBJECT_SQL.format(text='_text', doc='_doc')} AS _is_object").drop("_text")
 
 
 def checked_objects(lake: DataFrame, spec: BronzeSpec, loaded_at: Column | None = None) -> DataFrame:
     """Objects routed to ``spec`` with typed values, ``_reason`` and ``_field``."""
     docs = jf.with_fields(_parsed(lake.filter(route(spec))), "_doc", spec.fields)
-    reason, field = jf.first_failure([f.column for f in spec.fields], F.col("_is_object"))
-    load_time = loaded_at if loaded_at is not None else next_load_time(F.col("last_modified"))
+    r, f = jf.first_failure_sql([x.column for x in spec.fields])
+    load_time = loaded_at if loaded_at is not None else F.expr(next_load_time_sql("last_modified"))
     # raw_id is non-deterministic, which also keeps Catalyst from pushing the
     # reject filter below this projection and re-evaluating every check inside it.
     return docs.select(
-        F.monotonically_increasing_id().alias("raw_id"),
+        F.expr("monotonically_increasing_id()").alias("raw_id"),
         "object_key",
         "_doc",
-        *[f.column for f in spec.fields],
+        *[x.column for x in spec.fields],
         load_time.alias("loaded_at"),
-        reason.alias("_reason"),
-        field.alias("_field"),
+        F.expr(f"CASE WHEN NOT _is_object THEN '{jf.UNPARSEABLE}' ELSE {r} END").alias("_reason"),
+        F.expr(f"CASE WHEN _is_object THEN {f} END").alias("_field"),
     )
 
 
 def loaded_rows(checked: DataFrame, spec: BronzeSpec) -> DataFrame:
     """The bronze rows of the checked objects that converted."""
-    return checked.filter(_kept(F.col("_reason").isNull(), "raw_id")).select(
+    return checked.filter("_reason IS NULL AND raw_id >= 0").selectExpr(
         "raw_id",
-        *[f.column for f in spec.fields],
+        *[f"`{f.column}`" for f in spec.fields],
         "loaded_at",
-        F.col("object_key").alias("s3_file_name"),
-        F.col("_doc").alias("raw_payload"),
+        "object_key AS s3_file_name",
+        "_doc AS raw_payload",
     )
 
 
 def rejected_rows(checked: DataFrame, spec: BronzeSpec) -> DataFrame:
-    return checked.filter(_kept(F.col("_reason").isNotNull(), "raw_id")).select(
-        "object_key",
-        F.lit(spec.table).alias("target_table"),
-        F.col("_reason").alias("reason"),
-        F.col("_field").alias("field"),
+    return checked.filter("_reason IS NOT NULL AND raw_id >= 0").selectExpr(
+        "object_key", f"'{spec.table}' AS target_table", "_reason AS reason", "_field AS field"
     )
 
 
@@ -138,34 +134,35 @@ def all_bronze_rows(lake: DataFrame, specs: tuple[BronzeSpec, ...] = BRONZE_SPEC
     The shared form of the seven loads: a job that needs several bronze
     tables parses the lake once and splits this by ``target_table``.
     """
-    target = F.lit(None).cast("string")
-    for spec in reversed(specs):
-        target = F.when(route(spec), F.lit(spec.table)).otherwise(target)
-    base = lake.withColumn("_target", target).filter(F.col("_target").isNotNull())
+    target = "CASE " + " ".join(
+        f"WHEN {key_matches_sql('object_key', s.prefix, s.event_type)} THEN '{s.table}'" for s in specs
+    ) + " END"
+    base = lake.selectExpr("object_key", "last_modified", "body", f"{target} AS _target").filter("_target IS NOT NULL")
     all_fields = [f for spec in specs for f in spec.fields]
     docs = jf.with_fields(_parsed(base, "_target"), "_doc", all_fields)
-    reason = F.lit(None).cast("string")
-    field = F.lit(None).cast("string")
-    for spec in reversed(specs):
-        r, f = jf.first_failure([x.column for x in spec.fields], F.col("_is_object"))
-        reason = F.when(F.col("_target") == spec.table, r).otherwise(reason)
-        field = F.when(F.col("_target") == spec.table, f).otherwise(field)
+    reasons, fields = [], []
+    for spec in specs:
+        r, f = jf.first_failure_sql([x.column for x in spec.fields])
+        reasons.append(f"WHEN '{spec.table}' THEN {r}")
+        fields.append(f"WHEN '{spec.table}' THEN {f}")
+    reason = f"CASE WHEN NOT _is_object THEN '{jf.UNPARSEABLE}' ELSE CASE _target {' '.join(reasons)} END END"
+    field = f"CASE WHEN _is_object THEN CASE _target {' '.join(fields)} END END"
     columns = list(dict.fromkeys(f.column for f in all_fields))
-    return docs.select(
-        F.monotonically_increasing_id().alias("raw_id"),
+    return docs.selectExpr(
+        "monotonically_increasing_id() AS raw_id",
         "object_key",
-        F.col("_target").alias("target_table"),
+        "_target AS target_table",
         "_doc",
-        *columns,
-        next_load_time(F.col("last_modified")).alias("loaded_at"),
-        reason.alias("_reason"),
-        field.alias("_field"),
+        *[f"`{c}`" for c in columns],
+        f"{next_load_time_sql('last_modified')} AS loaded_at",
+        f"{reason} AS _reason",
+        f"{field} AS _field",
     )
 
 
 def split_bronze(shared: DataFrame, spec: BronzeSpec) -> DataFrame:
     """One bronze table out of ``all_bronze_rows``."""
-    rows = shared.filter((F.col("target_table") == spec.table) & F.col("_reason").isNull())
+    rows = shared.filter(f"target_table = '{spec.table}' AND _reason IS NULL AND raw_id >= 0")
     return rows.select(
         "raw_id",
         *[f.column for f in spec.fields],

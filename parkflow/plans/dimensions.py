@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkflow.functions.time import date_key
 from parkflow.operators.sequence import with_sequence
 
 DEFAULT_TIMEZONE = "America/New_York"
@@ -55,21 +54,18 @@ def dim_ticket_type(ticket_catalog: DataFrame) -> DataFrame:
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
     """Consecutive days with calendar attributes; Sunday is day 1 and weeks are ISO weeks."""
-    d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    base = spark.range(days).select(d.alias("full_date"))
-    fd = F.col("full_date")
-    day_num = F.dayofweek(fd)
-    return base.select(
-        date_key(fd).alias("date_id"),
+    base = spark.range(days).selectExpr(f"date_add(DATE '{start.isoformat()}', CAST(id AS INT)) AS full_date")
+    return base.selectExpr(
+        "CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INT) AS date_id",
         "full_date",
-        F.date_format(fd, "EEE").alias("day_of_week"),
-        day_num.alias("day_num"),
-        F.weekofyear(fd).alias("week_num"),
-        F.month(fd).alias("month_num"),
-        F.date_format(fd, "MMM").alias("month_name"),
-        F.quarter(fd).alias("quarter"),
-        F.year(fd).alias("year"),
-        day_num.isin(1, 7).alias("is_weekend"),
+        "date_format(full_date, 'EEE') AS day_of_week",
+        "dayofweek(full_date) AS day_num",
+        "weekofyear(full_date) AS week_num",
+        "month(full_date) AS month_num",
+        "date_format(full_date, 'MMM') AS month_name",
+        "quarter(full_date) AS quarter",
+        "year(full_date) AS year",
+        "dayofweek(full_date) IN (1, 7) AS is_weekend",
     )
 
 

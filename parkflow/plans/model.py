@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from parkflow.plans import bronze as B
@@ -18,24 +17,45 @@ from parkflow.plans import dimensions as D
 from parkflow.plans import gold as G
 from parkflow.plans import silver as S
 from parkflow.plans.specs import BRONZE_BY_TABLE
-from parkflow.session import use_utc
+from parkflow.session import scratch_dir, use_utc
 from parkflow.sources.inputs import Inputs
 
 
+KEEP_ONLY_BRONZE = False
+
+
 class ParkModel:
-    def __init__(self, spark: SparkSession, root: str, shared_scan: bool = False):
-        """``shared_scan``: parse the lake once for all bronze tables and keep it
-        (memory and disk) for the job; worth it when a job reads several tables.
+    def __init__(self, spark: SparkSession, root: str, shared_scan: bool = False, keep_layers: bool = False):
+        """``shared_scan``: parse the lake once for all bronze tables and keep the
+        result for the job; worth it when a job reads several tables.
+        ``keep_layers``: also keep each silver table and fact once computed, for
+        jobs that read the same layers many times (the data tests).
+
+        Kept results are written as Parquet tables to a new folder under the
+        session's checkpoint folder (shared storage on a cluster): reliable if an
+        executor is lost, columnar for later reads, and the plans built on them
+        start from the stored table instead of the whole lineage.
         """
         use_utc(spark)
         self.spark = spark
         self.inputs = Inputs(spark, root)
-        self.shared_scan = shared_scan
+        self.shared_scan = shared_scan or keep_layers
+        self.keep_layers = keep_layers
         self._bronze: dict[str, DataFrame] = {}
+        self._scratch: str | None = None
+        self._kept: list[str] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self._scratch is None:
+            self._scratch = scratch_dir(self.spark, "layers")
+        path = f"{self._scratch}/t{len(self._kept)}"
+        self._kept.append(path)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def all_bronze(self) -> DataFrame:
-        return B.all_bronze_rows(self.inputs.lake_objects).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(B.all_bronze_rows(self.inputs.lake_objects))
 
     # bronze
     def bronze(self, table: str) -> DataFrame:
@@ -73,7 +93,12 @@ class ParkModel:
         return S.gift_store_sales(self.bronze("raw_gift_store_sale"))
 
     def silver(self, table: str) -> DataFrame:
-        return getattr(self, table)
+        key = f"_kept_{table}"
+        if not self.keep_layers or KEEP_ONLY_BRONZE:
+            return getattr(self, table)
+        if key not in self.__dict__:
+            self.__dict__[key] = self._keep(getattr(self, table))
+        return self.__dict__[key]
 
     # dimensions
     @cached_property
@@ -108,7 +133,8 @@ class ParkModel:
     def fact(self, name: str) -> DataFrame:
         key = f"_fact_{name}"
         if key not in self.__dict__:
-            self.__dict__[key] = G.build_fact(name, self.silver(self.FACT_SOURCES[name]), self.dims)
+            fact = G.build_fact(name, self.silver(self.FACT_SOURCES[name]), self.dims)
+            self.__dict__[key] = self._keep(fact) if self.keep_layers and not KEEP_ONLY_BRONZE else fact
         return self.__dict__[key]
 
     def unmatched(self, name: str) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.functions.time import utc_date, utc_hour
+from parkflow.functions import json_fields as jf
+from parkflow.functions.time import utc_date, utc_date_sql, utc_hour, utc_hour_sql
 from parkflow.operators.dedupe import latest_per_key, tie_break_order
 
 PARK_ENTRY_COLUMNS = [
@@ -50,63 +51,68 @@ def event_time_parts(ts: str = "event_timestamp") -> list[Column]:
     return [utc_date(F.col(ts)).alias("event_date"), utc_hour(F.col(ts)).alias("event_hour")]
 
 
+def _time_parts_sql(ts: str = "event_timestamp") -> list[str]:
+    return [f"{utc_date_sql(ts)} AS event_date", f"{utc_hour_sql(ts)} AS event_hour"]
+
+
 def wait_category(mins: Column) -> Column:
     """Below 15 is short, below 45 medium, anything else (null included) long."""
     return F.when(mins < 15, "short").when(mins < 45, "medium").otherwise("long")
 
 
+WAIT_CATEGORY_SQL = "CASE WHEN wait_time_mins < 15 THEN 'short' WHEN wait_time_mins < 45 THEN 'medium' ELSE 'long' END"
+
+
 def _latest(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     order = tie_break_order(columns, ["loaded_at", "event_timestamp"], key)
     return latest_per_key(df, key, order).select(*columns)
 
 
 def park_entry(bronze: DataFrame) -> DataFrame:
-    rows = bronze.select(
-        "event_id", "guest_id",
-        F.lower("park").alias("park"), F.lower("gate").alias("gate"), F.lower("ticket_type").alias("ticket_type"),
-        "event_timestamp", *event_time_parts(), "loaded_at", "s3_file_name",
+    rows = bronze.selectExpr(
+        "event_id", "guest_id", "lower(park) AS park", "lower(gate) AS gate", "lower(ticket_type) AS ticket_type",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
     )
     return _latest(rows, "event_id", PARK_ENTRY_COLUMNS)
 
 
 def hotel_checkin(bronze: DataFrame) -> DataFrame:
-    rows = bronze.select(
-        "event_id", "reservation_id",
-        F.lower("resort").alias("resort"), F.lower("room_type").alias("room_type"),
-        "party_size", F.upper("origin_state").alias("origin_state"),
-        "event_timestamp", *event_time_parts(), "loaded_at", "s3_file_name",
+    rows = bronze.selectExpr(
+        "event_id", "reservation_id", "lower(resort) AS resort", "lower(room_type) AS room_type",
+        "party_size", "upper(origin_state) AS origin_state",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
     )
     return _latest(rows, "event_id", HOTEL_CHECKIN_COLUMNS)
 
 
 def queue_entry(bronze: DataFrame) -> DataFrame:
-    rows = bronze.select(
-        "event_id", "guest_id",
-        F.lower("park").alias("park"), F.lower("ride").alias("ride"),
-        "wait_time_mins", wait_category(F.col("wait_time_mins")).alias("wait_category"),
-        "event_timestamp", *event_time_parts(), "loaded_at", "s3_file_name",
+    rows = bronze.selectExpr(
+        "event_id", "guest_id", "lower(park) AS park", "lower(ride) AS ride",
+        "wait_time_mins", f"{WAIT_CATEGORY_SQL} AS wait_category",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
     )
     return _latest(rows, "event_id", QUEUE_ENTRY_COLUMNS)
 
 
+_TICKET_UNION_COLUMNS = [
+    "event_id", "order_id", "guest_id", "park", "gate", "ticket_type", "quantity",
+    "unit_price", "total_price", "payment_method", "channel", "event_timestamp", "loaded_at", "s3_file_name",
+]
+
+
 def ticket_sales_union(online: DataFrame, gate: DataFrame) -> DataFrame:
     """Both channels, all rows kept; online sales have no gate."""
-    cols = [
-        "event_id", "order_id", "guest_id", "park", "gate", "ticket_type", "quantity",
-        "unit_price", "total_price", "payment_method", "channel", "event_timestamp", "loaded_at", "s3_file_name",
-    ]
-    on = online.withColumn("gate", F.lit(None).cast("string")).select(*cols)
-    return on.unionByName(gate.select(*cols))
+    on = online.selectExpr(*[("CAST(NULL AS STRING) AS gate" if c == "gate" else c) for c in _TICKET_UNION_COLUMNS])
+    return on.unionByName(gate.select(*_TICKET_UNION_COLUMNS))
 
 
 def ticket_sales(online: DataFrame, gate: DataFrame) -> DataFrame:
     both = ticket_sales_union(online, gate)
-    rows = both.select(
-        "event_id", "order_id", "guest_id",
-        F.lower("park").alias("park"), F.lower("gate").alias("gate"), F.lower("ticket_type").alias("ticket_type"),
-        "quantity", "unit_price", "total_price",
-        F.lower("payment_method").alias("payment_method"), F.lower("channel").alias("channel"),
-        "event_timestamp", *event_time_parts(), "loaded_at", "s3_file_name",
+    rows = both.selectExpr(
+        "event_id", "order_id", "guest_id", "lower(park) AS park", "lower(gate) AS gate",
+        "lower(ticket_type) AS ticket_type", "quantity", "unit_price", "total_price",
+        "lower(payment_method) AS payment_method", "lower(channel) AS channel",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
     )
     return _latest(rows, "event_id", TICKET_SALES_COLUMNS)
 
@@ -124,26 +130,28 @@ def _item_value(item: Column, key: str, kind: str) -> Column:
     return F.when(ok, F.round(number, 2).try_cast("decimal(10,2)"))
 
 
+def _item_value_sql(item: str, key: str, kind: str) -> str:
+    raw = f"try_variant_get({item}, '$.{key}', 'variant')"
+    return jf.convert_sql(raw, f"schema_of_variant({raw})", kind)
+
+
 def basket_lines(bronze: DataFrame, place: str) -> DataFrame:
     """Flatten baskets to lines, before deduplication; an empty or null basket gives none."""
-    exploded = bronze.select(
+    exploded = bronze.selectExpr(
         "event_id", "order_id", "guest_id", "park", place, "total_price", "payment_method",
         "event_timestamp", "loaded_at",
-        F.posexplode(F.try_variant_get(F.col("items"), "$", "array<variant>")).alias("pos", "item"),
+        "posexplode(try_variant_get(items, '$', 'array<variant>')) AS (pos, item)",
     )
-    item = F.col("item")
-    return exploded.select(
-        "event_id", "order_id", "guest_id",
-        F.lower("park").alias("park"), F.lower(place).alias(place),
-        F.col("total_price").alias("order_total"),
-        F.lower("payment_method").alias("payment_method"),
-        "event_timestamp", *event_time_parts(),
-        _item_value(item, "name", "text").alias("item_name"),
-        _item_value(item, "category", "text").alias("item_category"),
-        _item_value(item, "quantity", "int").alias("quantity"),
-        _item_value(item, "unit_price", "money").alias("unit_price"),
-        _item_value(item, "subtotal", "money").alias("subtotal"),
-        F.concat(F.col("event_id"), F.lit("_"), F.col("pos").cast("string")).alias("line_item_id"),
+    return exploded.selectExpr(
+        "event_id", "order_id", "guest_id", "lower(park) AS park", f"lower({place}) AS {place}",
+        "total_price AS order_total", "lower(payment_method) AS payment_method",
+        "event_timestamp", *_time_parts_sql(),
+        f"{_item_value_sql('item', 'name', 'text')} AS item_name",
+        f"{_item_value_sql('item', 'category', 'text')} AS item_category",
+        f"{_item_value_sql('item', 'quantity', 'int')} AS quantity",
+        f"{_item_value_sql('item', 'unit_price', 'money')} AS unit_price",
+        f"{_item_value_sql('item', 'subtotal', 'money')} AS subtotal",
+        "concat(event_id, '_', CAST(pos AS STRING)) AS line_item_id",
         "loaded_at",
     )
 

@@ -26,8 +26,14 @@ def file_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
 
 
-def key_matches(key: Column, prefix: str, event_type: str) -> Column:
+def key_matches_sql(key: str, prefix: str, event_type: str) -> str:
     """Routing by name only: under ``prefix/``, name holds the type and ends in ``.json``."""
+    name = f"substring_index({key}, '/', -1)"
+    return f"(startswith({key}, '{prefix}/') AND contains({name}, '{event_type}') AND endswith({name}, '.json'))"
+
+
+def key_matches(key: Column, prefix: str, event_type: str) -> Column:
+    """Column form of ``key_matches_sql`` for a key column."""
     name = file_name(key)
     return key.startswith(prefix + "/") & name.contains(event_type) & name.endswith(".json")
 
