@@ -112,3 +112,27 @@ FROM lake_objects
 WHERE starts_with(object_key, 'arrivals/year=2026/month=07/day=04/hour=17/')
   AND last_modified >= TIMESTAMPTZ '2026-07-04 18:05:00+00'
 """
+
+
+FULL_RUN_TIME = dt.datetime(2027, 1, 1, 0, 5, tzinfo=dt.timezone.utc)
+
+
+def incremental_hourly_run(spark: SparkSession, root: str, run_time: dt.datetime = FULL_RUN_TIME) -> DataFrame:
+    """An hourly end-to-end run into a fresh warehouse, then the same run again.
+
+    Returns each table's row count after the run and how many rows the retry
+    added (always 0), with the number of failing data tests of the retry.
+    """
+    from parkflow.plans import warehouse as W
+    from parkflow.session import scratch_dir
+
+    use_utc(spark)
+    wh_root = scratch_dir(spark, "warehouse")
+    W.run_hour(spark, root, wh_root, run_time)
+    wh = W.Warehouse(spark, wh_root)
+    names = list(W.SILVER_MODELS) + list(W.FACT_SOURCES) + [s.table for s in BRONZE_SPECS]
+    first = {n: wh.table(n).count() for n in names}
+    tests = W.run_hour(spark, root, wh_root, run_time)
+    failing = tests.filter("failures > 0").count()
+    rows = [(n, first[n], wh.table(n).count() - first[n], failing) for n in names]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, added_by_retry bigint, failing_tests bigint")

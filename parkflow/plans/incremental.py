@@ -47,28 +47,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str, partition: str) -> DataFrame:
+def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str, partition: str,
+                          deletes: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` partitioned by ``partition``.
 
-    Only partitions holding a source row, or the old row of a source key, are
-    rewritten.  The merged rows of those partitions are first written to a
-    staging folder; the table's partitions are then overwritten from that
-    copy (dynamic partition overwrite), and the staging folder, which this
-    call created, is removed only after the overwrite succeeded.  Returns the
-    table as read back.
+    Keys listed in ``deletes`` are removed.  Only partitions holding a source
+    row, or the old row of a source or deleted key, are rewritten.  The merged
+    rows of those partitions are first written to a staging folder; the
+    table's partitions are then overwritten from that copy (dynamic partition
+    overwrite), and the staging folder, which this call created, is removed
+    only after the overwrite succeeded.  Returns the table as read back.
     """
     if not _exists(spark, path):
         source.write.partitionBy(partition).mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    target = spark.read.parquet(path)
-    src_keys = source.select(key, F.col(partition).alias("_new_part"))
-    moved = target.join(src_keys, key).select(F.col(partition).alias("_p"))
-    touched = source.select(F.col(partition).alias("_p")).unionByName(moved).distinct()
+        return spark.read.schema(source.schema).parquet(path)
+    target = spark.read.schema(source.schema).parquet(path)
+    removed = source.select(key)
+    if deletes is not None:
+        removed = removed.unionByName(deletes.select(key))
+    old_parts = target.join(removed, key, "left_semi").select(F.col(partition).alias("_p"))
+    touched = source.select(F.col(partition).alias("_p")).unionByName(old_parts).distinct()
     in_touched = target.join(touched, target[partition] == touched["_p"], "left_semi")
-    merged = merge_rows(in_touched, source.select(*target.columns), key)
+    kept = in_touched.join(removed, key, "left_anti")
+    merged = kept.unionByName(source.select(*target.columns))
     staging = scratch_dir(spark, "merge-stage")
     merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.parquet(staging).select(*target.columns)
+    staged = spark.read.schema(merged.schema).parquet(staging).select(*target.columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -76,7 +80,7 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     _remove_own(spark, staging)
-    return spark.read.parquet(path)
+    return spark.read.schema(source.schema).parquet(path)
 
 
 def _remove_own(spark: SparkSession, folder: str) -> None:
