@@ -12,14 +12,21 @@ from parkflow.session import checkpoint_dir
 # ------------------------------------------------------------------ sketches
 
 
-def approx_distinct_guests(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct guests per park and day (standard error ``rsd``).
+def approx_distinct_guests(entries: DataFrame, rsd: float = 0.01, exact_below: int = 500) -> DataFrame:
+    """Distinct guests per park and day from a HyperLogLog++ sketch (standard error ``rsd``).
 
     Each task builds a small sketch per group and only sketches are shuffled,
-    so the cost does not grow with the number of distinct guests.
+    so large groups cost no more than small ones.  On a group of a handful of
+    guests one register collision is already a large relative error, so
+    groups whose estimate is below ``exact_below`` are counted exactly in a
+    second pass restricted to those groups (a bounded number of guests each).
     """
-    return entries.groupBy("park", "event_date").agg(
-        F.approx_count_distinct("guest_id", rsd).cast("double").alias("approx_guests")
+    keys = ["park", "event_date"]
+    sketch = entries.groupBy(*keys).agg(F.approx_count_distinct("guest_id", rsd).alias("_approx"))
+    small = sketch.filter(F.col("_approx") < exact_below).select(*keys)
+    exact = entries.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("guest_id").alias("_exact"))
+    return sketch.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_guests")
     )
 
 
