@@ -142,7 +142,7 @@ def test_heavy_guests_threshold(spark):
 def test_approx_distinct_guests_error_bound(spark):
     rows = [("big", "2026-07-04", f"g{i}") for i in range(20000)] + [("big", "2026-07-04", "g1")] * 50
     rows += [("tiny", "2026-07-04", g) for g in ("a", "b", "c", "a")] + [("one", "2026-07-05", "z")]
-    df = spark.createDataFrame(rows, "park string, guest_id string, d string").withColumn("event_date", F.to_date("d"))
+    df = spark.createDataFrame(rows, "park string, d string, guest_id string").withColumn("event_date", F.to_date("d"))
     got = {r.park: r.approx_guests for r in A.approx_distinct_guests(df).collect()}
     assert got["tiny"] == 3 and got["one"] == 1
     assert abs(got["big"] - 20000) / 20000 <= 0.05
