@@ -77,3 +77,16 @@ def list_tables(spark: SparkSession, schema: str) -> DataFrame:
     rows = [(t.name, t.tableType) for t in spark.catalog.listTables(schema)]
     df = spark.createDataFrame(rows, "table_name string, table_type string")
     return df.orderBy(F.col("table_type"), F.col("table_name"))
+
+
+def full_refresh(spark: SparkSession, rows: DataFrame, table: str, declared: list[str]) -> None:
+    """First build (or rebuild) of a catalog table: replace it with ``rows`` in its declared columns.
+
+    Columns the model has beyond the declaration are dropped; a missing
+    table is created in its schema's location.
+    """
+    out = G.conform_to_declared(rows, declared)
+    if spark.catalog.tableExists(table):
+        out.write.insertInto(table, overwrite=True)
+    else:
+        out.write.mode("overwrite").format("parquet").saveAsTable(table)

@@ -53,3 +53,16 @@ def test_bootstrap_creates_all_tables_once(spark):
     assert all(r.status == "ok" for r in again)
     names = [r.table_name for r in C.list_tables(spark, "raw").collect()]
     assert names == sorted(names) and "raw_park_entry" in names
+
+
+def test_full_refresh_keeps_declared_columns(spark):
+    from parkflow.plans import gold as G
+
+    wh = tempfile.mkdtemp(prefix="refresh-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS refresh_gold LOCATION '{wh}/refresh_gold'")
+    cols = ", ".join(f"{c} string" for c in G.TICKET_SALE_COLUMNS)
+    rows = spark.createDataFrame([tuple(f"{c}-{i}" for c in G.TICKET_SALE_COLUMNS) for i in range(3)], cols)
+    for _ in range(2):  # a second refresh replaces the table with the same rows
+        C.full_refresh(spark, rows, "refresh_gold.fact_ticket_sale", G.TICKET_SALE_DECLARED)
+    table = spark.table("refresh_gold.fact_ticket_sale")
+    assert table.columns == G.TICKET_SALE_DECLARED and table.count() == 3

@@ -153,3 +153,34 @@ def test_event_store_board_equals_batch(spark):
     assert _rows(board, cols) == _rows(want, cols)
     latest = latest_per_key(batch_events, "event_id", ["broker_ts", "kafka_partition", "msg_offset"])
     assert board.agg(F.sum("entries")).first()[0] == latest.count() == 12
+
+
+def test_file_stream_loads_each_lake_file_once(spark):
+    import json
+
+    from parkflow.streaming import lake_files as LF
+
+    lake_root = tempfile.mkdtemp(prefix="lake-files-")
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    ckpt = os.path.join(warehouse, "_ckpt")
+
+    def put(hour, eid, body):
+        folder = os.path.join(lake_root, f"arrivals/year=2026/month=07/day=04/hour={hour:02d}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"QUEUE_ENTRY_{eid}.json"), "w", encoding="utf-8") as f:
+            f.write(body if isinstance(body, str) else json.dumps(body, indent=2))
+
+    def doc(eid):
+        return {"event_type": "QUEUE_ENTRY", "event_id": eid, "guest_id": "g", "park": "p", "ride": "r",
+                "wait_time_mins": 12, "timestamp": "2026-07-04T15:00:00Z"}
+
+    put(15, "a", doc("a"))
+    put(15, "b", "{cut off")
+    LF.load_new_lake_files(spark, lake_root, warehouse, ckpt, dt.datetime(2026, 7, 4, 16, 5))
+    put(14, "c", doc("c"))  # a late file of an earlier hour
+    LF.load_new_lake_files(spark, lake_root, warehouse, ckpt, dt.datetime(2026, 7, 4, 17, 5))
+    LF.load_new_lake_files(spark, lake_root, warehouse, ckpt, dt.datetime(2026, 7, 4, 18, 5))  # nothing new
+    rows = {r.event_id: r.loaded_at for r in spark.read.parquet(f"{warehouse}/bronze/raw_queue_entry").collect()}
+    assert rows == {"a": dt.datetime(2026, 7, 4, 16, 5), "c": dt.datetime(2026, 7, 4, 17, 5)}
+    rejects = spark.read.parquet(f"{warehouse}/bronze/_rejects").collect()
+    assert [(r.reason, r.object_key.endswith("QUEUE_ENTRY_b.json")) for r in rejects] == [("unparseable", True)]
