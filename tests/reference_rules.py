@@ -1,0 +1,99 @@
+"""A plain-Python reading of the bronze field rules, independent of the Spark code.
+
+Used by the tests as a brute-force reference: one JSON document at a time with
+the standard library's ``json`` module.
+"""
+
+import datetime as dt
+import json
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+REASONS = {1: "missing_field", 2: "bad_value", 3: "too_long"}
+
+
+def number(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return Decimal(str(v))
+    if isinstance(v, str):
+        try:
+            d = Decimal(v.strip())
+        except Exception:
+            return None
+        return d if d.is_finite() else None
+    return None
+
+
+def convert(kind, v, limit=None):
+    if kind == "text":
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, str):
+            return v
+        if isinstance(v, (int, float)):
+            return json.dumps(v)
+        return None
+    if kind == "int":
+        d = number(v)
+        if d is None:
+            return None
+        i = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        return i if -2**31 <= i < 2**31 else None
+    if kind == "money":
+        d = number(v)
+        if d is None:
+            return None
+        q = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return q if abs(q) < Decimal("100000000") else None
+    if kind == "timestamp":
+        if not isinstance(v, str) or not ISO.match(v):
+            return None
+        try:
+            t = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+        except ValueError:
+            return None
+        return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def routed(key, prefix, event_type):
+    name = key.rsplit("/", 1)[-1]
+    return key.startswith(prefix + "/") and event_type in name and name.endswith(".json")
+
+
+def check(fields, body):
+    """(reason, field) for a rejected body, or (None, values) for a loaded one.
+
+    ``fields`` lists (column, json key, kind, limit, required).
+    """
+    text = body.decode("utf-8", errors="replace")
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return ("unparseable", None), None
+    if not isinstance(doc, dict):
+        return ("unparseable", None), None
+    status, values = {}, {}
+    for column, key, kind, limit, required in fields:
+        if kind == "variant":
+            values[column] = doc.get(key)
+            continue
+        if doc.get(key) is None:
+            status[column] = 1 if required else None
+            values[column] = None
+            continue
+        v = convert(kind, doc[key])
+        values[column] = v
+        if v is None:
+            status[column] = 2
+        elif kind == "text" and limit and len(v) > limit:
+            status[column] = 3
+    codes = [c for c in status.values() if c]
+    if not codes:
+        return None, values
+    worst = min(codes)
+    field = next(c for c, *_ in fields if status.get(c) == worst)
+    return (REASONS[worst], field), None
