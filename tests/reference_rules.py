@@ -97,3 +97,56 @@ def check(fields, body):
     worst = min(codes)
     field = next(c for c, *_ in fields if status.get(c) == worst)
     return (REASONS[worst], field), None
+
+
+def next_load(t):
+    slot = t.replace(minute=5, second=0, microsecond=0)
+    return slot if slot > t else slot + dt.timedelta(hours=1)
+
+
+def _desc_key(values):
+    """Sort key for 'greatest first, null lowest' over a tuple of values."""
+    return tuple((0,) if v is None else (1, v) for v in values)
+
+
+def item_revenue(lake, park_sites, kinds):
+    """Units, revenue and lines per (kind, park_id, date_id, item) from raw lake objects.
+
+    ``kinds`` maps a sale kind to (event type, place field, fields of its bronze table).
+    """
+    parks = {r["site_name"]: i + 1 for i, r in enumerate(
+        sorted((r for r in park_sites if r["site_kind"] == "park"), key=lambda r: r["list_pos"]))}
+    out = {}
+    for kind, (etype, place, fields) in kinds.items():
+        lines = {}
+        for o in lake:
+            if not routed(o["object_key"], "transactions", etype):
+                continue
+            reason, v = check(fields, o["body"])
+            if reason or not isinstance(v.get("items"), list):
+                continue
+            loaded = next_load(o["last_modified"].replace(tzinfo=None))
+            ts = v["event_timestamp"]
+            for i, el in enumerate(v["items"]):
+                el = el if isinstance(el, dict) else {}
+                name = convert("text", el["name"]) if el.get("name") is not None else None
+                cat = convert("text", el["category"]) if el.get("category") is not None else None
+                q = convert("int", el["quantity"]) if el.get("quantity") is not None else None
+                p = convert("money", el["unit_price"]) if el.get("unit_price") is not None else None
+                s = convert("money", el["subtotal"]) if el.get("subtotal") is not None else None
+                row = (v["event_id"], v["order_id"], v["guest_id"], v["park"].lower(), v[place].lower(),
+                       v["total_price"], v["payment_method"].lower(), ts, ts.date(), ts.hour, name, cat, q, p, s)
+                lid = f"{v['event_id']}_{i}"
+                key = _desc_key((loaded, ts) + row[:7] + row[8:])
+                if lid not in lines or key > lines[lid][0]:
+                    lines[lid] = (key, row)
+        for _, row in lines.values():
+            park, day = row[3], row[8]
+            if park not in parks or day.year != 2026:
+                continue
+            cell = out.setdefault((kind, parks[park], int(day.strftime("%Y%m%d")), row[10]), [None, None, 0])
+            q, s = row[12], row[14]
+            cell[0] = q if cell[0] is None else cell[0] + (q or 0)
+            cell[1] = s if cell[1] is None else cell[1] + (s or 0)
+            cell[2] += 1
+    return {k: tuple(v) for k, v in out.items()}
