@@ -170,3 +170,13 @@ def split_bronze(shared: DataFrame, spec: BronzeSpec) -> DataFrame:
         F.col("object_key").alias("s3_file_name"),
         F.col("_doc").alias("raw_payload"),
     )
+
+
+def append_bronze(rows: DataFrame, path: str) -> None:
+    """Append bronze rows to a stored table partitioned by load date.
+
+    Incremental readers select rows loaded after a mark; with the load date
+    as partition column they prune every older partition instead of scanning
+    the whole table.
+    """
+    rows.withColumn("load_date", F.to_date("loaded_at")).write.mode("append").partitionBy("load_date").parquet(path)

@@ -62,7 +62,7 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
             )
             good = B.loaded_rows(checked, spec)
             bad = B.rejected_rows(checked, spec)
-            good.write.mode("append").parquet(f"{warehouse}/bronze/{table}")
+            B.append_bronze(good, f"{warehouse}/bronze/{table}")
             bad.write.mode("append").parquet(f"{warehouse}/bronze/_rejects")
             n_good, n_bad = good.count(), bad.count()
             I.record_loaded(

@@ -116,7 +116,7 @@ def load_bronze(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_time
     added = {}
     for spec in BRONZE_SPECS:
         rows = B.split_bronze(batch, spec)
-        rows.write.mode("append").parquet(wh.path("bronze", spec.table))
+        B.append_bronze(rows, wh.path("bronze", spec.table))
         added[spec.table] = rows.count()
     batch.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
@@ -131,9 +131,14 @@ def merge_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     for name, (inputs, model, key) in SILVER_MODELS.items():
         target = wh.read("silver", name)
         deltas = []
+        mark = None if target is None else target.agg(F.max("loaded_at")).first()[0]
         for t in inputs:
             # Every run appends to every bronze table (possibly no rows), so each exists.
-            deltas.append(I.after_mark(wh.table(t), target, "loaded_at", "loaded_at"))
+            bronze = wh.table(t)
+            if mark is not None:
+                # The load-date partitions before the mark's day cannot hold newer rows.
+                bronze = bronze.filter(F.col("load_date") >= F.lit(mark.date()))
+            deltas.append(I.after_mark(bronze.drop("load_date"), target, "loaded_at", "loaded_at"))
         batch = stage(model(*deltas), f"{wh.root}/silver/_batch_{name}")
         I.merge_into_partitions(spark, wh.path("silver", name), batch, key, "event_date")
         batches[name] = batch

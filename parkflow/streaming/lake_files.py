@@ -47,7 +47,7 @@ def load_batch(batch: DataFrame, warehouse: str, loaded_at: dt.datetime | None =
     stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     checked = B.all_bronze_rows(fresh).withColumn("loaded_at", stamp).persist()
     for spec in BRONZE_SPECS:
-        B.split_bronze(checked, spec).write.mode("append").parquet(f"{warehouse}/bronze/{spec.table}")
+        B.append_bronze(B.split_bronze(checked, spec), f"{warehouse}/bronze/{spec.table}")
     checked.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
     ).write.mode("append").parquet(f"{warehouse}/bronze/_rejects")

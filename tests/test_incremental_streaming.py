@@ -184,3 +184,24 @@ def test_file_stream_loads_each_lake_file_once(spark):
     assert rows == {"a": dt.datetime(2026, 7, 4, 16, 5), "c": dt.datetime(2026, 7, 4, 17, 5)}
     rejects = spark.read.parquet(f"{warehouse}/bronze/_rejects").collect()
     assert [(r.reason, r.object_key.endswith("QUEUE_ENTRY_b.json")) for r in rejects] == [("unparseable", True)]
+
+
+def test_two_hourly_runs_equal_one_full_build(spark, data_dir):
+    from parkflow.plans import gold as G
+    from parkflow.plans import warehouse as W
+
+    root = f"{data_dir}/sf0.001"
+    wh_root = tempfile.mkdtemp(prefix="wh-runs-")
+    W.run_hour(spark, root, wh_root, dt.datetime(2026, 7, 1, 0, 5), land_messages=False)
+    W.run_hour(spark, root, wh_root, dt.datetime(2027, 1, 1, 0, 5), land_messages=False)
+    wh = W.Warehouse(spark, wh_root)
+    full = {}
+    for name, (inputs, model, _key) in W.SILVER_MODELS.items():
+        full[name] = model(*[wh.table(t).drop("load_date") for t in inputs])
+        cols = full[name].columns
+        assert _rows(wh.table(name).select(*cols), cols) == _rows(full[name], cols), name
+    dims = G.Dimensions(*(wh.table(n) for n in ("dim_park", "dim_ride", "dim_ticket_type", "dim_date")))
+    for fact, source in W.FACT_SOURCES.items():
+        want = G.build_fact(fact, full[source], dims)
+        cols = want.columns
+        assert _rows(wh.table(fact).select(*cols), cols) == _rows(want, cols), fact
