@@ -168,22 +168,26 @@ def ride_rank(queues: DataFrame, damping: float = 0.85, tol: float = 1e-10, bloc
     ).checkpoint()
     ranks = graph.select("ride", F.lit(1.0 / n).alias("r")).checkpoint()
     nodes_only = graph.select(F.col("ride").alias("node"))
+    # Edges number at most N*N and the flow at most N rows: broadcast them only
+    # when that proven bound is small, otherwise let Spark shuffle.
+    small = n * n <= 1_000_000
+    probs_side = F.broadcast(probs) if small else probs
 
     def step(r: DataFrame) -> DataFrame:
-        # Each ride passes its rank along its out-edges; a ride without edges
-        # passes it to the null destination, whose total D is spread evenly.
-        c = r.join(probs, r["ride"] == probs["src"], "left").select(
-            F.col("dst"), (F.col("r") * F.coalesce(F.col("p"), F.lit(1.0))).alias("v")
+        # Ranks always sum to 1, so the rank held by rides without out-edges is
+        # 1 - (total flow along edges); it is spread evenly over all rides.
+        flow = r.join(probs_side, r["ride"] == probs["src"]).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("r") * F.col("p")).alias("c")
         )
-        g = c.groupBy("dst").agg(F.sum("v").alias("s"))
-        both = nodes_only.join(g, nodes_only["node"] == g["dst"], "full")
-        # One row per ride plus the dangling row: a bounded, ride-sized window.
-        lost = F.max(F.when(F.col("node").isNull(), F.col("s"))).over(Window.partitionBy())
-        return both.select("node", F.coalesce("s", F.lit(0.0)).alias("s"), F.coalesce(lost, F.lit(0.0)).alias("d")).filter(
-            F.col("node").isNotNull()
-        ).select(
+        joined = nodes_only.join(F.broadcast(flow) if small else flow, "node", "left").select(
+            "node", F.coalesce("c", F.lit(0.0)).alias("c")
+        )
+        # One row per ride: a bounded, ride-sized window.
+        total = F.sum("c").over(Window.partitionBy())
+        lost = F.lit(1.0) - total
+        return joined.select(
             F.col("node").alias("ride"),
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("s") + F.col("d") / F.lit(n))).alias("r"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + lost / F.lit(n))).alias("r"),
         )
 
     done = 0

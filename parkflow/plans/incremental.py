@@ -58,8 +58,11 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
     overwrite), and the staging folder, which this call created, is removed
     only after the overwrite succeeded.  Returns the table as read back.
     """
+    # Cluster rows by partition so each rewritten partition gets one file, with
+    # an explicit count so the writing stays spread over the cluster's cores.
+    parts = spark.sparkContext.defaultParallelism
     if not _exists(spark, path):
-        source.write.partitionBy(partition).mode("overwrite").parquet(path)
+        source.repartition(parts, partition).write.partitionBy(partition).mode("overwrite").parquet(path)
         return spark.read.schema(source.schema).parquet(path)
     target = spark.read.schema(source.schema).parquet(path)
     removed = source.select(key)
@@ -71,7 +74,7 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
     kept = in_touched.join(removed, key, "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
     staging = scratch_dir(spark, "merge-stage")
-    merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
+    merged.repartition(parts, partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging).select(*target.columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
