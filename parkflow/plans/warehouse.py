@@ -60,9 +60,16 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 class Warehouse:
+    """The warehouse folder as seen by one run.
+
+    A table read once is reused for the rest of the run (each read lists
+    every partition folder); create a new view for each run.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -72,11 +79,17 @@ class Warehouse:
         return self.spark.read.parquet(p) if _exists(self.spark, p) else None
 
     def table(self, name: str) -> DataFrame:
-        layer = "bronze" if name.startswith("raw_") else "silver" if name.startswith("stg_") else "gold"
-        df = self.read(layer, name)
-        if df is None:
-            raise LookupError(f"table {name} has not been built")
-        return df
+        if name not in self._tables:
+            layer = "bronze" if name.startswith("raw_") else "silver" if name.startswith("stg_") else "gold"
+            df = self.read(layer, name)
+            if df is None:
+                raise LookupError(f"table {name} has not been built")
+            self._tables[name] = df
+        return self._tables[name]
+
+    def forget(self, name: str) -> None:
+        """Drop a remembered read after the table was rewritten."""
+        self._tables.pop(name, None)
 
 
 def land_new_messages(spark: SparkSession, inputs_root: str, wh: Warehouse) -> None:
@@ -113,7 +126,9 @@ def load_bronze(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_time
     checked = B.all_bronze_rows(fresh).withColumn("loaded_at", stamp)
     # This run's checked batch, read by every table below.
     batch = stage(checked, wh.path("bronze", "_batch"))
-    added = {}
+    added = {spec.table: 0 for spec in BRONZE_SPECS}
+    if batch.isEmpty():
+        return added  # a retried run finds nothing new
     for spec in BRONZE_SPECS:
         rows = B.split_bronze(batch, spec)
         B.append_bronze(rows, wh.path("bronze", spec.table))
@@ -140,7 +155,8 @@ def merge_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
                 bronze = bronze.filter(F.col("load_date") >= F.lit(mark.date()))
             deltas.append(I.after_mark(bronze.drop("load_date"), target, "loaded_at", "loaded_at"))
         batch = stage(model(*deltas), f"{wh.root}/silver/_batch_{name}")
-        I.merge_into_partitions(spark, wh.path("silver", name), batch, key, "event_date")
+        if target is None or not batch.isEmpty():
+            I.merge_into_partitions(spark, wh.path("silver", name), batch, key, "event_date")
         batches[name] = batch
     return batches
 
@@ -165,6 +181,8 @@ def merge_gold(spark: SparkSession, wh: Warehouse, batches: dict[str, DataFrame]
     """Merge this run's silver rows into the facts; remove facts whose corrected row no longer matches."""
     for fact, source in FACT_SOURCES.items():
         batch = batches[source]
+        if wh.read("gold", fact) is not None and batch.isEmpty():
+            continue  # no new silver rows, nothing to merge
         key = G.FACTS[fact][1]
         rows = G.build_fact(fact, batch, dims)
         gone = G.unmatched_rows(fact, batch, dims).select(F.col("row_key").alias(key))
