@@ -150,3 +150,40 @@ def item_revenue(lake, park_sites, kinds):
             cell[1] = s if cell[1] is None else cell[1] + (s or 0)
             cell[2] += 1
     return {k: tuple(v) for k, v in out.items()}
+
+
+def silver_rows(lake, sources, lower, columns, place_null=None):
+    """Latest row per event id over loaded objects of several bronze sources.
+
+    ``sources`` lists (prefix, event type, fields); ``lower`` the columns to
+    lower-case; ``columns`` the output columns before the time and lineage
+    columns.  Ties go to the later event time, then the greater remaining columns.
+    """
+    latest = {}
+    for prefix, etype, fields in sources:
+        for o in lake:
+            if not routed(o["object_key"], prefix, etype):
+                continue
+            reason, v = check(fields, o["body"])
+            if reason:
+                continue
+            row = {c: v.get(c) for c in columns}
+            for c in lower:
+                if row.get(c) is not None:
+                    row[c] = row[c].lower()
+            ts = v["event_timestamp"]
+            loaded = next_load(o["last_modified"].replace(tzinfo=None))
+            out = dict(row, event_timestamp=ts, event_date=ts.date(), event_hour=ts.hour, loaded_at=loaded,
+                       s3_file_name=o["object_key"])
+            rest = [out[c] for c in columns if c != "event_id"] + [ts.date(), ts.hour, o["object_key"]]
+            key = _desc_key([loaded, ts] + rest)
+            if v["event_id"] not in latest or key > latest[v["event_id"]][0]:
+                latest[v["event_id"]] = (key, out)
+    return [r for _, r in latest.values()]
+
+
+def dimension_ids(park_sites, ticket_catalog):
+    parks = {r["site_name"]: i + 1 for i, r in enumerate(
+        sorted((r for r in park_sites if r["site_kind"] == "park"), key=lambda r: r["list_pos"]))}
+    tickets = {r["ticket_type"]: i + 1 for i, r in enumerate(sorted(ticket_catalog, key=lambda r: r["list_pos"]))}
+    return parks, tickets

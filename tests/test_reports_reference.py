@@ -1,0 +1,60 @@
+"""Ticket and attendance reports over whole folders against plain-Python pipelines."""
+
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+import pytest
+from reference_rules import dimension_ids, silver_rows
+
+from parkflow.jobs import reports
+from parkflow.plans.specs import PARK_ENTRY, TICKET_SALE_GATE, TICKET_SALE_ONLINE
+
+
+def _fields(spec):
+    return [(f.column, f.json_key, f.kind, f.limit, f.required) for f in spec.fields]
+
+
+def _load(root, name):
+    return pq.read_table(f"{root}/{name}.parquet").to_pylist()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ticket_revenue_daily_matches_reference(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lake = _load(root, "lake_objects")
+    parks, tickets = dimension_ids(_load(root, "park_sites"), _load(root, "ticket_catalog"))
+    cols = ["event_id", "order_id", "guest_id", "park", "gate", "ticket_type", "quantity", "unit_price",
+            "total_price", "payment_method", "channel"]
+    rows = silver_rows(lake, [("transactions", "TICKET_SALE_ONLINE", _fields(TICKET_SALE_ONLINE)),
+                              ("transactions", "TICKET_SALE_GATE", _fields(TICKET_SALE_GATE))],
+                       ["park", "gate", "ticket_type", "payment_method", "channel"], cols)
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        if r["park"] not in parks or r["ticket_type"] not in tickets or r["event_date"].year != 2026:
+            continue
+        k = (parks[r["park"]], int(r["event_date"].strftime("%Y%m%d")), r["channel"], tickets[r["ticket_type"]])
+        want[k][0] += 1
+        want[k][1] += r["quantity"]
+        want[k][2] += r["total_price"]
+    got = {(r.park_id, r.date_id, r.channel, r.ticket_type_id): [r.sales, r.tickets, r.revenue]
+           for r in reports.ticket_revenue_daily(spark, root).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hourly_attendance_matches_reference(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lake = _load(root, "lake_objects")
+    parks, tickets = dimension_ids(_load(root, "park_sites"), _load(root, "ticket_catalog"))
+    rows = silver_rows(lake, [("arrivals", "PARK_ENTRY", _fields(PARK_ENTRY))], ["park", "gate", "ticket_type"],
+                       ["event_id", "guest_id", "park", "gate", "ticket_type"])
+    want = defaultdict(lambda: [0, set()])
+    for r in rows:
+        if r["park"] not in parks or r["ticket_type"] not in tickets or r["event_date"].year != 2026:
+            continue
+        k = (parks[r["park"]], int(r["event_date"].strftime("%Y%m%d")), r["event_hour"])
+        want[k][0] += 1
+        want[k][1].add(r["guest_id"])
+    got = {(r.park_id, r.date_id, r.event_hour): (r.entries, r.distinct_guests)
+           for r in reports.hourly_park_attendance(spark, root).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
