@@ -85,7 +85,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return I.late_arrivals(rows)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- independent SQL
 
 LOAD_RUNS_SQL = """
 WITH o AS (

@@ -208,7 +208,7 @@ def full_refresh_conform(spark: SparkSession, root: str) -> DataFrame:
     return G.conform_to_declared(ParkModel(spark, root).fact("fact_ticket_sale"), G.TICKET_SALE_DECLARED)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- independent SQL
 # Independent statements of what some jobs return, over the raw tables as views.
 
 DIM_PARK_SQL = """

@@ -42,7 +42,7 @@ def schedule_venue_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return Sch.venue_overlaps(Sch.performances(Inputs(spark, root).show_schedule))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- independent SQL
 # Independent statements of what the schedule jobs return, over the raw tables as views.
 
 PERFORMANCES_SQL = """

@@ -1,6 +1,6 @@
 """Gold dimensions built from the site and ticket catalogs, and a generated calendar.
 
-Catalog listings are small, fixed reference tables, so numbering them with
+Catalog listings are small, fixed lookup tables, so numbering them with
 ``row_number()`` over their listing order is cheap.  Ids are integers from 1.
 """
 

@@ -1,6 +1,6 @@
 """A plain-Python reading of the bronze field rules, independent of the Spark code.
 
-Used by the tests as a brute-force reference: one JSON document at a time with
+Used by the tests as a brute-force check: one JSON document at a time with
 the standard library's ``json`` module.
 """
 

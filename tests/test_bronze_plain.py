@@ -1,8 +1,8 @@
-"""Bronze loads over whole input folders against the plain-Python reference rules."""
+"""Bronze loads over whole input folders against the plain-Python field rules."""
 
 import pyarrow.parquet as pq
 import pytest
-from reference_rules import check, routed
+from plain_rules import check, routed
 
 from parkflow.plans import bronze as B
 from parkflow.plans.specs import BRONZE_SPECS
@@ -14,7 +14,7 @@ def _fields(spec):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_bronze_matches_reference(spark, data_dir, folder):
+def test_bronze_matches_plain_python(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lake = pq.read_table(f"{root}/lake_objects.parquet").to_pylist()
     objects = Inputs(spark, root).lake_objects

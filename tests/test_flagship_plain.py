@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
-from reference_rules import item_revenue
+from plain_rules import item_revenue
 
 from parkflow.jobs import reports
 from parkflow.plans.specs import FOOD_SALE, GIFT_STORE_SALE
@@ -13,7 +13,7 @@ def _fields(spec):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_item_revenue_matches_reference(spark, data_dir, folder):
+def test_item_revenue_matches_plain_python(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lake = pq.read_table(f"{root}/lake_objects.parquet").to_pylist()
     sites = pq.read_table(f"{root}/park_sites.parquet").to_pylist()

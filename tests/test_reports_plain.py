@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from reference_rules import dimension_ids, silver_rows
+from plain_rules import dimension_ids, silver_rows
 
 from parkflow.jobs import reports
 from parkflow.plans.specs import PARK_ENTRY, TICKET_SALE_GATE, TICKET_SALE_ONLINE
@@ -19,7 +19,7 @@ def _load(root, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_ticket_revenue_daily_matches_reference(spark, data_dir, folder):
+def test_ticket_revenue_daily_matches_plain_python(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lake = _load(root, "lake_objects")
     parks, tickets = dimension_ids(_load(root, "park_sites"), _load(root, "ticket_catalog"))
@@ -42,7 +42,7 @@ def test_ticket_revenue_daily_matches_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_hourly_attendance_matches_reference(spark, data_dir, folder):
+def test_hourly_attendance_matches_plain_python(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lake = _load(root, "lake_objects")
     parks, tickets = dimension_ids(_load(root, "park_sites"), _load(root, "ticket_catalog"))
