@@ -21,9 +21,6 @@ from parkflow.session import scratch_dir, use_utc
 from parkflow.sources.inputs import Inputs
 
 
-KEEP_ONLY_BRONZE = False
-
-
 class ParkModel:
     def __init__(self, spark: SparkSession, root: str, shared_scan: bool = False, keep_layers: bool = False):
         """``shared_scan``: parse the lake once for all bronze tables and keep the
@@ -94,7 +91,7 @@ class ParkModel:
 
     def silver(self, table: str) -> DataFrame:
         key = f"_kept_{table}"
-        if not self.keep_layers or KEEP_ONLY_BRONZE:
+        if not self.keep_layers:
             return getattr(self, table)
         if key not in self.__dict__:
             self.__dict__[key] = self._keep(getattr(self, table))
@@ -134,7 +131,7 @@ class ParkModel:
         key = f"_fact_{name}"
         if key not in self.__dict__:
             fact = G.build_fact(name, self.silver(self.FACT_SOURCES[name]), self.dims)
-            self.__dict__[key] = self._keep(fact) if self.keep_layers and not KEEP_ONLY_BRONZE else fact
+            self.__dict__[key] = self._keep(fact) if self.keep_layers else fact
         return self.__dict__[key]
 
     def unmatched(self, name: str) -> DataFrame:
