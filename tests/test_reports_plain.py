@@ -58,3 +58,52 @@ def test_hourly_attendance_matches_plain_python(spark, data_dir, folder):
     got = {(r.park_id, r.date_id, r.event_hour): (r.entries, r.distinct_guests)
            for r in reports.hourly_park_attendance(spark, root).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hotel_checkins_daily_matches_plain_python(spark, data_dir, folder):
+    from parkflow.plans.specs import HOTEL_CHECKIN
+
+    root = f"{data_dir}/{folder}"
+    rows = silver_rows(_load(root, "lake_objects"), [("arrivals", "HOTEL_CHECKIN", _fields(HOTEL_CHECKIN))],
+                       ["resort", "room_type"], ["event_id", "reservation_id", "resort", "room_type", "party_size"])
+    want = defaultdict(lambda: [0, 0, set()])
+    for r in rows:
+        cell = want[(r["resort"], r["event_date"])]
+        cell[0] += 1
+        cell[1] += r["party_size"]
+        cell[2].add(r["reservation_id"])
+    got = {(r.resort, r.event_date): (r.checkins, r.guests, r.reservations, round(r.avg_party_size, 9))
+           for r in reports.hotel_checkins_daily(spark, root).collect()}
+    assert got == {k: (v[0], v[1], len(v[2]), round(v[1] / v[0], 9)) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ride_wait_summary_matches_plain_python(spark, data_dir, folder):
+    from parkflow.plans.specs import QUEUE_ENTRY
+
+    root = f"{data_dir}/{folder}"
+    sites = _load(root, "park_sites")
+    parks, _ = dimension_ids(sites, _load(root, "ticket_catalog"))
+    kept = sorted((r for r in sites if r["site_kind"] == "ride" and r["park"] in parks), key=lambda r: r["list_pos"])
+    rides = {r["site_name"]: i + 1 for i, r in enumerate(kept)}
+    rows = silver_rows(_load(root, "lake_objects"), [("arrivals", "QUEUE_ENTRY", _fields(QUEUE_ENTRY))],
+                       ["park", "ride"], ["event_id", "guest_id", "park", "ride", "wait_time_mins"])
+    want = defaultdict(list)
+    for r in rows:
+        if r["park"] in parks and r["ride"] in rides and r["event_date"].year == 2026:
+            want[(rides[r["ride"]], int(r["event_date"].strftime("%Y%m%d")))].append(r["wait_time_mins"])
+
+    def category(w):
+        return "short" if w < 15 else "medium" if w < 45 else "long"
+
+    expected = {
+        k: (len(w), round(sum(w) / len(w), 9), min(w), max(w),
+            sum(category(x) == "short" for x in w), sum(category(x) == "medium" for x in w),
+            sum(category(x) == "long" for x in w))
+        for k, w in want.items()
+    }
+    got = {(r.ride_id, r.date_id): (r.queue_entries, round(r.avg_wait, 9), r.min_wait, r.max_wait, r.short_count,
+                                    r.medium_count, r.long_count)
+           for r in reports.ride_wait_summary(spark, root).collect()}
+    assert got == expected
