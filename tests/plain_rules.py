@@ -109,6 +109,38 @@ def _desc_key(values):
     return tuple((0,) if v is None else (1, v) for v in values)
 
 
+def basket_lines(lake, etype, place, fields):
+    """Latest line per line item id of one basket type: a dict of line id to row tuple.
+
+    Row: event_id, order_id, guest_id, park, place, order_total, payment_method,
+    event_timestamp, event_date, event_hour, item_name, item_category, quantity,
+    unit_price, subtotal.
+    """
+    lines = {}
+    for o in lake:
+        if not routed(o["object_key"], "transactions", etype):
+            continue
+        reason, v = check(fields, o["body"])
+        if reason or not isinstance(v.get("items"), list):
+            continue
+        loaded = next_load(o["last_modified"].replace(tzinfo=None))
+        ts = v["event_timestamp"]
+        for i, el in enumerate(v["items"]):
+            el = el if isinstance(el, dict) else {}
+            name = convert("text", el["name"]) if el.get("name") is not None else None
+            cat = convert("text", el["category"]) if el.get("category") is not None else None
+            q = convert("int", el["quantity"]) if el.get("quantity") is not None else None
+            p = convert("money", el["unit_price"]) if el.get("unit_price") is not None else None
+            sub = convert("money", el["subtotal"]) if el.get("subtotal") is not None else None
+            row = (v["event_id"], v["order_id"], v["guest_id"], v["park"].lower(), v[place].lower(),
+                   v["total_price"], v["payment_method"].lower(), ts, ts.date(), ts.hour, name, cat, q, p, sub)
+            lid = f"{v['event_id']}_{i}"
+            key = _desc_key((loaded, ts) + row[:7] + row[8:])
+            if lid not in lines or key > lines[lid][0]:
+                lines[lid] = (key, row)
+    return {lid: row for lid, (_, row) in lines.items()}
+
+
 def item_revenue(lake, park_sites, kinds):
     """Units, revenue and lines per (kind, park_id, date_id, item) from raw lake objects.
 
@@ -118,29 +150,7 @@ def item_revenue(lake, park_sites, kinds):
         sorted((r for r in park_sites if r["site_kind"] == "park"), key=lambda r: r["list_pos"]))}
     out = {}
     for kind, (etype, place, fields) in kinds.items():
-        lines = {}
-        for o in lake:
-            if not routed(o["object_key"], "transactions", etype):
-                continue
-            reason, v = check(fields, o["body"])
-            if reason or not isinstance(v.get("items"), list):
-                continue
-            loaded = next_load(o["last_modified"].replace(tzinfo=None))
-            ts = v["event_timestamp"]
-            for i, el in enumerate(v["items"]):
-                el = el if isinstance(el, dict) else {}
-                name = convert("text", el["name"]) if el.get("name") is not None else None
-                cat = convert("text", el["category"]) if el.get("category") is not None else None
-                q = convert("int", el["quantity"]) if el.get("quantity") is not None else None
-                p = convert("money", el["unit_price"]) if el.get("unit_price") is not None else None
-                s = convert("money", el["subtotal"]) if el.get("subtotal") is not None else None
-                row = (v["event_id"], v["order_id"], v["guest_id"], v["park"].lower(), v[place].lower(),
-                       v["total_price"], v["payment_method"].lower(), ts, ts.date(), ts.hour, name, cat, q, p, s)
-                lid = f"{v['event_id']}_{i}"
-                key = _desc_key((loaded, ts) + row[:7] + row[8:])
-                if lid not in lines or key > lines[lid][0]:
-                    lines[lid] = (key, row)
-        for _, row in lines.values():
+        for row in basket_lines(lake, etype, place, fields).values():
             park, day = row[3], row[8]
             if park not in parks or day.year != 2026:
                 continue

@@ -107,3 +107,32 @@ def test_ride_wait_summary_matches_plain_python(spark, data_dir, folder):
                                     r.medium_count, r.long_count)
            for r in reports.ride_wait_summary(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_guest_daily_spend_matches_plain_python(spark, data_dir, folder):
+    from decimal import Decimal
+
+    from plain_rules import basket_lines
+
+    from parkflow.plans.specs import FOOD_SALE, GIFT_STORE_SALE
+
+    root = f"{data_dir}/{folder}"
+    lake = _load(root, "lake_objects")
+    cols = ["event_id", "order_id", "guest_id", "park", "gate", "ticket_type", "quantity", "unit_price",
+            "total_price", "payment_method", "channel"]
+    tickets = silver_rows(lake, [("transactions", "TICKET_SALE_ONLINE", _fields(TICKET_SALE_ONLINE)),
+                                 ("transactions", "TICKET_SALE_GATE", _fields(TICKET_SALE_GATE))],
+                          ["park", "gate", "ticket_type", "payment_method", "channel"], cols)
+    zero = Decimal("0.00")
+    want = defaultdict(lambda: [zero, zero, zero])
+    for r in tickets:
+        want[(r["guest_id"], r["event_date"])][0] += r["total_price"] or zero
+    for slot, etype, place, spec in ((1, "FOOD_SALE", "venue", FOOD_SALE), (2, "GIFT_STORE_SALE", "store", GIFT_STORE_SALE)):
+        for row in basket_lines(lake, etype, place, _fields(spec)).values():
+            want[(row[2], row[8])][slot] += row[14] or zero
+    got = {(r.guest_id, r.event_date): [r.ticket_spend, r.food_spend, r.gift_spend]
+           for r in reports.guest_daily_spend(spark, root).collect()}
+    assert got == dict(want)
+    assert all(r.total_spend == r.ticket_spend + r.food_spend + r.gift_spend
+               for r in reports.guest_daily_spend(spark, root).collect())
