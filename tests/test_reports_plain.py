@@ -136,3 +136,36 @@ def test_guest_daily_spend_matches_plain_python(spark, data_dir, folder):
     assert got == dict(want)
     assert all(r.total_spend == r.ticket_spend + r.food_spend + r.gift_spend
                for r in reports.guest_daily_spend(spark, root).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_arrival_report_matches_plain_python(spark, data_dir, folder):
+    import datetime as dt
+    import math
+
+    from plain_rules import check, next_load, routed
+
+    from parkflow.jobs import incremental
+    from parkflow.plans.specs import BRONZE_SPECS
+
+    root = f"{data_dir}/{folder}"
+    lake = _load(root, "lake_objects")
+    want = {}
+    for spec in BRONZE_SPECS:
+        for o in lake:
+            if not routed(o["object_key"], spec.prefix, spec.event_type):
+                continue
+            reason, v = check(_fields(spec), o["body"])
+            if reason:
+                continue
+            ts = v["event_timestamp"]
+            loaded = next_load(o["last_modified"].replace(tzinfo=None))
+            regular = ts.replace(minute=0, second=0, microsecond=0) + dt.timedelta(minutes=65)
+            lag = math.floor((loaded - ts).total_seconds() / 60)
+            cell = want.setdefault((spec.event_type, ts.date()), [0, 0, None])
+            cell[0] += 1
+            cell[1] += loaded > regular
+            cell[2] = lag if cell[2] is None else max(cell[2], lag)
+    got = {(r.event_type, r.event_date): [r.row_count, r.late_rows, r.max_lag_minutes]
+           for r in incremental.late_arrival_report(spark, root).collect()}
+    assert got == want
