@@ -169,3 +169,29 @@ def test_late_arrival_report_matches_plain_python(spark, data_dir, folder):
     got = {(r.event_type, r.event_date): [r.row_count, r.late_rows, r.max_lag_minutes]
            for r in incremental.late_arrival_report(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_entry_to_first_queue_matches_plain_python(spark, data_dir, folder):
+    from parkflow.plans.specs import QUEUE_ENTRY
+
+    root = f"{data_dir}/{folder}"
+    lake = _load(root, "lake_objects")
+    entries = silver_rows(lake, [("arrivals", "PARK_ENTRY", _fields(PARK_ENTRY))], ["park", "gate", "ticket_type"],
+                          ["event_id", "guest_id", "park", "gate", "ticket_type"])
+    queues = silver_rows(lake, [("arrivals", "QUEUE_ENTRY", _fields(QUEUE_ENTRY))], ["park", "ride"],
+                         ["event_id", "guest_id", "park", "ride", "wait_time_mins"])
+    first = {}
+    for r in entries:
+        k = (r["guest_id"], r["event_date"])
+        first[k] = min(first.get(k, r["event_timestamp"]), r["event_timestamp"])
+    want = {}
+    for k, t0 in first.items():
+        later = [q["event_timestamp"] for q in queues
+                 if (q["guest_id"], q["event_date"]) == k and q["event_timestamp"] >= t0]
+        t1 = min(later) if later else None
+        want[k] = (t0, t1, None if t1 is None else round((t1 - t0).total_seconds() / 60, 6))
+    got = {(r.guest_id, r.event_date): (r.first_entry_at, r.first_queue_at,
+                                        None if r.minutes_to_first_queue is None else round(r.minutes_to_first_queue, 6))
+           for r in reports.entry_to_first_queue(spark, root).collect()}
+    assert got == want
