@@ -195,3 +195,53 @@ def test_entry_to_first_queue_matches_plain_python(spark, data_dir, folder):
                                         None if r.minutes_to_first_queue is None else round(r.minutes_to_first_queue, 6))
            for r in reports.entry_to_first_queue(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_basket_totals_matches_plain_python(spark, data_dir, folder):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from plain_rules import _desc_key, check, convert, next_load, routed
+
+    from parkflow.jobs import quality
+    from parkflow.plans.specs import FOOD_SALE, GIFT_STORE_SALE
+
+    root = f"{data_dir}/{folder}"
+    lake = _load(root, "lake_objects")
+    want = {}
+    for kind, etype, place, spec in (("food", "FOOD_SALE", "venue", FOOD_SALE),
+                                     ("gift", "GIFT_STORE_SALE", "store", GIFT_STORE_SALE)):
+        latest = {}
+        for o in lake:
+            if not routed(o["object_key"], "transactions", etype):
+                continue
+            reason, v = check(_fields(spec), o["body"])
+            if reason:
+                continue
+            loaded = next_load(o["last_modified"].replace(tzinfo=None))
+            rest = [v["order_id"], v["guest_id"], v["park"], v[place], v["total_price"], v["payment_method"],
+                    o["object_key"]]
+            key = _desc_key([loaded, v["event_timestamp"]] + rest)
+            if v["event_id"] not in latest or key > latest[v["event_id"]][0]:
+                latest[v["event_id"]] = (key, v)
+        for eid, (_, v) in latest.items():
+            items = v.get("items")
+            if not isinstance(items, list):
+                continue
+            mismatches, total = 0, Decimal("0.00")
+            for el in items:
+                el = el if isinstance(el, dict) else {}
+                q = convert("int", el["quantity"]) if el.get("quantity") is not None else None
+                p = convert("money", el["unit_price"]) if el.get("unit_price") is not None else None
+                s = convert("money", el["subtotal"]) if el.get("subtotal") is not None else None
+                if q is None or p is None or s is None:
+                    mismatches += 1
+                    continue
+                expected = (p * q).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                total += expected
+                mismatches += s != expected
+            want[(eid, kind)] = (len(items), mismatches, total, v["total_price"], total == v["total_price"])
+    got = {(r.event_id, r.sale_kind): (r.item_count, r.subtotal_mismatches, r.computed_total, r.sent_total,
+                                       r.total_matches)
+           for r in quality.basket_totals(spark, root).collect()}
+    assert got == want
