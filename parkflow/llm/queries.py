@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm import decontamination, language_id, line_dedup, simhash, source_mix
+from parkflow.llm import (
+    chat_format,
+    decontamination,
+    language_id,
+    line_dedup,
+    quality_outliers,
+    simhash,
+    source_mix,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,3 +58,20 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of every document after removal of the lines that three or more documents share."""
     clean = line_dedup.drop_shared_lines(read(spark, folder, "documents").select("doc_id", "text"))
     return clean.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it passes the quality rules."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return quality_outliers.judge_quality(docs)
+
+
+def chat_digests(messages: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: its turns and the text to learn, as digests."""
+    chats = chat_format.format_chats(messages)
+    turns = chat_format.read_turns(F.col("formatted"))
+    joined = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return (chats.withColumns({"turns": turns, "learned": chat_format.read_loss(F.col("segments"))})
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
+                    F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parkflow.session import checkpoint_dir
 
-GROUP = 4096
+GROUP = 512
 ROUNDED = "source string, id long, size long, copies double, bucket long, draw double, open boolean"
 
 
