@@ -75,6 +75,7 @@ VECTOR = (
     ("n_repeat_words / (n_words + 200)", 0.05),
 )
 P = len(VECTOR)
+PARTS = 64
 #: Median of the squared distance for normally distributed vectors of five entries.
 MEDIAN_DISTANCE = 4.35
 
@@ -93,6 +94,11 @@ def invert(covariances: pa.Array) -> pa.Array:
     return pa.array(np.linalg.inv(matrices + allowed).reshape(-1, P * P).tolist(), pa.list_(pa.float64()))
 
 
+def beside(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with one row per group.  Each group's rows are dealt to ``PARTS`` parts, so a large one is spread."""
+    return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["group", "part"], how)
+
+
 def typical_documents(rows: DataFrame, share: float, steps: int) -> DataFrame:
     """Centre and inverse covariance of the most typical documents per ``group``, with their cut of distance.
 
@@ -106,9 +112,9 @@ def typical_documents(rows: DataFrame, share: float, steps: int) -> DataFrame:
     matrix = F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(P) for j in range(P)])
     found = found.select("group", F.transform("q", lambda q: q[1]).alias("centre"), invert(matrix).alias("inverse")).checkpoint()
     for _ in range(steps):
-        measured = rows.join(found, "group").withColumn("distance", squared_distance())
+        measured = beside(rows, found).withColumn("distance", squared_distance())
         cuts = measured.groupBy("group").agg(F.percentile_approx("distance", share, F.lit(1000)).alias("cut"))
-        near = measured.join(cuts, "group").where("distance <= cut").groupBy("group").agg(
+        near = beside(measured, cuts).where("distance <= cut").groupBy("group").agg(
             F.array(*[F.avg(f"x{i}") for i in range(P)]).alias("centre"),
             F.array(*[F.covar_pop(f"x{i}", f"x{j}") for i in range(P) for j in range(P)]).alias("matrix"))
         found = near.select("group", "centre", invert("matrix").alias("inverse")).checkpoint()
@@ -134,11 +140,12 @@ def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", l
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = measured.withColumns({"base_failed": failed, **{f"x{i}": F.expr(e).cast("double") for i, (e, _) in enumerate(VECTOR)}})
     large = rows.where("not base_failed").groupBy("group").count().where(F.col("count") >= least).select("group")
-    judged = rows.where("not base_failed").join(large, "group")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(PARTS)).cast("int"))
+    judged = beside(rows.where("not base_failed"), large)
     typical = typical_documents(judged, share, steps)
     # The nearest documents vary less than all of them do, so distances are scaled to their expected median.
-    scale = judged.join(typical, "group").groupBy("group").agg(
+    scale = beside(judged, typical).groupBy("group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx(squared_distance(), 0.5, F.lit(1000)) / MEDIAN_DISTANCE).alias("scale"))
-    out = rows.join(typical.join(scale, "group"), "group", "left").withColumn("distance", squared_distance() / F.col("scale"))
+    out = beside(rows, typical.join(scale, "group"), "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
     return out.select("doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept"))
