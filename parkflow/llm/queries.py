@@ -11,6 +11,7 @@ from parkflow.llm import (
     language_id,
     line_dedup,
     quality_outliers,
+    repeated_text,
     simhash,
     source_mix,
 )
@@ -75,3 +76,9 @@ def chat_digests(messages: DataFrame) -> DataFrame:
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
                     F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                     F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document after removal of all bytes in passages of 400 bytes that occur twice or more."""
+    clean = repeated_text.drop_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    return clean.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
