@@ -155,7 +155,7 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         if number:
             out = out.checkpoint()
         sent = docs.sparkSession.sparkContext.broadcast(block)
-        out = out.withColumn("_lines", drop_lines(F.col(text), F.col(doc_id), min_chars, sent)).withColumns({
-            text: F.col("_lines.text"), lines: F.coalesce(F.col(lines), F.col("_lines.lines")),
-            dropped: F.col(dropped) + F.col("_lines.dropped")}).drop("_lines")
+        out = out.withColumn("_cleaned", drop_lines(F.col(text), F.col(doc_id), min_chars, sent)).withColumns({
+            text: F.col("_cleaned.text"), lines: F.coalesce(F.col(lines), F.col("_cleaned.lines")),
+            dropped: F.col(dropped) + F.col("_cleaned.dropped")}).drop("_cleaned")
     return out
