@@ -23,9 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep a line that three or more documents share only in the last of them; drop texts left without words."""
+    """Keep a line that three or more documents share only in the last of them.  Texts may end up empty."""
     clean = line_dedup.drop_shared_lines(docs, lines="_lines", dropped="_dropped")
-    clean = clean.where((F.col("_dropped") == 0) | F.col("text").rlike(r"\S"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
