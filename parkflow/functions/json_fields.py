@@ -39,6 +39,9 @@ _CODE = {r: i + 1 for i, r in enumerate(FIELD_REASONS)}
 # ISO-8601 instant with a mandatory zone designator.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
+# Enough decimals that a value is rounded once, by its field rule, and room for every int and amount.
+EXACT_DECIMAL = "decimal(38,28)"
+
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -78,7 +81,14 @@ def has_invalid_utf8(body: Column) -> Column:
 
 def parse_document(text: Column) -> Column:
     """The whole text as one JSON value (variant), or null if it is not exactly one."""
-    return F.try_parse_json(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(both, "$[0]", "variant"))
+
+
+# The same in SQL text, in two steps.  The parser ignores what follows a value, so the text is parsed as the first
+# element of an array that ends with the text's hash; the hash comes second only if the text was one value.
+PARSE_BOTH_SQL = "try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+FIRST_OF_BOTH_SQL = "CASE WHEN try_variant_get({both}, '$[1]', 'bigint') = xxhash64({text}) THEN try_variant_get({both}, '$[0]', 'variant') END"
 
 
 # SQL text of ``is_json_object`` over a text column and its parsed document.
@@ -120,7 +130,7 @@ def convert(raw: Column, vtype: Column, kind: str) -> Column:
         return F.when(_is_text_or_number(vtype), F.try_variant_get(raw, "$", "string"))
     if kind in ("int", "money"):
         scale, target = (0, "int") if kind == "int" else (2, "decimal(10,2)")
-        number = F.try_variant_get(raw, "$", "decimal(38,10)")
+        number = F.try_variant_get(raw, "$", EXACT_DECIMAL)
         return F.when(_is_text_or_number(vtype), F.round(number, scale).try_cast(target))
     if kind == "timestamp":
         text = F.when(vtype == "STRING", F.try_variant_get(raw, "$", "string"))
@@ -148,7 +158,7 @@ def convert_sql(raw: str, vtype: str, kind: str) -> str:
         return f"CASE WHEN {texty} THEN try_variant_get({raw}, '$', 'string') END"
     if kind in ("int", "money"):
         scale, target = (0, "int") if kind == "int" else (2, "decimal(10,2)")
-        number = f"try_variant_get({raw}, '$', 'decimal(38,10)')"
+        number = f"try_variant_get({raw}, '$', '{EXACT_DECIMAL}')"
         return f"CASE WHEN {texty} THEN try_cast(round({number}, {scale}) AS {target}) END"
     if kind == "timestamp":
         text = f"try_variant_get({raw}, '$', 'string')"

@@ -14,18 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkflow.session import checkpoint_dir
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
 def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq", start: int = 1) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (ties in any order)."""
+    checkpoint_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranked = df.orderBy(*cols).withColumn("__mid", F.monotonically_increasing_id())
     ranked = ranked.withColumn("__part", F.shiftright("__mid", _PART_BITS)).withColumn(
         "__local", F.col("__mid") - F.shiftleft(F.col("__part"), _PART_BITS)
     )
-    # Counts per partition do not depend on the order of tied rows, so the
-    # sorted data may be recomputed for the offsets without caching it.
+    # A second sort may choose other partition borders, so positions and offsets come from one stored copy.
+    ranked = ranked.checkpoint()
     counts = ranked.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sorted data: small by construction.

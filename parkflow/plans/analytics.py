@@ -12,22 +12,16 @@ from parkflow.session import checkpoint_dir
 # ------------------------------------------------------------------ sketches
 
 
-def approx_distinct_guests(entries: DataFrame, rsd: float = 0.01, exact_below: int = 500) -> DataFrame:
-    """Distinct guests per park and day from a HyperLogLog++ sketch (standard error ``rsd``).
+def approx_distinct_guests(entries: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct guests per park and day from a HyperLogLog sketch of ``2**log_size`` entries.
 
     Each task builds a small sketch per group and only sketches are shuffled,
-    so large groups cost no more than small ones.  On a group of a handful of
-    guests one register collision is already a large relative error, so
-    groups whose estimate is below ``exact_below`` are counted exactly in a
-    second pass restricted to those groups (a bounded number of guests each).
+    so large groups cost no more than small ones.  The sketch lists small groups
+    as they are; larger ones have a standard error below 1%.  A group without
+    any guest id has 0 guests.
     """
-    keys = ["park", "event_date"]
-    sketch = entries.groupBy(*keys).agg(F.approx_count_distinct("guest_id", rsd).alias("_approx"))
-    small = sketch.filter(F.col("_approx") < exact_below).select(*keys)
-    exact = entries.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("guest_id").alias("_exact"))
-    return sketch.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_guests")
-    )
+    guests = F.hll_sketch_estimate(F.hll_sketch_agg("guest_id", log_size))
+    return entries.groupBy("park", "event_date").agg(F.coalesce(guests, F.lit(0)).cast("double").alias("approx_guests"))
 
 
 def approx_wait_percentiles(queues: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -202,6 +196,8 @@ def ride_rank(queues: DataFrame, damping: float = 0.85, tol: float = 1e-10, bloc
         ranks = nxt
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ride ranks did not settle within {max_iter} steps")
     edges.unpersist()
     return graph.join(ranks, "ride").select("ride", F.col("r").alias("rank"), "out_weight", "in_weight")
 

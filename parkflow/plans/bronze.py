@@ -12,12 +12,15 @@ object: the earliest hh:05:00 strictly after its ``last_modified``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkflow.functions import json_fields as jf
 from parkflow.functions.time import next_load_time_sql
 from parkflow.plans.specs import BRONZE_SPECS, BronzeSpec
+from parkflow.session import path_exists as _exists
 from parkflow.sources.lake import key_matches_sql
 
 REJECT_COLUMNS = ["object_key", "target_table", "reason", "field"]
@@ -40,8 +43,9 @@ def route(spec: BronzeSpec) -> Column:
 
 def _parsed(objects: DataFrame, *extra: str) -> DataFrame:
     docs = objects.selectExpr("object_key", "last_modified", *extra, "make_valid_utf8(CAST(body AS STRING)) AS _text")
-    docs = docs.selectExpr("*", "try_parse_json(_text) AS _doc")
-    return docs.selectExpr("*", f"{jf.IS_OBJECT_SQL.format(text='_text', doc='_doc')} AS _is_object").drop("_text")
+    docs = docs.selectExpr("*", f"{jf.PARSE_BOTH_SQL.format(text='_text')} AS _both")
+    docs = docs.selectExpr("*", f"{jf.FIRST_OF_BOTH_SQL.format(text='_text', both='_both')} AS _doc")
+    return docs.selectExpr("*", f"{jf.IS_OBJECT_SQL.format(text='_text', doc='_doc')} AS _is_object").drop("_text", "_both")
 
 
 def checked_objects(lake: DataFrame, spec: BronzeSpec, loaded_at: Column | None = None) -> DataFrame:
@@ -134,10 +138,9 @@ def all_bronze_rows(lake: DataFrame, specs: tuple[BronzeSpec, ...] = BRONZE_SPEC
     The shared form of the seven loads: a job that needs several bronze
     tables parses the lake once and splits this by ``target_table``.
     """
-    target = "CASE " + " ".join(
-        f"WHEN {key_matches_sql('object_key', s.prefix, s.event_type)} THEN '{s.table}'" for s in specs
-    ) + " END"
-    base = lake.selectExpr("object_key", "last_modified", "body", f"{target} AS _target").filter("_target IS NOT NULL")
+    # An object whose name matches several tables is loaded into each of them.
+    targets = ", ".join(f"CASE WHEN {key_matches_sql('object_key', s.prefix, s.event_type)} THEN '{s.table}' END" for s in specs)
+    base = lake.selectExpr("object_key", "last_modified", "body", f"explode(array_compact(array({targets}))) AS _target")
     all_fields = [f for spec in specs for f in spec.fields]
     docs = jf.with_fields(_parsed(base, "_target"), "_doc", all_fields)
     reasons, fields = [], []
@@ -172,11 +175,27 @@ def split_bronze(shared: DataFrame, spec: BronzeSpec) -> DataFrame:
     )
 
 
-def append_bronze(rows: DataFrame, path: str) -> None:
+def append_bronze(rows: DataFrame, path: str, since: dt.date | None = None) -> None:
     """Append bronze rows to a stored table partitioned by load date.
 
+    With ``since``, files that the table has loaded on that day or later are
+    left out, so a run that stopped half-way can be repeated.
+
     Incremental readers select rows loaded after a mark; with the load date
     as partition column they prune every older partition instead of scanning
     the whole table.
     """
-    rows.withColumn("load_date", F.to_date("loaded_at")).write.mode("append").partitionBy("load_date").parquet(path)
+    rows = rows.withColumn("load_date", F.to_date("loaded_at"))
+    if since is not None and _exists(rows.sparkSession, path):
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).filter(F.col("load_date") >= F.lit(since))
+        rows = rows.join(stored.select("s3_file_name"), "s3_file_name", "left_anti").select(*rows.columns)
+    rows.write.mode("append").partitionBy("load_date").parquet(path)
+
+
+def append_rejects(rejects: DataFrame, path: str) -> None:
+    """Add rejects to the quarantine table, each object and table once."""
+    keys = ["object_key", "target_table"]
+    if _exists(rejects.sparkSession, path):
+        known = rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+        rejects = rejects.join(known.select(*keys), keys, "left_anti").select(*rejects.columns)
+    rejects.write.mode("append").parquet(path)

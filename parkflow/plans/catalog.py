@@ -68,7 +68,7 @@ def bootstrap(spark: SparkSession, warehouse: str) -> DataFrame:
             )
             results.append((schema, table, "ok", None))
         except Exception as exc:  # report and carry on with the other tables
-            results.append((schema, table, "failed", str(exc)[:500]))
+            results.append((schema, table, "failed", str(exc)))
     return spark.createDataFrame(results, "schema_name string, table_name string, status string, error string")
 
 
@@ -87,6 +87,9 @@ def full_refresh(spark: SparkSession, rows: DataFrame, table: str, declared: lis
     """
     out = G.conform_to_declared(rows, declared)
     if spark.catalog.tableExists(table):
+        # Values go in by column name; columns that only the table has stay null.
+        out = out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in spark.table(table).schema])
         out.write.insertInto(table, overwrite=True)
     else:
         out.write.mode("overwrite").format("parquet").saveAsTable(table)

@@ -24,12 +24,6 @@ class LoadFailed(RuntimeError):
     """Raised after the report when at least one table failed to load."""
 
 
-def run_time(date: dt.date, hour: int) -> dt.datetime:
-    """The scheduled run for a folder hour: five minutes past the following hour."""
-    start = dt.datetime(date.year, date.month, date.day, hour, tzinfo=dt.timezone.utc)
-    return start + dt.timedelta(hours=1, minutes=5)
-
-
 def folder_report(lake: DataFrame, topic: str, date: str | dt.date | None, hour: int | None,
                   as_of: dt.datetime | None = None) -> DataFrame:
     """The report of loading one folder that nothing was loaded from before."""
@@ -45,14 +39,16 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
 
     Bronze tables are ``warehouse/bronze/<table>``, rejects
     ``warehouse/bronze/_rejects`` and the loaded-files log
-    ``warehouse/bronze/_loaded_files``.  Returns the report.
+    ``warehouse/bronze/_loaded_files``.  Rows are stamped with the time of the
+    run (``as_of``, by default now), so later merges take up backfilled files
+    too.  Returns the report.
     """
     prefix, d, h = resolve_hour(topic, date, hour, as_of)
-    loaded_at = run_time(d, h)
+    loaded_at = as_of or dt.datetime.now(dt.timezone.utc)
     folder = lake.filter(F.col("object_key").startswith(hour_folder(prefix, d, h)))
     log_path = f"{warehouse}/bronze/_loaded_files"
     fresh = I.new_files(folder, I.loaded_log(spark, log_path)).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+    since, rows = I.first_modified(fresh), []
     for table in TOPIC_TABLES[prefix]:
         spec = BRONZE_BY_TABLE[table]
         matched = folder.filter(B.route(spec)).count()
@@ -62,8 +58,8 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
             )
             good = B.loaded_rows(checked, spec)
             bad = B.rejected_rows(checked, spec)
-            B.append_bronze(good, f"{warehouse}/bronze/{table}")
-            bad.write.mode("append").parquet(f"{warehouse}/bronze/_rejects")
+            B.append_bronze(good, f"{warehouse}/bronze/{table}", since)
+            B.append_rejects(bad, f"{warehouse}/bronze/_rejects")
             n_good, n_bad = good.count(), bad.count()
             I.record_loaded(
                 spark, log_path,

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.functions.time import hour_start, last_load_at_or_before, next_load_time, whole_minutes_between
+from parkflow.session import path_exists as _exists
 from parkflow.session import scratch_dir
 from parkflow.sources.lake import TOPIC_FOLDERS, partition_value
 
@@ -40,13 +41,6 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str | list[str]) -> Da
     return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str, partition: str,
                           deletes: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` partitioned by ``partition``.
@@ -58,11 +52,9 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
     overwrite), and the staging folder, which this call created, is removed
     only after the overwrite succeeded.  Returns the table as read back.
     """
-    # Cluster rows by partition so each rewritten partition gets one file, with
-    # an explicit count so the writing stays spread over the cluster's cores.
-    parts = spark.sparkContext.defaultParallelism
+    # Rebalancing clusters rows by partition and splits a partition that is large.
     if not _exists(spark, path):
-        source.repartition(parts, partition).write.partitionBy(partition).mode("overwrite").parquet(path)
+        source.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("overwrite").parquet(path)
         return spark.read.schema(source.schema).parquet(path)
     target = spark.read.schema(source.schema).parquet(path)
     removed = source.select(key)
@@ -70,12 +62,20 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
         removed = removed.unionByName(deletes.select(key))
     old_parts = target.join(removed, key, "left_semi").select(F.col(partition).alias("_p"))
     touched = source.select(F.col(partition).alias("_p")).unionByName(old_parts).distinct()
-    in_touched = target.join(touched, target[partition] == touched["_p"], "left_semi")
+    in_touched = target.join(touched, target[partition].eqNullSafe(touched["_p"]), "left_semi")
     kept = in_touched.join(removed, key, "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
     staging = scratch_dir(spark, "merge-stage")
-    merged.repartition(parts, partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    merged.hint("rebalance", F.col(partition)).write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging).select(*target.columns)
+    # An overwrite leaves partitions without new rows alone, so emptied ones get an empty file of their own.  They
+    # come first: after a failure, rows are at worst missing until the merge is repeated, never in two places.
+    left = staged.select(F.col(partition).alias("_p")).distinct()
+    emptied = touched.join(left, touched["_p"].eqNullSafe(left["_p"]), "left_anti").collect()
+    for (value,) in emptied:
+        folder = f"{path}/{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if _exists(spark, folder):
+            staged.limit(0).drop(partition).write.mode("overwrite").parquet(folder)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -148,6 +148,12 @@ def late_arrivals(bronze_rows: DataFrame) -> DataFrame:
     )
 
 
+def first_modified(files: DataFrame) -> dt.date | None:
+    """Day of the oldest file; no earlier run can have loaded any of the files."""
+    oldest = files.agg(F.min("last_modified")).first()[0]
+    return None if oldest is None else oldest.date()
+
+
 def record_loaded(spark: SparkSession, log_path: str, files: DataFrame) -> None:
     """Append loaded object keys with their load time to the loaded-files log."""
     files.select("object_key", "loaded_at").write.mode("append").parquet(log_path)

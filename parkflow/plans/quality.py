@@ -310,8 +310,8 @@ def basket_totals(bronze: DataFrame, sale_kind: str, place: str) -> DataFrame:
         q = S.item_value(x, "quantity", "int")
         p = S.item_value(x, "unit_price", "money")
         sent = S.item_value(x, "subtotal", "money")
-        expected = F.round(p * q, 2).cast("decimal(12,2)")
-        ok = q.isNotNull() & p.isNotNull() & sent.isNotNull()
+        expected = F.round(p * q, 2).try_cast("decimal(12,2)")
+        ok = expected.isNotNull() & sent.isNotNull()
         return F.struct(
             F.when(ok, expected).otherwise(F.lit(0).cast("decimal(12,2)")).alias("e"),
             F.when(ok & (sent == expected), F.lit(0)).otherwise(F.lit(1)).alias("m"),
@@ -323,7 +323,7 @@ def basket_totals(bronze: DataFrame, sale_kind: str, place: str) -> DataFrame:
         "lines",
         zero,
         lambda acc, x: F.struct(
-            (acc["e"] + x["e"]).cast("decimal(12,2)").alias("e"), (acc["m"] + x["m"]).alias("m")
+            (acc["e"] + x["e"]).try_cast("decimal(12,2)").alias("e"), (acc["m"] + x["m"]).alias("m")
         ),
     )
     out = lines.select(

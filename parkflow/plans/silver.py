@@ -124,7 +124,7 @@ def _item_value(item: Column, key: str, kind: str) -> Column:
     ok = is_num | (vtype == "STRING")
     if kind == "text":
         return F.when(ok, F.try_variant_get(raw, "$", "string"))
-    number = F.try_variant_get(raw, "$", "decimal(38,10)")
+    number = F.try_variant_get(raw, "$", jf.EXACT_DECIMAL)
     if kind == "int":
         return F.when(ok, F.round(number, 0).try_cast("int"))
     return F.when(ok, F.round(number, 2).try_cast("decimal(10,2)"))

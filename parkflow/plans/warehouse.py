@@ -20,9 +20,11 @@ Folder layout under the warehouse root::
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parkflow.plans import bronze as B
 from parkflow.plans import dimensions as D
@@ -30,9 +32,9 @@ from parkflow.plans import gold as G
 from parkflow.plans import incremental as I
 from parkflow.plans import quality as Q
 from parkflow.plans import silver as S
-from parkflow.plans.incremental import _exists
+from parkflow.plans.catalog import table_shapes
 from parkflow.plans.specs import BRONZE_SPECS
-from parkflow.session import use_utc
+from parkflow.session import path_exists, use_utc
 from parkflow.sources.inputs import Inputs
 from parkflow.streaming import events as Ev
 
@@ -74,17 +76,23 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    @cached_property
+    def schemas(self) -> dict[str, StructType]:
+        """Columns of every table, so that a table without any rows yet can be read too."""
+        out = {}
+        for schema, table, rows, _ in table_shapes(self.spark):
+            out[table] = rows.withColumn("load_date", F.to_date("loaded_at")).schema if schema == "raw" else rows.schema
+        return out
+
     def read(self, layer: str, table: str) -> DataFrame | None:
         p = self.path(layer, table)
-        return self.spark.read.parquet(p) if _exists(self.spark, p) else None
+        return self.spark.read.schema(self.schemas[table]).parquet(p) if path_exists(self.spark, p) else None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             layer = "bronze" if name.startswith("raw_") else "silver" if name.startswith("stg_") else "gold"
             df = self.read(layer, name)
-            if df is None:
-                raise LookupError(f"table {name} has not been built")
-            self._tables[name] = df
+            self._tables[name] = self.spark.createDataFrame([], self.schemas[name]) if df is None else df
         return self._tables[name]
 
     def forget(self, name: str) -> None:
@@ -108,7 +116,7 @@ def lake_objects(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: d
     given = inputs.lake_objects.filter(F.col("last_modified") < F.lit(run_time).cast("timestamp"))
     landed = Ev.read_lake(spark, f"{wh.root}/lake").select(
         F.concat(
-            F.regexp_replace("object_key", r"\.json$", ""), F.lit("."), F.substring(F.sha2("payload", 256), 1, 16),
+            F.regexp_replace("object_key", r"\.json$", ""), F.lit("."), F.sha2("payload", 256),
             F.lit(".json"),
         ).alias("object_key"),
         F.encode("payload", "UTF-8").alias("body"),
@@ -129,26 +137,26 @@ def load_bronze(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_time
     added = {spec.table: 0 for spec in BRONZE_SPECS}
     if batch.isEmpty():
         return added  # a retried run finds nothing new
+    since = min(I.first_modified(fresh), run_time.date())
     for spec in BRONZE_SPECS:
         rows = B.split_bronze(batch, spec)
-        B.append_bronze(rows, wh.path("bronze", spec.table))
+        B.append_bronze(rows, wh.path("bronze", spec.table), since)
         added[spec.table] = rows.count()
-    batch.filter("_reason IS NOT NULL").selectExpr(
+    rejects = batch.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
-    ).write.mode("append").parquet(wh.path("bronze", "_rejects"))
-    batch.select("object_key", "loaded_at").write.mode("append").parquet(log_path)
+    )
+    B.append_rejects(rejects, wh.path("bronze", "_rejects"))
+    I.record_loaded(spark, log_path, batch)
     return added
 
 
-def merge_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    """Merge bronze rows loaded after each silver table's mark; returns each merged batch."""
-    batches = {}
+def merge_silver(spark: SparkSession, wh: Warehouse) -> None:
+    """Merge bronze rows loaded after each silver table's mark."""
     for name, (inputs, model, key) in SILVER_MODELS.items():
         target = wh.read("silver", name)
         deltas = []
         mark = None if target is None else target.agg(F.max("loaded_at")).first()[0]
         for t in inputs:
-            # Every run appends to every bronze table (possibly no rows), so each exists.
             bronze = wh.table(t)
             if mark is not None:
                 # The load-date partitions before the mark's day cannot hold newer rows.
@@ -157,8 +165,6 @@ def merge_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
         batch = stage(model(*deltas), f"{wh.root}/silver/_batch_{name}")
         if target is None or not batch.isEmpty():
             I.merge_into_partitions(spark, wh.path("silver", name), batch, key, "event_date")
-        batches[name] = batch
-    return batches
 
 
 def seed_dimensions(spark: SparkSession, inputs: Inputs, wh: Warehouse) -> G.Dimensions:
@@ -177,16 +183,31 @@ def seed_dimensions(spark: SparkSession, inputs: Inputs, wh: Warehouse) -> G.Dim
     return G.Dimensions(*(wh.table(n) for n in seeds))
 
 
-def merge_gold(spark: SparkSession, wh: Warehouse, batches: dict[str, DataFrame], dims: G.Dimensions) -> None:
-    """Merge this run's silver rows into the facts; remove facts whose corrected row no longer matches."""
+def merge_gold(spark: SparkSession, wh: Warehouse, dims: G.Dimensions) -> None:
+    """Merge new silver rows into the facts; remove facts whose corrected row no longer matches.
+
+    Each fact keeps a mark of its own, the latest load time it has merged.  A
+    run that stops after the silver tables therefore leaves nothing behind: the
+    next one starts from the facts' marks.
+    """
+    path, columns = wh.path("gold", "_marks"), "fact string, loaded_at timestamp"
+    marks = {}
+    if path_exists(spark, path):
+        latest = spark.read.schema(columns).parquet(path).groupBy("fact").agg(F.max("loaded_at").alias("loaded_at"))
+        marks = {r["fact"]: r["loaded_at"] for r in latest.collect()}
     for fact, source in FACT_SOURCES.items():
-        batch = batches[source]
-        if wh.read("gold", fact) is not None and batch.isEmpty():
+        batch = wh.read("silver", source)
+        if fact in marks:
+            batch = batch.filter(F.col("loaded_at") > F.lit(marks[fact]))
+        last = batch.agg(F.max("loaded_at")).first()[0]
+        if last is None and wh.read("gold", fact) is not None:
             continue  # no new silver rows, nothing to merge
         key = G.FACTS[fact][1]
         rows = G.build_fact(fact, batch, dims)
         gone = G.unmatched_rows(fact, batch, dims).select(F.col("row_key").alias(key))
         I.merge_into_partitions(spark, wh.path("gold", fact), rows, key, "date_id", deletes=gone)
+        if last is not None:
+            spark.createDataFrame([(fact, last)], columns).write.mode("append").parquet(path)
 
 
 def run_tests(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: dt.datetime) -> DataFrame:
@@ -207,8 +228,8 @@ def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_tim
     if land_messages:
         land_new_messages(spark, inputs_root, wh)
     load_bronze(spark, lake_objects(spark, inputs, wh, run_time), wh, run_time)
-    batches = merge_silver(spark, wh)
+    merge_silver(spark, wh)
     dims = seed_dimensions(spark, inputs, wh)
-    merge_gold(spark, wh, batches, dims)
+    merge_gold(spark, wh, dims)
     tests = run_tests(spark, inputs, wh, run_time)
     return tests

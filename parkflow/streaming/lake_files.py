@@ -45,13 +45,15 @@ def load_batch(batch: DataFrame, warehouse: str, loaded_at: dt.datetime | None =
     log_path = f"{warehouse}/bronze/_loaded_files"
     fresh = I.new_files(batch, I.loaded_log(spark, log_path))
     stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    since = I.first_modified(fresh)
     checked = B.all_bronze_rows(fresh).withColumn("loaded_at", stamp).persist()
     for spec in BRONZE_SPECS:
-        B.append_bronze(B.split_bronze(checked, spec), f"{warehouse}/bronze/{spec.table}")
-    checked.filter("_reason IS NOT NULL").selectExpr(
+        B.append_bronze(B.split_bronze(checked, spec), f"{warehouse}/bronze/{spec.table}", since)
+    rejects = checked.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
-    ).write.mode("append").parquet(f"{warehouse}/bronze/_rejects")
-    checked.select("object_key", "loaded_at").write.mode("append").parquet(log_path)
+    )
+    B.append_rejects(rejects, f"{warehouse}/bronze/_rejects")
+    I.record_loaded(spark, log_path, checked)
     checked.unpersist()
 
 

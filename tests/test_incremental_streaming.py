@@ -71,10 +71,11 @@ def test_hourly_load_reruns_add_nothing(spark):
     objs.append((key("arrivals", "QUEUE_ENTRY", "bad", "2026-07-04T10:00:00Z"), "{oops", "2026-07-04T10:00:01Z"))
     df = lake(spark, objs)
     warehouse = tempfile.mkdtemp(prefix="wh-")
-    first = {r.table_name: r for r in H.load_topic_hour(spark, df, warehouse, "ARRIVALS", "2026-07-04", 10).collect()}
+    run = dt.datetime(2026, 7, 4, 11, 5, tzinfo=dt.timezone.utc)
+    first = {r.table_name: r for r in H.load_topic_hour(spark, df, warehouse, "ARRIVALS", "2026-07-04", 10, as_of=run).collect()}
     q = first["raw_queue_entry"]
     assert q.files_matched == q.rows_loaded + q.rows_rejected == 5 and q.rows_rejected == 1
-    second = {r.table_name: r for r in H.load_topic_hour(spark, df, warehouse, "arrivals", "2026-07-04", 10).collect()}
+    second = {r.table_name: r for r in H.load_topic_hour(spark, df, warehouse, "arrivals", "2026-07-04", 10, as_of=run).collect()}
     assert second["raw_queue_entry"].rows_loaded == 0
     stored = spark.read.parquet(f"{warehouse}/bronze/raw_queue_entry")
     assert stored.count() == q.rows_loaded

@@ -146,3 +146,9 @@ def test_approx_distinct_guests_error_bound(spark):
     got = {r.park: r.approx_guests for r in A.approx_distinct_guests(df).collect()}
     assert got["tiny"] == 3 and got["one"] == 1
     assert abs(got["big"] - 20000) / 20000 <= 0.05
+
+
+def test_sequence_keeps_every_row_of_a_large_input(spark):
+    df = spark.range(300_000).select((F.hash("id") % 1000).alias("k"), "id").repartition(7)
+    got = with_sequence(df, ["k"], "n").agg(F.count("*"), F.countDistinct("n"), F.min("n"), F.max("n"), F.countDistinct("id")).first()
+    assert tuple(got) == (300_000, 300_000, 1, 300_000, 300_000)
