@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkflow.plans import bronze as B
 from parkflow.plans import hourly as H
 from parkflow.plans import incremental as I
 from parkflow.plans import silver as S
@@ -77,12 +78,7 @@ def load_topic_hour(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC_H
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event type and day: loaded events that missed their hour's regular load, and the worst lag."""
-    m = ParkModel(spark, root, shared_scan=True)
-    rows = None
-    for spec in BRONZE_SPECS:
-        part = m.bronze(spec.table).select(F.lit(spec.event_type).alias("event_type"), "event_timestamp", "loaded_at")
-        rows = part if rows is None else rows.unionByName(part)
-    return I.late_arrivals(rows)
+    return I.late_arrivals(B.event_rows(ParkModel(spark, root).inputs.lake_objects))
 
 
 # ---------------------------------------------------------------- independent SQL

@@ -77,19 +77,9 @@ EVENT_TYPES = {s.table: s.event_type for s in BRONZE_SPECS}
 
 def event_header(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per event id across the seven bronze tables."""
-    return event_header_of(ParkModel(spark, root, shared_scan=True))
-
-
-def event_header_of(m: ParkModel) -> DataFrame:
-    """The latest (load time, type, file) per event id over all bronze rows."""
     from parkflow.operators.dedupe import latest_per_key
 
-    rows = None
-    for spec in BRONZE_SPECS:
-        part = m.bronze(spec.table).select(
-            "event_id", F.lit(spec.event_type).alias("event_type"), "loaded_at", "s3_file_name"
-        )
-        rows = part if rows is None else rows.unionByName(part)
+    rows = B.event_rows(ParkModel(spark, root).inputs.lake_objects).drop("event_timestamp")
     return latest_per_key(rows, "event_id", ["loaded_at", "event_type", "s3_file_name"])
 
 

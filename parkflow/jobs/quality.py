@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parkflow.plans import quality as Q
 from parkflow.plans.model import ParkModel
+from parkflow.session import checkpoint_dir
 
 SILVER_TABLES = (
     "stg_park_entry", "stg_hotel_checkin", "stg_queue_entry",
@@ -53,7 +54,8 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     from parkflow.plans import schedule as Sch
 
     m = ParkModel(spark, root, keep_layers=True)
-    header = Lj.event_header_of(m)
+    checkpoint_dir(spark)
+    header = Lj.event_header(spark, root).select("event_id").checkpoint()
     children = []
     for fact in ("fact_park_entry", "fact_queue_entry", "fact_ticket_sale", "fact_food_sale", "fact_gift_store_sale"):
         f = m.fact(fact)

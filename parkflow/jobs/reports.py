@@ -52,3 +52,16 @@ def gate_peak_quarter_hours(spark: SparkSession, root: str) -> DataFrame:
 def entry_to_first_queue(spark: SparkSession, root: str) -> DataFrame:
     m = ParkModel(spark, root)
     return R.entry_to_first_queue(m.stg_park_entry, m.stg_queue_entry)
+
+
+def entry_ticket_match(spark: SparkSession, root: str) -> DataFrame:
+    """The ticket sale behind each park entry, so that entries without a known ticket stand out."""
+    m = ParkModel(spark, root)
+    return R.entry_ticket_match(m.stg_park_entry, m.stg_ticket_sales)
+
+
+def park_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance, ride waits, revenue and revenue per guest for each park and day."""
+    m = ParkModel(spark, root)
+    facts = ("fact_park_entry", "fact_queue_entry", "fact_ticket_sale", "fact_food_sale", "fact_gift_store_sale")
+    return R.park_daily_scorecard(*(m.fact(f) for f in facts))

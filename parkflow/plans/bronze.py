@@ -164,17 +164,25 @@ def all_bronze_rows(lake: DataFrame, specs: tuple[BronzeSpec, ...] = BRONZE_SPEC
 
 
 def split_bronze(shared: DataFrame, spec: BronzeSpec) -> DataFrame:
-    """One bronze table out of ``all_bronze_rows``."""
+    """One bronze table out of ``all_bronze_rows``; it has no raw payload if the shared rows have no documents."""
     rows = shared.filter(f"target_table = '{spec.table}' AND _reason IS NULL AND raw_id >= 0")
     return rows.select(
         "raw_id",
         *[f.column for f in spec.fields],
         "loaded_at",
         F.col("object_key").alias("s3_file_name"),
-        F.col("_doc").alias("raw_payload"),
+        *([F.col("_doc").alias("raw_payload")] if "_doc" in rows.columns else []),
     )
 
 
+def event_rows(lake: DataFrame) -> DataFrame:
+    """Event id, type, time, load time and file of every loaded bronze row, in one pass over the lake."""
+    rows = all_bronze_rows(lake).filter("_reason IS NULL AND raw_id >= 0")
+    types = F.create_map(*[F.lit(v) for s in BRONZE_SPECS for v in (s.table, s.event_type)])
+    return rows.select("event_id", types[F.col("target_table")].alias("event_type"), "event_timestamp", "loaded_at",
+                       F.col("object_key").alias("s3_file_name"))
+
+
 def append_bronze(rows: DataFrame, path: str, since: dt.date | None = None) -> None:
     """Append bronze rows to a stored table partitioned by load date.
 

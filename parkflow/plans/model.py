@@ -52,7 +52,8 @@ class ParkModel:
 
     @cached_property
     def all_bronze(self) -> DataFrame:
-        return self._keep(B.all_bronze_rows(self.inputs.lake_objects))
+        # The typed fields serve every later layer; the documents themselves are not stored again.
+        return self._keep(B.all_bronze_rows(self.inputs.lake_objects).drop("_doc"))
 
     # bronze
     def bronze(self, table: str) -> DataFrame:

@@ -7,10 +7,13 @@ shuffle.  Money is summed in decimal, never in floating point.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions.time import floor_minutes, minutes_between
+from parkflow.operators.asof import latest_before
 
 SALE_KINDS = (("food", "fact_food_sale"), ("gift", "fact_gift_store_sale"))
 
@@ -164,3 +167,38 @@ def entry_to_first_queue(entries: DataFrame, queues: DataFrame) -> DataFrame:
             "minutes_to_first_queue"
         ),
     )
+
+
+def entry_ticket_match(entries: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each park entry with the latest earlier sale of such a ticket to that guest, or nulls."""
+    keys = ["guest_id", "park", "ticket_type"]
+    matched = latest_before(entries.select("event_id", *keys, "event_timestamp"),
+                            sales.select("event_id", *keys, "channel", "event_timestamp"), keys, "event_timestamp", "event_id")
+    return matched.select("event_id", *keys, F.col("event_timestamp").alias("entered_at"),
+                          F.col("match.event_id").alias("sale_event_id"), F.col("match.channel").alias("channel"),
+                          F.col("match.event_timestamp").alias("sold_at"))
+
+
+def park_daily_scorecard(entries: DataFrame, queues: DataFrame, tickets: DataFrame, food: DataFrame,
+                         gifts: DataFrame) -> DataFrame:
+    """Attendance, waits and revenue side by side, per park and day that any fact has.
+
+    Every fact is reduced to one row per park and day first; the five results
+    are then stacked and added up, so no join is needed.
+    """
+    keys = ["park_id", "date_id"]
+    parts = [
+        entries.groupBy(*keys).agg(F.count("*").alias("entries"), F.countDistinct("guest_id").alias("guests")),
+        queues.groupBy(*keys).agg(F.count("*").alias("queue_entries"), F.avg("wait_time_mins").alias("avg_wait")),
+        tickets.groupBy(*keys).agg(F.sum("total_price").alias("ticket_revenue")),
+        food.groupBy(*keys).agg(F.sum("subtotal").alias("food_revenue")),
+        gifts.groupBy(*keys).agg(F.sum("subtotal").alias("gift_revenue")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    counts, money = ["entries", "guests", "queue_entries"], ["ticket_revenue", "food_revenue", "gift_revenue"]
+    out = stacked.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.max("avg_wait").alias("avg_wait"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(c) for c in money])
+    out = out.withColumn("revenue", sum(F.col(c) for c in money).cast("decimal(20,2)"))
+    per_guest = F.when(F.col("guests") > 0, F.col("revenue").cast("double") / F.col("guests"))
+    return out.select(*keys, *counts, "avg_wait", *money, "revenue", per_guest.alias("revenue_per_guest"))
