@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from parkflow.plans import schedule as Sch
+from parkflow.plans.model import ParkModel
 from parkflow.session import use_utc
 from parkflow.sources.inputs import Inputs
 
@@ -42,6 +43,12 @@ def schedule_venue_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return Sch.venue_overlaps(Sch.performances(Inputs(spark, root).show_schedule))
 
 
+def show_queue_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Which shows draw guests out of the ride queues: entries and waits during each show and the hour before."""
+    m = ParkModel(spark, root)
+    return Sch.show_queue_effect(Sch.performances(m.inputs.show_schedule), m.stg_queue_entry)
+
+
 # ---------------------------------------------------------------- independent SQL
 # Independent statements of what the schedule jobs return, over the raw tables as views.
 

@@ -127,3 +127,34 @@ def venue_overlaps(perf: DataFrame, bucket_minutes: int = 60) -> DataFrame:
         F.col("b_performance_id").alias("performance_id_b"),
         minutes_between(later_start, F.least(F.col("a_scheduled_end"), F.col("b_scheduled_end"))).alias("overlap_minutes"),
     )
+
+
+def show_queue_effect(perf: DataFrame, queues: DataFrame, before_minutes: int = 60) -> DataFrame:
+    """Ride queue entries and waits in the same park during each show, and in the time before it.
+
+    Only an entry's park and time decide which performances it belongs to, so
+    entries are first reduced to one row per park and instant.  Those rows meet
+    the performances of their park and hour; every show then sums what its
+    performances gathered, those without any entry included.
+    """
+    hour, lead = 3_600_000_000, before_minutes * 60_000_000
+    show = ["park", "show_name", "type"]
+    start, end, at = (F.unix_micros(c) for c in ("scheduled_start", "scheduled_end", "event_timestamp"))
+    valid = perf.filter(F.col("scheduled_end") > F.col("scheduled_start")).select(*show, start.alias("start"), end.alias("end"))
+    moments = queues.groupBy("park", at.alias("at")).agg(
+        F.count(F.lit(1)).alias("entries"), F.count("wait_time_mins").alias("waits"), F.sum("wait_time_mins").alias("total"))
+    hours = F.sequence(F.floor((F.col("start") - lead) / hour), F.floor((F.col("end") - 1) / hour))
+    met = valid.withColumn("hour", F.explode(hours)).join(
+        moments.withColumn("hour", F.floor(F.col("at") / hour)), ["park", "hour"]
+    ).filter((F.col("at") >= F.col("start") - lead) & (F.col("at") < F.col("end")))
+    phase = F.when(F.col("at") < F.col("start"), "before").otherwise("during")
+    measures = ["entries", "waits", "total"]
+    gathered = met.select(*show, phase.alias("phase"), *measures, F.lit(0).alias("performances"))
+    shows = valid.select(*show, F.lit(1).alias("performances"))
+    sums = gathered.unionByName(shows, allowMissingColumns=True).groupBy(*show).agg(
+        F.sum("performances").alias("performances"),
+        *[F.sum(F.when(F.col("phase") == p, F.col(m))).alias(f"{m}_{p}") for p in ("before", "during") for m in measures])
+    return sums.select(
+        *show, "performances",
+        *[F.coalesce(f"entries_{p}", F.lit(0)).alias(f"entries_{p}") for p in ("before", "during")],
+        *[(F.col(f"total_{p}") / F.col(f"waits_{p}")).alias(f"avg_wait_{p}") for p in ("before", "during")])
