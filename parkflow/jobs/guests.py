@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.plans import guests as Gu
+from parkflow.plans import warehouse as W
 from parkflow.plans.model import ParkModel
+from parkflow.session import scratch_dir
 from parkflow.sources.inputs import Inputs
 
 
@@ -43,6 +45,16 @@ def guest_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     return Gu.guest_first_last_seen(guest_master_latest(spark, root), events)
 
 
+def guest_table_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The stored guest table after merging all guest files, with seen times from all events."""
+    m = ParkModel(spark, root, shared_scan=True)
+    events = Gu.guest_events(
+        [m.stg_park_entry, m.stg_queue_entry, m.stg_ticket_sales], [m.stg_food_sales, m.stg_gift_store_sales]
+    )
+    warehouse = W.Warehouse(spark, scratch_dir(spark, "guest-table"))
+    return W.refresh_guests(spark, warehouse, m.inputs.guest_csv_lines, events).drop("created_at")
+
+
 def loyalty_tier_spend(spark: SparkSession, root: str) -> DataFrame:
     """Spend per loyalty tier of the current guest master."""
     from parkflow.jobs.reports import guest_daily_spend

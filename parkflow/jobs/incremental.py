@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from parkflow.plans import bronze as B
 from parkflow.plans import hourly as H
 from parkflow.plans import incremental as I
 from parkflow.plans import silver as S
+from parkflow.plans import warehouse as W
+from parkflow.plans.catalog import SCHEMAS
 from parkflow.plans.model import ParkModel
 from parkflow.plans.specs import BRONZE_SPECS
-from parkflow.session import use_utc
+from parkflow.session import scratch_dir, use_utc
 from parkflow.sources.inputs import Inputs
 
 # Default parameters of the parameterised jobs.
@@ -76,6 +79,19 @@ def load_topic_hour(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC_H
     return H.folder_report(Inputs(spark, root).lake_objects, topic, date, hour)
 
 
+def warehouse_setup(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per table of a new warehouse, with its dimensions, guests and show schedule filled.
+
+    The job lists the warehouse in schemas of its own and drops them at the end.
+    """
+    prefix = f"setup_{uuid.uuid4().hex}_"
+    try:
+        return W.set_up(spark, root, scratch_dir(spark, "new-warehouse"), prefix)
+    finally:
+        for schema in SCHEMAS:
+            spark.sql(f"DROP DATABASE IF EXISTS {prefix}{schema} CASCADE")
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event type and day: loaded events that missed their hour's regular load, and the worst lag."""
     return I.late_arrivals(B.event_rows(ParkModel(spark, root).inputs.lake_objects))
@@ -119,9 +135,6 @@ def incremental_hourly_run(spark: SparkSession, root: str, run_time: dt.datetime
     Returns each table's row count after the run and how many rows the retry
     added (always 0), with the number of failing data tests of the retry.
     """
-    from parkflow.plans import warehouse as W
-    from parkflow.session import scratch_dir
-
     use_utc(spark)
     wh_root = scratch_dir(spark, "warehouse")
     W.run_hour(spark, root, wh_root, run_time)

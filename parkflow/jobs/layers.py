@@ -1,8 +1,8 @@
 """Jobs that build the bronze, silver and gold tables of an input folder.
 
 Each job takes a Spark session and the folder holding the raw tables and
-returns the table's rows as a DataFrame; writers in ``parkflow.plans.tables``
-persist them.
+returns the table's rows as a DataFrame; ``parkflow.plans.warehouse`` stores
+them.
 """
 
 from __future__ import annotations
@@ -77,10 +77,7 @@ EVENT_TYPES = {s.table: s.event_type for s in BRONZE_SPECS}
 
 def event_header(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per event id across the seven bronze tables."""
-    from parkflow.operators.dedupe import latest_per_key
-
-    rows = B.event_rows(ParkModel(spark, root).inputs.lake_objects).drop("event_timestamp")
-    return latest_per_key(rows, "event_id", ["loaded_at", "event_type", "s3_file_name"])
+    return B.latest_headers(B.event_rows(ParkModel(spark, root).inputs.lake_objects).drop("event_timestamp"))
 
 
 # ---------------------------------------------------------------- silver

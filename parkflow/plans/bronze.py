@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from parkflow.functions import json_fields as jf
 from parkflow.functions.time import next_load_time_sql
+from parkflow.operators.dedupe import latest_per_key
 from parkflow.plans.specs import BRONZE_SPECS, BronzeSpec
 from parkflow.session import path_exists as _exists
 from parkflow.sources.lake import key_matches_sql
@@ -183,6 +184,11 @@ def event_rows(lake: DataFrame) -> DataFrame:
                        F.col("object_key").alias("s3_file_name"))
 
 
+def latest_headers(rows: DataFrame) -> DataFrame:
+    """One row per event id: the latest load, then the greatest event type and file."""
+    return latest_per_key(rows, "event_id", ["loaded_at", "event_type", "s3_file_name"])
+
+
 def append_bronze(rows: DataFrame, path: str, since: dt.date | None = None) -> None:
     """Append bronze rows to a stored table partitioned by load date.
 

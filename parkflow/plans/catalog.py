@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from parkflow.plans import bronze as B
 from parkflow.plans import dimensions as D
 from parkflow.plans import gold as G
+from parkflow.plans import schedule as Sch
 from parkflow.plans import silver as S
+from parkflow.plans.guests import GUEST_FIELDS
 from parkflow.plans.specs import BRONZE_SPECS
+from parkflow.session import path_exists
 
 SCHEMAS = ("raw", "core", "gold")
+SCHEDULE_COLUMNS = (
+    "performance_id string, show_name string, show_type string, park string, venue string, duration_mins int, capacity int, "
+    "float_count int, scheduled_start timestamp, scheduled_end timestamp"
+)
 
 
 def _empty_lake(spark: SparkSession) -> DataFrame:
@@ -44,28 +51,44 @@ def table_shapes(spark: SparkSession) -> list[tuple[str, str, DataFrame, str | N
     sources = {"fact_park_entry": "stg_park_entry", "fact_queue_entry": "stg_queue_entry",
                "fact_ticket_sale": "stg_ticket_sales", "fact_food_sale": "stg_food_sales",
                "fact_gift_store_sale": "stg_gift_store_sales"}
-    out = [("raw", t, df, None) for t, df in bronze.items()]
+    load_date = F.to_date("loaded_at").alias("load_date")
+    out = [("raw", t, df.select("*", load_date), "load_date") for t, df in bronze.items()]
     out += [("core", t, df, "event_date") for t, df in silver.items()]
+    times = "first_seen_at timestamp, last_seen_at timestamp, created_at timestamp"
+    schedule = spark.createDataFrame([], SCHEDULE_COLUMNS)
+    out += [("core", n, df, None) for n, df in (
+        ("guests", spark.createDataFrame([], ", ".join(f"{c} string" for c in GUEST_FIELDS) + ", " + times)),
+        ("performances", Sch.performances(schedule)),
+        ("performance_cast", spark.createDataFrame([], "id int, performance_id string, cast_id string, full_name string, role string")),
+        ("performance_characters", spark.createDataFrame([], "id int, performance_id string, park string, character_name string")))]
+    out += [("gold", "event_header", spark.createDataFrame(
+        [], "event_id string, event_type string, loaded_at timestamp, s3_file_name string, load_date date"), "load_date")]
     out += [("gold", n, df, None) for n, df in
-            (("dim_park", parks), ("dim_ride", dims.ride), ("dim_ticket_type", dims.ticket_type), ("dim_date", dims.date))]
+            (("dim_park", parks.withColumn("created_at", F.current_timestamp())), ("dim_ride", dims.ride), ("dim_ticket_type", dims.ticket_type), ("dim_date", dims.date))]
     out += [("gold", f, G.build_fact(f, silver[s], dims), "date_id") for f, s in sources.items()]
     return out
 
 
-def bootstrap(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Create the schemas and tables under ``warehouse`` if absent; report each table's outcome."""
+def bootstrap(spark: SparkSession, warehouse: str, prefix: str = "") -> DataFrame:
+    """Create the schemas and tables under ``warehouse`` if absent; report each table's outcome.
+
+    ``prefix`` goes before the schema names, so that one catalog can list
+    several warehouses.  Partitions that a run has written since are added.
+    """
     base = warehouse.rstrip("/")
     results = []
     for schema in SCHEMAS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{base}/{schema}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{schema} LOCATION '{base}/{schema}'")
     for schema, table, rows, partition in table_shapes(spark):
         ddl = rows._jdf.schema().toDDL()
         part = f" PARTITIONED BY ({partition})" if partition else ""
         try:
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {schema}.{table} ({ddl}) USING parquet{part} "
+                f"CREATE TABLE IF NOT EXISTS {prefix}{schema}.{table} ({ddl}) USING parquet{part} "
                 f"LOCATION '{base}/{schema}/{table}'"
             )
+            if partition and path_exists(spark, f"{base}/{schema}/{table}"):
+                spark.catalog.recoverPartitions(f"{prefix}{schema}.{table}")
             results.append((schema, table, "ok", None))
         except Exception as exc:  # report and carry on with the other tables
             results.append((schema, table, "failed", str(exc)))

@@ -84,13 +84,30 @@ def guest_events(per_event: list[DataFrame], per_line: list[DataFrame]) -> DataF
     return out
 
 
-def guest_first_last_seen(guests: DataFrame, events: DataFrame) -> DataFrame:
-    """First and last event time and event count per guest of the guest table."""
-    per_guest = events.groupBy("guest_id").agg(
+def seen_times(events: DataFrame) -> DataFrame:
+    return events.groupBy("guest_id").agg(
         F.min("first_ts").alias("first_seen_at"),
         F.max("last_ts").alias("last_seen_at"),
         F.count(F.lit(1)).alias("event_count"),
     )
-    return guests.select("guest_id").join(per_guest, "guest_id", "left").select(
+
+
+def merge_guests(stored: DataFrame, latest: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored guests with new and changed rows of ``latest``, and seen times from all ``events``.
+
+    A guest's row replaces the stored one, empty fields included; ``created_at``
+    stays that of the first insert.
+    """
+    details = F.struct(*GUEST_FIELDS[1:])
+    old = stored.select("guest_id", details.alias("old"), "created_at")
+    guests = old.join(latest.select("guest_id", details.alias("new")), "guest_id", "full").select(
+        "guest_id", F.coalesce("new", "old").alias("details"), F.coalesce("created_at", F.current_timestamp()).alias("created_at"))
+    return guests.join(seen_times(events), "guest_id", "left").select(
+        "guest_id", "details.*", "first_seen_at", "last_seen_at", "created_at")
+
+
+def guest_first_last_seen(guests: DataFrame, events: DataFrame) -> DataFrame:
+    """First and last event time and event count per guest of the guest table."""
+    return guests.select("guest_id").join(seen_times(events), "guest_id", "left").select(
         "guest_id", "first_seen_at", "last_seen_at", F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count")
     )

@@ -37,16 +37,16 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
                     as_of: dt.datetime | None = None, raise_on_failure: bool = True) -> DataFrame:
     """Load one topic hour folder into the bronze tables under ``warehouse``.
 
-    Bronze tables are ``warehouse/bronze/<table>``, rejects
-    ``warehouse/bronze/_rejects`` and the loaded-files log
-    ``warehouse/bronze/_loaded_files``.  Rows are stamped with the time of the
+    Bronze tables are ``warehouse/raw/<table>``, rejects
+    ``warehouse/raw/_rejects`` and the loaded-files log
+    ``warehouse/raw/_loaded_files``.  Rows are stamped with the time of the
     run (``as_of``, by default now), so later merges take up backfilled files
     too.  Returns the report.
     """
     prefix, d, h = resolve_hour(topic, date, hour, as_of)
     loaded_at = as_of or dt.datetime.now(dt.timezone.utc)
     folder = lake.filter(F.col("object_key").startswith(hour_folder(prefix, d, h)))
-    log_path = f"{warehouse}/bronze/_loaded_files"
+    log_path = f"{warehouse}/raw/_loaded_files"
     fresh = I.new_files(folder, I.loaded_log(spark, log_path)).persist(StorageLevel.MEMORY_AND_DISK)
     since, rows = I.first_modified(fresh), []
     for table in TOPIC_TABLES[prefix]:
@@ -58,8 +58,8 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
             )
             good = B.loaded_rows(checked, spec)
             bad = B.rejected_rows(checked, spec)
-            B.append_bronze(good, f"{warehouse}/bronze/{table}", since)
-            B.append_rejects(bad, f"{warehouse}/bronze/_rejects")
+            B.append_bronze(good, f"{warehouse}/raw/{table}", since)
+            B.append_rejects(bad, f"{warehouse}/raw/_rejects")
             n_good, n_bad = good.count(), bad.count()
             I.record_loaded(
                 spark, log_path,

@@ -10,17 +10,20 @@ after a failure, adds nothing.
 Folder layout under the warehouse root::
 
     lake/                 landed topic messages (JSON lines in hour folders)
-    bronze/<table>        bronze tables, bronze/_rejects, bronze/_loaded_files
-    silver/<table>        silver tables, partitioned by event_date
-    gold/<table>          dimensions, and facts partitioned by date_id
+    raw/<table>           bronze tables, raw/_rejects, raw/_loaded_files
+    core/<table>          silver tables partitioned by event_date, guests and the show schedule
+    gold/<table>          dimensions, event headers, and facts partitioned by date_id
+    exports/<table>       the show schedule as CSV files
     tests/                data-test results per run
     _checkpoints/         stream checkpoints
+
+``catalog.bootstrap`` lists the same folders as tables of Spark's catalog.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +32,15 @@ from pyspark.sql.types import StructType
 from parkflow.plans import bronze as B
 from parkflow.plans import dimensions as D
 from parkflow.plans import gold as G
+from parkflow.plans import guests as Gu
 from parkflow.plans import incremental as I
 from parkflow.plans import quality as Q
+from parkflow.plans import schedule as Sch
 from parkflow.plans import silver as S
-from parkflow.plans.catalog import table_shapes
+from parkflow.plans.catalog import bootstrap, table_shapes
 from parkflow.plans.specs import BRONZE_SPECS
 from parkflow.session import path_exists, use_utc
+from parkflow.sources.files import export_csv
 from parkflow.sources.inputs import Inputs
 from parkflow.streaming import events as Ev
 
@@ -55,6 +61,9 @@ FACT_SOURCES = {
 }
 
 
+MARK_COLUMNS = "table_name string, loaded_at timestamp"
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back (with its schema, so an empty batch reads too)."""
     df.write.mode("overwrite").parquet(path)
@@ -79,10 +88,7 @@ class Warehouse:
     @cached_property
     def schemas(self) -> dict[str, StructType]:
         """Columns of every table, so that a table without any rows yet can be read too."""
-        out = {}
-        for schema, table, rows, _ in table_shapes(self.spark):
-            out[table] = rows.withColumn("load_date", F.to_date("loaded_at")).schema if schema == "raw" else rows.schema
-        return out
+        return {table: rows.schema for _, table, rows, _ in table_shapes(self.spark)}
 
     def read(self, layer: str, table: str) -> DataFrame | None:
         p = self.path(layer, table)
@@ -90,7 +96,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            layer = "bronze" if name.startswith("raw_") else "silver" if name.startswith("stg_") else "gold"
+            layer = "raw" if name.startswith("raw_") else "core" if name.startswith(("stg_", "guests", "performance")) else "gold"
             df = self.read(layer, name)
             self._tables[name] = self.spark.createDataFrame([], self.schemas[name]) if df is None else df
         return self._tables[name]
@@ -128,24 +134,24 @@ def lake_objects(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: d
 
 def load_bronze(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_time: dt.datetime) -> dict[str, int]:
     """Append every not-yet-loaded object to its bronze table; record all processed objects."""
-    log_path = wh.path("bronze", "_loaded_files")
+    log_path = wh.path("raw", "_loaded_files")
     fresh = I.new_files(objects, I.loaded_log(spark, log_path))
     stamp = F.lit(run_time).cast("timestamp")
     checked = B.all_bronze_rows(fresh).withColumn("loaded_at", stamp)
     # This run's checked batch, read by every table below.
-    batch = stage(checked, wh.path("bronze", "_batch"))
+    batch = stage(checked, wh.path("raw", "_batch"))
     added = {spec.table: 0 for spec in BRONZE_SPECS}
     if batch.isEmpty():
         return added  # a retried run finds nothing new
     since = min(I.first_modified(fresh), run_time.date())
     for spec in BRONZE_SPECS:
         rows = B.split_bronze(batch, spec)
-        B.append_bronze(rows, wh.path("bronze", spec.table), since)
+        B.append_bronze(rows, wh.path("raw", spec.table), since)
         added[spec.table] = rows.count()
     rejects = batch.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
     )
-    B.append_rejects(rejects, wh.path("bronze", "_rejects"))
+    B.append_rejects(rejects, wh.path("raw", "_rejects"))
     I.record_loaded(spark, log_path, batch)
     return added
 
@@ -153,7 +159,7 @@ def load_bronze(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_time
 def merge_silver(spark: SparkSession, wh: Warehouse) -> None:
     """Merge bronze rows loaded after each silver table's mark."""
     for name, (inputs, model, key) in SILVER_MODELS.items():
-        target = wh.read("silver", name)
+        target = wh.read("core", name)
         deltas = []
         mark = None if target is None else target.agg(F.max("loaded_at")).first()[0]
         for t in inputs:
@@ -162,16 +168,16 @@ def merge_silver(spark: SparkSession, wh: Warehouse) -> None:
                 # The load-date partitions before the mark's day cannot hold newer rows.
                 bronze = bronze.filter(F.col("load_date") >= F.lit(mark.date()))
             deltas.append(I.after_mark(bronze.drop("load_date"), target, "loaded_at", "loaded_at"))
-        batch = stage(model(*deltas), f"{wh.root}/silver/_batch_{name}")
+        batch = stage(model(*deltas), f"{wh.root}/core/_batch_{name}")
         if target is None or not batch.isEmpty():
-            I.merge_into_partitions(spark, wh.path("silver", name), batch, key, "event_date")
+            I.merge_into_partitions(spark, wh.path("core", name), batch, key, "event_date")
 
 
 def seed_dimensions(spark: SparkSession, inputs: Inputs, wh: Warehouse) -> G.Dimensions:
     """Insert each dimension's rows only when its table is empty or missing."""
     parks = D.dim_park(inputs.park_sites)
     seeds = {
-        "dim_park": parks,
+        "dim_park": parks.withColumn("created_at", F.current_timestamp()),
         "dim_ride": D.dim_ride(inputs.park_sites, parks),
         "dim_ticket_type": D.dim_ticket_type(inputs.ticket_catalog),
         "dim_date": D.dim_date(spark),
@@ -183,6 +189,35 @@ def seed_dimensions(spark: SparkSession, inputs: Inputs, wh: Warehouse) -> G.Dim
     return G.Dimensions(*(wh.table(n) for n in seeds))
 
 
+def read_marks(spark: SparkSession, wh: Warehouse) -> dict[str, dt.datetime]:
+    """The latest load time that each gold table has merged."""
+    path = wh.path("gold", "_marks")
+    if not path_exists(spark, path):
+        return {}
+    latest = spark.read.schema(MARK_COLUMNS).parquet(path).groupBy("table_name").agg(F.max("loaded_at").alias("loaded_at"))
+    return {r["table_name"]: r["loaded_at"] for r in latest.collect()}
+
+
+def record_mark(spark: SparkSession, wh: Warehouse, table: str, mark: dt.datetime) -> None:
+    spark.createDataFrame([(table, mark)], MARK_COLUMNS).write.mode("append").parquet(wh.path("gold", "_marks"))
+
+
+def merge_event_headers(spark: SparkSession, wh: Warehouse) -> None:
+    """Merge the bronze rows loaded since the last merge into the event headers, one row per event."""
+    mark = read_marks(spark, wh).get("event_header")
+    parts = []
+    for spec in BRONZE_SPECS:
+        rows = wh.table(spec.table)
+        if mark is not None:
+            rows = rows.filter((F.col("load_date") >= F.lit(mark.date())) & (F.col("loaded_at") > F.lit(mark)))
+        parts.append(rows.select("event_id", F.lit(spec.event_type).alias("event_type"), "loaded_at", "s3_file_name", "load_date"))
+    batch = stage(B.latest_headers(reduce(DataFrame.unionByName, parts)), wh.path("gold", "_batch_event_header"))
+    last = batch.agg(F.max("loaded_at")).first()[0]
+    if last is not None:
+        I.merge_into_partitions(spark, wh.path("gold", "event_header"), batch, "event_id", "load_date")
+        record_mark(spark, wh, "event_header", last)
+
+
 def merge_gold(spark: SparkSession, wh: Warehouse, dims: G.Dimensions) -> None:
     """Merge new silver rows into the facts; remove facts whose corrected row no longer matches.
 
@@ -190,13 +225,9 @@ def merge_gold(spark: SparkSession, wh: Warehouse, dims: G.Dimensions) -> None:
     run that stops after the silver tables therefore leaves nothing behind: the
     next one starts from the facts' marks.
     """
-    path, columns = wh.path("gold", "_marks"), "fact string, loaded_at timestamp"
-    marks = {}
-    if path_exists(spark, path):
-        latest = spark.read.schema(columns).parquet(path).groupBy("fact").agg(F.max("loaded_at").alias("loaded_at"))
-        marks = {r["fact"]: r["loaded_at"] for r in latest.collect()}
+    marks = read_marks(spark, wh)
     for fact, source in FACT_SOURCES.items():
-        batch = wh.read("silver", source)
+        batch = wh.read("core", source)
         if fact in marks:
             batch = batch.filter(F.col("loaded_at") > F.lit(marks[fact]))
         last = batch.agg(F.max("loaded_at")).first()[0]
@@ -207,7 +238,7 @@ def merge_gold(spark: SparkSession, wh: Warehouse, dims: G.Dimensions) -> None:
         gone = G.unmatched_rows(fact, batch, dims).select(F.col("row_key").alias(key))
         I.merge_into_partitions(spark, wh.path("gold", fact), rows, key, "date_id", deletes=gone)
         if last is not None:
-            spark.createDataFrame([(fact, last)], columns).write.mode("append").parquet(path)
+            record_mark(spark, wh, fact, last)
 
 
 def run_tests(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: dt.datetime) -> DataFrame:
@@ -228,8 +259,71 @@ def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_tim
     if land_messages:
         land_new_messages(spark, inputs_root, wh)
     load_bronze(spark, lake_objects(spark, inputs, wh, run_time), wh, run_time)
+    merge_event_headers(spark, wh)
     merge_silver(spark, wh)
     dims = seed_dimensions(spark, inputs, wh)
     merge_gold(spark, wh, dims)
     tests = run_tests(spark, inputs, wh, run_time)
     return tests
+
+
+def refresh_guests(spark: SparkSession, wh: Warehouse, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Merge guest files into the stored guest table and bring every guest's seen times up to date.
+
+    ``events`` are all guest events as the silver tables hold them now, so a
+    correction may move a seen time either way.  The new table is written
+    beside the old one first; the next refresh finishes a replacement that was
+    interrupted.
+    """
+    path, staged = wh.path("core", "guests"), wh.path("core", "_next_guests")
+    done = [path_exists(spark, f"{p}/_SUCCESS") for p in (path, staged)]
+    if done == [False, True]:
+        spark.read.schema(wh.schemas["guests"]).parquet(staged).write.mode("overwrite").parquet(path)
+    wh.forget("guests")
+    latest = Gu.guest_master_latest(Gu.guest_master_load(lines))
+    merged = stage(Gu.merge_guests(wh.table("guests"), latest, events), staged)
+    if merged.isEmpty():
+        raise RuntimeError("the guest table is empty after the refresh")
+    merged.write.mode("overwrite").parquet(path)
+    wh.forget("guests")
+    return wh.table("guests")
+
+
+def guest_events(wh: Warehouse) -> DataFrame:
+    """The guest events of the stored silver tables."""
+    return Gu.guest_events([wh.table(t) for t in ("stg_park_entry", "stg_queue_entry", "stg_ticket_sales")],
+                           [wh.table(t) for t in ("stg_food_sales", "stg_gift_store_sales")])
+
+
+def write_schedule(wh: Warehouse, schedule: DataFrame) -> None:
+    """Replace the three schedule tables, and export each as CSV files."""
+    tables = {"performances": (Sch.performances, "performance_id"), "performance_cast": (Sch.performance_cast, "id"),
+              "performance_characters": (Sch.performance_characters, "id")}
+    for name, (model, order) in tables.items():
+        model(schedule).write.mode("overwrite").parquet(wh.path("core", name))
+        wh.forget(name)
+        export_csv(wh.table(name), f"{wh.root}/exports/{name}", [order])
+
+
+def set_up(spark: SparkSession, inputs_root: str, warehouse_root: str, prefix: str = "") -> DataFrame:
+    """Create all tables that are missing, fill the ones that do not come from events, and count every table's rows.
+
+    A table that could not be created is printed and counts null.  Running it
+    again changes nothing.
+    """
+    use_utc(spark)
+    inputs, wh = Inputs(spark, inputs_root), Warehouse(spark, warehouse_root)
+    created = bootstrap(spark, wh.root, prefix).collect()
+    seed_dimensions(spark, inputs, wh)
+    write_schedule(wh, inputs.show_schedule)
+    refresh_guests(spark, wh, inputs.guest_csv_lines, guest_events(wh))
+    counts = []
+    for row in created:
+        name = f"{prefix}{row.schema_name}.{row.table_name}"
+        if row.status == "ok":
+            spark.catalog.refreshTable(name)
+            counts.append((row.schema_name, row.table_name, spark.table(name).count()))
+        else:
+            print(f"{name} was not created: {row.error}")
+            counts.append((row.schema_name, row.table_name, None))
+    return spark.createDataFrame(counts, "schema_name string, table_name string, row_count bigint")

@@ -42,17 +42,17 @@ def lake_file_stream(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def load_batch(batch: DataFrame, warehouse: str, loaded_at: dt.datetime | None = None) -> None:
     spark = batch.sparkSession
-    log_path = f"{warehouse}/bronze/_loaded_files"
+    log_path = f"{warehouse}/raw/_loaded_files"
     fresh = I.new_files(batch, I.loaded_log(spark, log_path))
     stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     since = I.first_modified(fresh)
     checked = B.all_bronze_rows(fresh).withColumn("loaded_at", stamp).persist()
     for spec in BRONZE_SPECS:
-        B.append_bronze(B.split_bronze(checked, spec), f"{warehouse}/bronze/{spec.table}", since)
+        B.append_bronze(B.split_bronze(checked, spec), f"{warehouse}/raw/{spec.table}", since)
     rejects = checked.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
     )
-    B.append_rejects(rejects, f"{warehouse}/bronze/_rejects")
+    B.append_rejects(rejects, f"{warehouse}/raw/_rejects")
     I.record_loaded(spark, log_path, checked)
     checked.unpersist()
 

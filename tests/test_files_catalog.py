@@ -48,7 +48,7 @@ def test_export_csv_reads_back(spark):
 def test_bootstrap_creates_all_tables_once(spark):
     wh = tempfile.mkdtemp(prefix="catalog-")
     first = C.bootstrap(spark, wh).collect()
-    assert len(first) == 7 + 6 + 4 + 5 and all(r.status == "ok" for r in first)
+    assert len(first) == 7 + 10 + 10 and all(r.status == "ok" for r in first)
     again = C.bootstrap(spark, wh).collect()  # running it twice creates nothing new
     assert all(r.status == "ok" for r in again)
     names = [r.table_name for r in C.list_tables(spark, "raw").collect()]

@@ -77,7 +77,7 @@ def test_hourly_load_reruns_add_nothing(spark):
     assert q.files_matched == q.rows_loaded + q.rows_rejected == 5 and q.rows_rejected == 1
     second = {r.table_name: r for r in H.load_topic_hour(spark, df, warehouse, "arrivals", "2026-07-04", 10, as_of=run).collect()}
     assert second["raw_queue_entry"].rows_loaded == 0
-    stored = spark.read.parquet(f"{warehouse}/bronze/raw_queue_entry")
+    stored = spark.read.parquet(f"{warehouse}/raw/raw_queue_entry")
     assert stored.count() == q.rows_loaded
     assert stored.select(F.min("loaded_at")).first()[0] == dt.datetime(2026, 7, 4, 11, 5)
     try:
@@ -181,9 +181,9 @@ def test_file_stream_loads_each_lake_file_once(spark):
     put(14, "c", doc("c"))  # a late file of an earlier hour
     LF.load_new_lake_files(spark, lake_root, warehouse, ckpt, dt.datetime(2026, 7, 4, 17, 5))
     LF.load_new_lake_files(spark, lake_root, warehouse, ckpt, dt.datetime(2026, 7, 4, 18, 5))  # nothing new
-    rows = {r.event_id: r.loaded_at for r in spark.read.parquet(f"{warehouse}/bronze/raw_queue_entry").collect()}
+    rows = {r.event_id: r.loaded_at for r in spark.read.parquet(f"{warehouse}/raw/raw_queue_entry").collect()}
     assert rows == {"a": dt.datetime(2026, 7, 4, 16, 5), "c": dt.datetime(2026, 7, 4, 17, 5)}
-    rejects = spark.read.parquet(f"{warehouse}/bronze/_rejects").collect()
+    rejects = spark.read.parquet(f"{warehouse}/raw/_rejects").collect()
     assert [(r.reason, r.object_key.endswith("QUEUE_ENTRY_b.json")) for r in rejects] == [("unparseable", True)]
 
 

@@ -45,7 +45,7 @@ def small_folder(spark, data_dir, tmp_path):
 
 def contents(spark, root):
     wh = W.Warehouse(spark, root)
-    names = ["raw_queue_entry", "stg_queue_entry", "fact_queue_entry"]
+    names = ["raw_queue_entry", "stg_queue_entry", "fact_queue_entry", "event_header"]
     return {n: sorted(str(r) for r in wh.table(n).drop("raw_id", "raw_payload").collect()) for n in names}
 
 
@@ -54,7 +54,7 @@ def test_run_stopped_after_any_step_can_be_repeated(spark, small_folder, tmp_pat
     for run in (empty, first, second):
         W.run_hour(spark, small_folder, str(tmp_path / "whole"), run, land_messages=False)
     want = contents(spark, str(tmp_path / "whole"))
-    assert [len(v) for v in want.values()] == [6, 5, 5]
+    assert [len(v) for v in want.values()] == [6, 5, 5, 5]
 
     def stop(*args, **kwargs):
         raise RuntimeError("planted failure")
