@@ -41,7 +41,7 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str | list[str]) -> Da
     return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))
 
 
-def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str, partition: str,
+def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str | list[str], partition: str,
                           deletes: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` partitioned by ``partition``.
 
