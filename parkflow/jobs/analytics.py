@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parkflow.plans import analytics as A
 from parkflow.plans import reports as R
 from parkflow.plans.model import ParkModel
+from parkflow.session import scratch_dir
 
 
 def approx_distinct_guests(spark: SparkSession, root: str) -> DataFrame:
@@ -48,4 +49,5 @@ def guest_spend_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wait_time_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return A.wait_time_forecast(ParkModel(spark, root).stg_queue_entry)
+    """Forecast waits of the last quarter of the year, from a model of the months before."""
+    return A.wait_time_forecast(ParkModel(spark, root).stg_queue_entry, scratch_dir(spark, "wait-forecast"))

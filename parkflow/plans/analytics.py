@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkflow.session import checkpoint_dir
@@ -284,30 +284,38 @@ class WaitModel:
             "overwrite"
         ).json(f"{path}/meta")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WaitModel:
+        meta = spark.read.schema("training_cutoff date, overall_mean double, use_effects boolean").json(f"{path}/meta").first()
+        tables = [spark.read.parquet(f"{path}/{name}") for name in ("ride_mean", "hour_effect", "dow_effect")]
+        return cls(tables[0], meta.overall_mean, tables[1], tables[2], meta.use_effects, meta.training_cutoff)
+
+
+def wait_cells(queues: DataFrame) -> DataFrame:
+    """Usable waits summed up per ride, date and hour; all that the model and its checks need."""
+    usable = queues.filter(F.col("wait_time_mins").between(5, 90))
+    return usable.groupBy("ride", "event_date", "event_hour").agg(F.sum("wait_time_mins").alias("total"), F.count(F.lit(1)).alias("n"))
+
 
 def _fit(train: DataFrame, shrink: float) -> tuple[DataFrame, float, DataFrame, DataFrame]:
-    ride_mean = train.groupBy("ride").agg(F.avg("wait_time_mins").alias("ride_mean"))
-    overall = train.select(F.avg("wait_time_mins")).first()[0] or 0.0
-    resid = train.join(ride_mean, "ride").withColumn("_res", F.col("wait_time_mins") - F.col("ride_mean"))
-    hour = resid.groupBy("event_hour").agg((F.sum("_res") / (F.count(F.lit(1)) + F.lit(shrink))).alias("hour_effect"))
-    resid2 = resid.join(hour, "event_hour").withColumn("_dow", F.dayofweek("event_date")).withColumn(
-        "_res2", F.col("_res") - F.col("hour_effect")
-    )
-    dow = resid2.groupBy("_dow").agg((F.sum("_res2") / (F.count(F.lit(1)) + F.lit(shrink))).alias("dow_effect"))
+    mean = F.sum("total") / F.sum("n")
+    ride_mean = train.groupBy("ride").agg(mean.alias("ride_mean"))
+    overall = train.select(mean).first()[0] or 0.0
+    resid = train.join(ride_mean, "ride").withColumn("_res", F.col("total") - F.col("n") * F.col("ride_mean"))
+    effect = F.sum("_res") / (F.sum("n") + F.lit(shrink))
+    hour = resid.groupBy("event_hour").agg(effect.alias("hour_effect"))
+    rest = resid.join(hour, "event_hour").withColumn("_res", F.col("_res") - F.col("n") * F.col("hour_effect"))
+    dow = rest.groupBy(F.dayofweek("event_date").alias("_dow")).agg(effect.alias("dow_effect"))
     return ride_mean, float(overall), hour, dow
 
 
-def _mae(model: WaitModel, rows: DataFrame) -> float:
-    cells = rows.groupBy("ride", "event_date", "event_hour").agg(
-        F.avg("wait_time_mins").alias("actual"), F.count(F.lit(1)).alias("n")
-    )
-    pred = model.predict(cells)
-    v = pred.select((F.sum(F.abs(F.col("predicted_wait") - F.col("actual")) * F.col("n")) / F.sum("n"))).first()[0]
-    return float(v) if v is not None else 0.0
+def _mae(model: WaitModel, cells: DataFrame) -> float:
+    miss = F.abs(F.col("predicted_wait") - F.col("total") / F.col("n")) * F.col("n")
+    return float(model.predict(cells).select(F.sum(miss) / F.sum("n")).first()[0] or 0.0)
 
 
 def fit_wait_model(history: DataFrame, cutoff: dt.date = TRAIN_END, shrink: float = 50.0) -> WaitModel:
-    """Fit on rows before ``cutoff``; the month before it decides whether effects are used."""
+    """Fit on the wait cells before ``cutoff``; the month before it decides whether effects are used."""
     train = history.filter(F.col("event_date") < F.lit(cutoff))
     val_start = (cutoff.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     fit_part = train.filter(F.col("event_date") < F.lit(val_start))
@@ -319,19 +327,17 @@ def fit_wait_model(history: DataFrame, cutoff: dt.date = TRAIN_END, shrink: floa
     return WaitModel(rm, ov, h, d, with_fx < without, cutoff)
 
 
-def wait_time_forecast(queues: DataFrame, cutoff: dt.date = TRAIN_END, end: dt.date = TEST_END,
-                       model_path: str | None = None) -> DataFrame:
-    """Hourly wait forecasts per ride for the test period, beside the actual means."""
-    usable = queues.filter(F.col("wait_time_mins").between(5, 90)).select(
-        "ride", "event_date", "event_hour", "wait_time_mins"
-    )
-    model = fit_wait_model(usable, cutoff)
-    if model_path:
-        model.save(model_path)
-    test = usable.filter((F.col("event_date") >= F.lit(cutoff)) & (F.col("event_date") <= F.lit(end)))
-    cells = test.groupBy("ride", "event_date", "event_hour").agg(
-        F.avg("wait_time_mins").cast("double").alias("actual_mean_wait"), F.count(F.lit(1)).alias("test_rows")
-    )
-    return model.predict(cells).select(
-        "ride", "event_date", "event_hour", "predicted_wait", "actual_mean_wait", "test_rows"
-    )
+def wait_time_forecast(queues: DataFrame, folder: str, cutoff: dt.date = TRAIN_END, end: dt.date = TEST_END) -> DataFrame:
+    """Hourly wait forecasts per ride for the test period, beside the actual means.
+
+    The history is read once, into ``folder``/history; the model is saved to
+    ``folder``/model and forecasts are made with the saved one.
+    """
+    spark = queues.sparkSession
+    wait_cells(queues).write.parquet(f"{folder}/history")
+    cells = spark.read.parquet(f"{folder}/history")
+    fit_wait_model(cells, cutoff).save(f"{folder}/model")
+    test = cells.filter((F.col("event_date") >= F.lit(cutoff)) & (F.col("event_date") <= F.lit(end)))
+    return WaitModel.load(spark, f"{folder}/model").predict(test).select(
+        "ride", "event_date", "event_hour", "predicted_wait", (F.col("total") / F.col("n")).alias("actual_mean_wait"),
+        F.col("n").alias("test_rows"))
