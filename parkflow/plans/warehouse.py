@@ -61,6 +61,10 @@ FACT_SOURCES = {
 }
 
 
+class FailedTests(RuntimeError):
+    """Raised when data tests failed and the run was to stop on failures."""
+
+
 MARK_COLUMNS = "table_name string, loaded_at timestamp"
 
 
@@ -251,8 +255,12 @@ def run_tests(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: dt.d
 
 
 def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_time: dt.datetime,
-             land_messages: bool = True) -> DataFrame:
-    """One hourly run; returns the rows each table holds afterwards and the failing tests."""
+             land_messages: bool = True, stop_on_failures: bool = False) -> DataFrame:
+    """One hourly run; returns the results of the data tests.
+
+    With ``stop_on_failures`` the run raises when a test fails, after all
+    results are recorded.
+    """
     use_utc(spark)
     inputs = Inputs(spark, inputs_root)
     wh = Warehouse(spark, warehouse_root)
@@ -264,6 +272,10 @@ def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_tim
     dims = seed_dimensions(spark, inputs, wh)
     merge_gold(spark, wh, dims)
     tests = run_tests(spark, inputs, wh, run_time)
+    if stop_on_failures:
+        failed = [r.test for r in tests.filter("should_error").select("test").collect()]
+        if failed:
+            raise FailedTests(f"data tests failed: {', '.join(sorted(failed))}")
     return tests
 
 

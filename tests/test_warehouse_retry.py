@@ -68,6 +68,9 @@ def test_run_stopped_after_any_step_can_be_repeated(spark, small_folder, tmp_pat
                     W.run_hour(spark, small_folder, root, run, land_messages=False)
         W.run_hour(spark, small_folder, root, run, land_messages=False)
     assert contents(spark, root) == want
+    # The corrected event sits twice in the append-only table, which a strict run refuses.
+    with pytest.raises(W.FailedTests, match="unique_raw_queue_entry_event_id"):
+        W.run_hour(spark, small_folder, root, second, land_messages=False, stop_on_failures=True)
 
 
 def test_text_after_a_document_is_refused(spark):
