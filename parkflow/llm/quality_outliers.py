@@ -3,8 +3,9 @@
 Each text has a vector of transformed statistics.  For every language and
 source, the centre and covariance of the most typical documents are estimated
 (the minimum covariance determinant), and texts far from the centre by
-Mahalanobis distance are rejected.  A few odd texts cannot shift the estimate,
-since only the most typical share of the documents takes part in it.
+Mahalanobis distance are rejected.  Odd texts cannot shift the estimate, even if
+a third of the documents are copies of one, since only the most typical half
+takes part in it.
 """
 
 from __future__ import annotations
@@ -100,21 +101,27 @@ def beside(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
 
 
 def typical_documents(rows: DataFrame, share: float, steps: int) -> DataFrame:
-    """Centre and inverse covariance of the most typical documents per ``group``, with their cut of distance.
+    """Centre and inverse covariance of the most typical documents per ``group``.
 
-    Starts from medians and quartiles.  Every step measures all documents,
-    takes the nearest ``share`` of each group, and estimates anew from these,
-    which never raises the covariance's determinant.
+    Starts from medians and median deviations.  Every step measures all
+    documents, takes the nearest ``share`` of each group, and estimates anew
+    from these, which never raises the covariance's determinant.  Few documents
+    say little about a covariance, so small groups take a larger share, and up
+    to ``P`` + 1 documents all take part.
     """
-    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], F.lit(1000)) for i in range(P)]
-    found = rows.groupBy("group").agg(F.array(*quartiles).alias("q"))
-    spread = [F.pow((F.col("q")[i][2] - F.col("q")[i][0]) / 1.35, F.lit(2)) for i in range(P)]
+    levels = [(2 * i + 1) / 82 for i in range(41)]
+    found = rows.groupBy("group").agg(F.array(*[F.percentile_approx(f"x{i}", levels, F.lit(1000)) for i in range(P)]).alias("q"))
+    found = found.withColumn("centre", F.transform("q", lambda q: q[20]))
+    gaps = [F.transform(F.col("q")[i], lambda v: F.abs(v - F.col("centre")[i])) for i in range(P)]
+    spread = [F.pow(1.48 * F.array_sort(gap)[20], F.lit(2)) for gap in gaps]
     matrix = F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(P) for j in range(P)])
-    found = found.select("group", F.transform("q", lambda q: q[1]).alias("centre"), invert(matrix).alias("inverse")).checkpoint()
+    found = found.select("group", "centre", invert(matrix).alias("inverse")).checkpoint()
+    shares = [share + (1 - share) * i / 10 for i in range(11)]
+    taken = F.least(F.lit(10), F.floor(10 * (P + 1) / F.count("*"))).cast("int")
     for _ in range(steps):
         measured = beside(rows, found).withColumn("distance", squared_distance())
-        cuts = measured.groupBy("group").agg(F.percentile_approx("distance", share, F.lit(1000)).alias("cut"))
-        near = beside(measured, cuts).where("distance <= cut").groupBy("group").agg(
+        cuts = measured.groupBy("group").agg(F.percentile_approx("distance", shares, F.lit(1000)).alias("cuts"), taken.alias("taken"))
+        near = beside(measured, cuts.select("group", F.col("cuts")[F.col("taken")].alias("cut"))).where("distance <= cut").groupBy("group").agg(
             F.array(*[F.avg(f"x{i}") for i in range(P)]).alias("centre"),
             F.array(*[F.covar_pop(f"x{i}", f"x{j}") for i in range(P) for j in range(P)]).alias("matrix"))
         found = near.select("group", "centre", invert("matrix").alias("inverse")).checkpoint()
@@ -122,7 +129,7 @@ def typical_documents(rows: DataFrame, share: float, steps: int) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", lang: str = "lang",
-                  source: str = "source", share: float = 0.75, steps: int = 8, limit: float = 50.0,
+                  source: str = "source", share: float = 0.5, steps: int = 8, limit: float = 50.0,
                   least: int = 50) -> DataFrame:
     """One row per document: doc_id, the five counts, base_failed, distance and kept.
 

@@ -34,8 +34,29 @@ def test_rejects_outliers_and_keeps_ordinary_texts(spark):
     assert all(not r.base_failed for r in got.values())
 
 
+def made_up_texts(seed):
+    """A function that makes texts of n random words of about one length, with an ending after each word."""
+    rng = random.Random(seed)
+    word = lambda size: "".join(rng.choice("abcdefghij") for _ in range(max(1, round(rng.gauss(size, 1)))))
+    return lambda n, size=5, end="": " ".join(word(size) + end for _ in range(n))
+
+
+def judged(spark, rows):
+    return {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+
+
 def test_odd_rows(spark, odd_docs):
     got = judge_quality(odd_docs).collect()
     assert len(got) == odd_docs.count()
     assert all(r.distance is None and r.kept == (not r.base_failed) for r in got)
     assert judge_quality(odd_docs.limit(0)).count() == 0
+
+
+def test_a_third_of_like_odd_texts_is_rejected(spark):
+    text = made_up_texts(18)
+    groups = {"copies": [text(200, 5, "%%")] * 100, "symbols": [text(200, 5, "%%") for _ in range(100)], "long words": [text(200, 9) for _ in range(100)]}
+    rows = []
+    for source, junk in groups.items():
+        rows += [(len(rows) + i, text(50 + i), "en", source) for i in range(200)]
+        rows += [(-len(rows) - i, t, "en", source) for i, t in enumerate(junk)]
+    assert all(r.kept == (i >= 0) for i, r in judged(spark, rows).items())
