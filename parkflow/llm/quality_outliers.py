@@ -5,7 +5,8 @@ source, the centre and covariance of the most typical documents are estimated
 (the minimum covariance determinant), and texts far from the centre by
 Mahalanobis distance are rejected.  Odd texts cannot shift the estimate, even if
 a third of the documents are copies of one, since only the most typical half
-takes part in it.
+takes part in it.  Groups with few texts are measured by their language's
+estimate, or by that of all documents.
 """
 
 from __future__ import annotations
@@ -128,6 +129,20 @@ def typical_documents(rows: DataFrame, share: float, steps: int) -> DataFrame:
     return found
 
 
+def scope(level: Column) -> Column:
+    """The documents that a group is measured by: its own (level 0), those of its language (1) or all (2)."""
+    return F.struct(level.alias("level"), F.when(level < 2, F.col("group.lang")).alias("lang"),
+                    F.when(level < 1, F.col("group.source")).alias("source"))
+
+
+def choose_scopes(rows: DataFrame, least: int) -> DataFrame:
+    """(group, scope): the narrowest scope with ``least`` rows or more, or else all documents."""
+    sizes = rows.groupBy("group").agg(F.count("*").alias("own")).withColumn("of", F.struct("group.lang"))
+    both = sizes.join(sizes.groupBy("of").agg(F.sum("own").alias("language")), "of")
+    level = F.when(F.col("own") >= least, 0).when(F.col("language") >= least, 1).otherwise(2)
+    return both.select("group", scope(level).alias("scope")).checkpoint()
+
+
 def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", lang: str = "lang",
                   source: str = "source", share: float = 0.5, steps: int = 8, limit: float = 50.0,
                   least: int = 50) -> DataFrame:
@@ -138,21 +153,27 @@ def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", l
     unless their squared distance from the typical documents of their language
     and source exceeds ``limit``; a normally distributed vector exceeds 50
     about once in a billion.  Groups with fewer than ``least`` such texts are
-    too small for an estimate: their distance is null and the texts are kept.
-    A null language or source is a group of its own.  Repeated rows count each.
+    measured by the typical documents of their language, and if that has too few
+    as well, by those of the whole corpus.  Only ``base_failed`` texts have a
+    null distance.  A null language or source is a group of its own.  Repeated rows count each.
     """
     checkpoint_dir(docs.sparkSession)
-    measured = docs.select(F.col(doc_id).alias("doc_id"), F.struct(F.col(lang), F.col(source)).alias("group"),
+    measured = docs.select(F.col(doc_id).alias("doc_id"), F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")).alias("group"),
                            statistics(F.col(text)).alias("counts")).select("doc_id", "group", "counts.*").checkpoint()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = measured.withColumns({"base_failed": failed, **{f"x{i}": F.expr(e).cast("double") for i, (e, _) in enumerate(VECTOR)}})
-    large = rows.where("not base_failed").groupBy("group").count().where(F.col("count") >= least).select("group")
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(PARTS)).cast("int"))
-    judged = beside(rows.where("not base_failed"), large)
+    passed = rows.where("not base_failed")
+    chosen = choose_scopes(passed, least)
+    # A language's estimate also needs the documents of its large groups.
+    members = (chosen.select("group", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("level"))
+               .select("group", scope(F.col("level")).alias("scope")).join(chosen.select("scope").distinct(), "scope", "left_semi"))
+    judged = beside(passed, members).drop("group").withColumnRenamed("scope", "group")
     typical = typical_documents(judged, share, steps)
     # The nearest documents vary less than all of them do, so distances are scaled to their expected median.
     scale = beside(judged, typical).groupBy("group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx(squared_distance(), 0.5, F.lit(1000)) / MEDIAN_DISTANCE).alias("scale"))
-    out = beside(rows, typical.join(scale, "group"), "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance() / F.col("scale")))
+    measures = chosen.join(typical.join(scale, "group").withColumnRenamed("group", "scope"), "scope").drop("scope")
+    out = beside(rows, measures, "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
     return out.select("doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept"))

@@ -45,10 +45,27 @@ def judged(spark, rows):
     return {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
 
 
+def test_small_groups_are_measured_by_their_language_or_all_documents(spark):
+    text = made_up_texts(16)
+    rows = [(i, text(50 + i), "en", "a") for i in range(200)]
+    # A rare source, and a rare language, of five texts each.  The last text of each is odd.
+    for first, lang, source in ((1000, "en", "rare"), (2000, "xx", None)):
+        rows += [(first + i, text(150 + i), lang, source) for i in range(4)] + [(first + 4, text(200, 5, "%%"), lang, source)]
+    got = judged(spark, rows)
+    assert {i for i, r in got.items() if not r.kept} == {1004, 2004}
+    assert all(r.distance is not None for r in got.values())
+
+
+def test_few_ordinary_texts_are_kept(spark):
+    text = made_up_texts(17)
+    for n in (3, 12):
+        assert all(r.kept for r in judged(spark, [(i, text(100 + 40 * i), "en", "a") for i in range(n)]).values())
+
+
 def test_odd_rows(spark, odd_docs):
     got = judge_quality(odd_docs).collect()
     assert len(got) == odd_docs.count()
-    assert all(r.distance is None and r.kept == (not r.base_failed) for r in got)
+    assert all((r.distance is None) == r.base_failed and r.kept == (not r.base_failed) for r in got)
     assert judge_quality(odd_docs.limit(0)).count() == 0
 
 
