@@ -6,7 +6,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm import decontamination, language_id, line_dedup, simhash, source_mix
@@ -14,6 +14,13 @@ from parkflow.llm.queries import read
 from parkflow.session import scratch_dir
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``_row``, stored so that every reader sees the same one.  Ids may be null or repeat."""
+    path = scratch_dir(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts in no language that the model recognises; fill in missing languages."""
     model = language_id.train(docs)
@@ -29,9 +36,12 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if all ids are null."""
+    rows = with_row_keys(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select("text", key.alias("key")), doc_id="key")
+    others = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +50,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with the number of copies of each."""
-    mix = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(mix, "doc_id")
+    """The documents that the mix takes, with the number of copies of each.
+
+    The mix draws by a hash of the whole row, so the same rows always give the
+    same copies.  Rows with equal hashes take their copies in any order.
+    """
+    rows = with_row_keys(spark, docs.withColumn("_hash", F.xxhash64(*docs.columns)))
+    place = lambda order: F.row_number().over(Window.partitionBy("_hash").orderBy(order))
+    mix = source_mix.mix_sources(rows, doc_id="_hash").select(F.col("doc_id").alias("_hash"), "copies").withColumn("_place", place("copies"))
+    taken = rows.select("_hash", "_row").withColumn("_place", place("_row")).join(mix.where("copies > 0"), ["_hash", "_place"])
+    return rows.join(taken.select("_row", "copies"), "_row").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -27,3 +27,17 @@ def test_copies_and_benchmark_passages_go_and_clean_texts_stay(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
     assert {r.doc_id: r.text for r in docs.collect()} == clean
+
+
+def test_null_and_repeated_ids_lose_and_add_no_rows(spark):
+    texts = [" ".join(f"word{i}" for i in range(90 * k, 90 * k + 90)) for k in range(5)]
+    frame = lambda rows: spark.createDataFrame([(i, t, "de", "s", len(t)) for i, t in rows],
+                                               "doc_id long, text string, lang string, source string, n_chars long")
+    found = lambda docs: sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr)
+    clean = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (7, texts[4])]
+    copies = [(None, texts[0]), (5, texts[3]), (5, texts[3]), (9, texts[3]), (None, texts[4])]
+    assert found(corpus_pipeline.one_per_group(spark, frame(clean + copies), "")) == sorted(clean, key=repr)
+    # With one source, the mix takes every row once.
+    mixed = corpus_pipeline.mixed_sources(spark, frame(clean + copies), "")
+    assert found(mixed) == sorted(clean + copies, key=repr)
+    assert {r.copies for r in mixed.collect()} == {1}
