@@ -12,6 +12,12 @@ equal hashes, so repeats are found among the pieces that share one:
 
 Only hashes are compared over the whole corpus; text is gathered for the second
 kind of piece alone, and equal pieces are gathered once.
+
+A passage that many documents hold in different surroundings gives many
+different pieces with one hash.  These are cut again, into strings that have
+their characteristic part at nearly the same place.  Such strings share most of
+their bytes, and a hash of those splits the group.  If need be this goes on down
+to single strings, so no index grows with the corpus.
 """
 
 from __future__ import annotations
@@ -29,6 +35,8 @@ from parkflow.session import checkpoint_dir
 
 GRAM = 32
 BATCH_BYTES = 300_000
+#: Groups with more pieces are cut again before they are indexed.
+MOST_PIECES = 1000
 BYTE_HASHES = np.random.default_rng(400).integers(0, 2**64, 256, np.uint64)
 
 
@@ -61,13 +69,33 @@ def cut_pieces(text: bytes, length: int) -> list[tuple[int, int, int, int, bool]
             for p, q, a, b in zip(own.tolist(), own, starts.tolist(), stops.tolist())]
 
 
-def pieces(text: Column, length: int) -> Column:
-    """A text's pieces, as an array of structs."""
+def cut_strips(text: bytes, length: int, width: int) -> list[tuple[int, int, int, int, bool]]:
+    """Like ``cut_pieces``, for a piece: strips of at most ``width`` strings each, with a hash of the bytes they share.
+
+    A string belongs to a strip by the distance from its start to the first
+    characteristic bytes in it.  Equal strings have equal distances, so they
+    are in strips with equal hashes, and never in the same strip.
+    """
+    grams, prints = window_prints(text, length)
+    own, place = np.flatnonzero(grams == prints[0]), np.arange(len(prints))
+    mark = own[np.searchsorted(own, place)]
+    strip = (mark - place) // width
+    starts = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (strip[1:] != strip[:-1])))
+    stops = np.append(starts[1:], len(prints)) + length - 1
+    # All strings that a full strip can have contain these bytes, and so do those that are there.
+    ends = mark[starts] - strip[starts] * width
+    digest = xxhash.xxh3_64_intdigest
+    return [(digest(text[e:e - width + 1 + length], seed=width), digest(text[a:b]), a, b, False)
+            for e, a, b in zip(ends.tolist(), starts.tolist(), stops.tolist())]
+
+
+def pieces(text: Column, length: int, width: int | None = None) -> Column:
+    """A text's pieces, or with ``width`` a piece's strips, as an array of structs."""
     names, kinds = ["print", "whole", "start", "stop", "loops"], [np.uint64, np.uint64, np.int32, np.int32, bool]
 
     @F.arrow_udf("array<struct<print: long, whole: long, start: int, stop: int, loops: boolean>>")
     def cut(texts: pa.Array) -> pa.Array:
-        found = [cut_pieces(t or b"", length) for t in texts.to_pylist()]
+        found = [cut_strips(t, length, width) if width else cut_pieces(t or b"", length) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         columns = [np.array([p[i] for own in found for p in own], kind) for i, kind in enumerate(kinds)]
         columns = [c.view(np.int64) if c.dtype == np.uint64 else c for c in columns]
@@ -131,10 +159,15 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return cut.asNondeterministic()(text.cast("binary"), spans)
 
 
-def find_repeats(keyed: DataFrame, length: int) -> DataFrame:
-    """Repeated spans (k1, k2, start, stop) of texts (id, text, k1, k2); k1 and k2 are hashes of the text."""
-    places = keyed.select("id", "k1", "k2", F.explode(pieces(F.col("text"), length)).alias("p")).select(
-        "id", "k1", "k2", "p.*").checkpoint()
+def find_repeats(keyed: DataFrame, length: int, width: int | None = None) -> DataFrame:
+    """Repeated spans (k1, k2, start, stop) of texts (id, text, k1, k2, at).
+
+    k1 and k2 are hashes of a document's text, and ``at`` is where the given
+    text starts in it.  With ``width``, the texts are pieces to cut into strips.
+    """
+    places = keyed.select("id", "k1", "k2", "at", F.explode(pieces(F.col("text"), length, width)).alias("p")).select(
+        "id", "k1", "k2", "p.print", "p.whole", (F.col("at") + F.col("p.start")).alias("start"),
+        (F.col("at") + F.col("p.stop")).alias("stop"), "p.loops").checkpoint()
     wholes = places.groupBy("print", "whole").agg(
         F.count("*").alias("copies"), F.bool_or("loops").alias("loops"), F.min(F.struct("id", "k1", "k2", "start", "stop")).alias("first"))
     kinds = wholes.groupBy("print").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -142,13 +175,22 @@ def find_repeats(keyed: DataFrame, length: int) -> DataFrame:
     # Of equal pieces only the first is read again, and only to compare it with other pieces of its hash.
     wanted = wholes.join(kinds, "print", "left").where("loops or kinds is not null").select("print", "first.*").groupBy("k1", "k2").agg(
         F.collect_list(F.struct("id", "print", "start", "stop")).alias("wanted"))
-    part = F.substring(F.col("text").cast("binary"), F.col("w.start") + 1, F.col("w.stop") - F.col("w.start"))
+    part = F.substring(F.col("text").cast("binary"), F.col("w.start") - F.col("at") + 1, F.col("w.stop") - F.col("w.start"))
     parts = (keyed.join(wanted, ["k1", "k2"])
              .withColumn("w", F.explode(F.filter("wanted", lambda w: w["id"].eqNullSafe(F.col("id")))))
-             .select("w.print", "k1", "k2", "w.start", part.alias("part"))
-             .repartition("print").sortWithinPartitions("print"))
-    compared = parts.mapInArrow(lambda batches: repeats_in(batches, length), "k1 long, k2 long, start int, stop int")
-    return copied.select("k1", "k2", "start", "stop").unionByName(compared)
+             .select("w.print", "k1", "k2", "w.start", part.alias("part")))
+    found = copied.select("k1", "k2", "start", "stop")
+    if width != 1:
+        large = places.groupBy("print").count().where(F.col("count") > MOST_PIECES).select("print").checkpoint()
+        if not large.isEmpty():
+            parts = parts.checkpoint()
+            again = parts.join(large, "print", "left_semi").select(
+                F.col("start").alias("id"), "k1", "k2", F.col("start").alias("at"), F.col("part").alias("text"))
+            found = found.unionByName(find_repeats(again, length, max(1, (width or length - GRAM + 1) // 8)))
+            parts = parts.join(large, "print", "left_anti")
+    compared = parts.repartition("print").sortWithinPartitions("print").mapInArrow(
+        lambda batches: repeats_in(batches, length), "k1 long, k2 long, start int, stop int")
+    return found.unionByName(compared)
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 400) -> DataFrame:
@@ -163,7 +205,7 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.col(doc_id).alias("id"), body.alias("text"), F.xxhash64(body).alias("k1"),
-                        F.xxhash64(F.lit(1), body).alias("k2"))
+                        F.xxhash64(F.lit(1), body).alias("k2"), F.lit(0).alias("at"))
     spans = find_repeats(keyed, length).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     cut = keyed.join(spans, ["k1", "k2"], "left").withColumn("cut", cut_spans(F.col("text"), F.col("spans")))
     return cut.select(F.col("id").alias("doc_id"), "cut.kept", F.col("cut.bytes").alias("n_bytes"),

@@ -1,5 +1,9 @@
 import random
+from collections import Counter
 
+import pytest
+
+from parkflow.llm import repeated_text
 from parkflow.llm.repeated_text import cut_pieces, drop_repeats
 from parkflow.llm.run_index import RunIndex
 
@@ -18,7 +22,9 @@ def plain(texts, length):
             for t, own in zip(texts, gone)]
 
 
-def test_equals_comparing_all_strings(spark):
+@pytest.mark.parametrize("most", [1000, 2])
+def test_equals_comparing_all_strings(spark, monkeypatch, most):
+    monkeypatch.setattr(repeated_text, "MOST_PIECES", most)
     rng = random.Random(13)
     text = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     common, passages = text(45), [text(rng.randint(30, 300)) for _ in range(8)]
@@ -58,3 +64,21 @@ def test_pieces_hold_every_string_once():
     text = random.Random(15).randbytes(5000)
     places = [piece[2:4] for piece in cut_pieces(text, 400)]
     assert sorted(p for a, b in places for p in range(a, b - 399)) == list(range(len(text) - 399))
+
+
+def test_passages_in_many_surroundings_are_compared_in_small_groups(spark, monkeypatch):
+    rng = random.Random(16)
+    text = lambda n: "".join(rng.choice("abcdefgh \n") for _ in range(n))
+    short, long = text(95), text(130)
+    docs = [text(rng.randint(70, 90)) + rng.choice([short, long, "-" * 120]) + text(80) for _ in range(4000)]
+    compare = repeated_text.repeats_in
+
+    def compare_few(batches, length):
+        batches = list(batches)
+        assert max(Counter(p for b in batches for p in b.column(0).to_pylist()).values(), default=0) <= 1000
+        yield from compare(iter(batches), length)
+
+    monkeypatch.setattr(repeated_text, "repeats_in", compare_few)
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in drop_repeats(frame.repartition(6), length=100).collect()}
+    assert [got[i] for i in range(len(docs))] == plain([t.encode() for t in docs], 100)
