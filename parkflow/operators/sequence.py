@@ -19,8 +19,9 @@ from parkflow.session import checkpoint_dir
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq", start: int = 1) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order`` (ties in any order)."""
+def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq", start: int = 1,
+                  kind: str = "int") -> DataFrame:
+    """Add ``name`` = start, start+1, ... of type ``kind`` following ``order`` (ties in any order)."""
     checkpoint_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranked = df.orderBy(*cols).withColumn("__mid", F.monotonically_increasing_id())
@@ -34,6 +35,6 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq
     # One row per partition of the sorted data: small by construction.
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
     out = ranked.join(F.broadcast(offsets), "__part").withColumn(
-        name, (F.col("__offset") + F.col("__local") + F.lit(start)).cast("int")
+        name, (F.col("__offset") + F.col("__local") + F.lit(start)).cast(kind)
     )
     return out.drop("__mid", "__part", "__local", "__offset")
