@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from parkflow.llm import (
     chat_format,
     decontamination,
+    importance,
     language_id,
     line_dedup,
     quality_outliers,
     repeated_text,
+    secret_scan,
     simhash,
     source_mix,
+    word_runs,
 )
 
 
@@ -82,3 +85,32 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of every document after removal of all bytes in passages of 400 bytes that occur twice or more."""
     clean = repeated_text.drop_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return clean.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens; the digest covers the three most general kinds."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    general = ["assign", "access", "hex"]
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in general],
+                        F.sha2(listed(of_kind(*general)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, the one that repeats most often, and digests of all runs and of the text without them."""
+    found = word_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Quotients of whole numbers this small are equal as doubles only if they are equal.
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words are used like those of the benchmark."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    drawn = importance.resample(docs, read(spark, folder, "benchmark"), longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
