@@ -137,7 +137,8 @@ def fit(texts: list[bytes], labels: list[str], filters: int = 16, epochs: int =
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = 6000) -> LanguageModel:
     """Fit a model on at most about ``sample_rows`` rows, spread evenly over the labels.
 
-    Rows are chosen by a hash of their text, so reruns choose the same ones.
+    Rows are chosen by a hash of their text, so reruns choose the same ones;
+    equal texts with one label count once.
     Each gives one window's worth of characters from a hashed position.  Rows
     with a null text or label are left out.  No labelled rows give a model
     without languages, which answers "und" for every text.
@@ -152,7 +153,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", sample_r
     start = (F.pmod(F.xxhash64("text", F.lit(1)), room + 1) + 1).cast("int")
     sample = (rows.where(draw < share[F.col("label")])
               .select("label", F.substr("text", start, F.lit(WINDOW)).alias("piece"))
-              .orderBy("label", "piece").collect())
+              .distinct().orderBy("label", "piece").collect())
     return fit([r["piece"].encode().lower() for r in sample], [r["label"] for r in sample])
 
 

@@ -82,9 +82,14 @@ def chat_digests(messages: DataFrame) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Digest of every document after removal of all bytes in passages of 400 bytes that occur twice or more."""
+    """Every document after removal of all bytes in passages of 400 bytes that occur twice or more.
+
+    ``n_bytes`` is the size before the removal.  ``text`` is what remains; a
+    character that was cut apart is replaced.
+    """
     clean = repeated_text.drop_repeats(read(spark, folder, "documents").select("doc_id", "text"))
-    return clean.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return clean.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

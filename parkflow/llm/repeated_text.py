@@ -30,13 +30,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkflow.llm.key_filter import key_filter
 from parkflow.llm.run_index import RunIndex
-from parkflow.session import checkpoint_dir
+from parkflow.session import scratch_dir
 
 GRAM = 32
 BATCH_BYTES = 300_000
 #: Groups with more pieces are cut again before they are indexed.
 MOST_PIECES = 1000
+#: Rows of one hash are dealt to this many parts.
+PARTS = 8
 BYTE_HASHES = np.random.default_rng(400).integers(0, 2**64, 256, np.uint64)
 
 
@@ -159,38 +162,48 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return cut.asNondeterministic()(text.cast("binary"), spans)
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table``, written to the shared checkpoint folder and read again."""
+    path = scratch_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def find_repeats(keyed: DataFrame, length: int, width: int | None = None) -> DataFrame:
     """Repeated spans (k1, k2, start, stop) of texts (id, text, k1, k2, at).
 
     k1 and k2 are hashes of a document's text, and ``at`` is where the given
     text starts in it.  With ``width``, the texts are pieces to cut into strips.
     """
-    places = keyed.select("id", "k1", "k2", "at", F.explode(pieces(F.col("text"), length, width)).alias("p")).select(
+    places = stored(keyed.select("id", "k1", "k2", "at", F.explode(pieces(F.col("text"), length, width)).alias("p")).select(
         "id", "k1", "k2", "p.print", "p.whole", (F.col("at") + F.col("p.start")).alias("start"),
-        (F.col("at") + F.col("p.stop")).alias("stop"), "p.loops").checkpoint()
-    wholes = places.groupBy("print", "whole").agg(
-        F.count("*").alias("copies"), F.bool_or("loops").alias("loops"), F.min(F.struct("id", "k1", "k2", "start", "stop")).alias("first"))
+        (F.col("at") + F.col("p.stop")).alias("stop"), "p.loops"), "pieces")
+    wholes = stored(places.groupBy("print", "whole").agg(
+        F.count("*").alias("copies"), F.bool_or("loops").alias("loops"), F.min(F.struct("id", "k1", "k2", "start", "stop")).alias("first")), "piece-kinds")
+    # One passage may have any number of copies and surroundings, so rows of one hash are dealt to several parts.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    part_of = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int")
+    copied = places.withColumn("part", part_of("id", "start")).join(
+        wholes.where("copies > 1").select("print", "whole", parts), ["print", "whole", "part"])
     kinds = wholes.groupBy("print").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    copied = places.join(wholes.where("copies > 1").select("print", "whole"), ["print", "whole"])
     # Of equal pieces only the first is read again, and only to compare it with other pieces of its hash.
-    wanted = wholes.join(kinds, "print", "left").where("loops or kinds is not null").select("print", "first.*").groupBy("k1", "k2").agg(
-        F.collect_list(F.struct("id", "print", "start", "stop")).alias("wanted"))
+    wanted = stored(
+        wholes.withColumn("part", part_of("whole")).join(kinds.select("print", "kinds", parts), ["print", "part"], "left")
+        .where("loops or kinds is not null").select("print", "first.*", (F.coalesce("kinds", F.lit(1)) > MOST_PIECES).alias("large"))
+        .groupBy("k1", "k2").agg(F.collect_list(F.struct("id", "print", "start", "stop", "large")).alias("wanted")), "wanted-pieces")
     part = F.substring(F.col("text").cast("binary"), F.col("w.start") - F.col("at") + 1, F.col("w.stop") - F.col("w.start"))
-    parts = (keyed.join(wanted, ["k1", "k2"])
-             .withColumn("w", F.explode(F.filter("wanted", lambda w: w["id"].eqNullSafe(F.col("id")))))
-             .select("w.print", "k1", "k2", "w.start", part.alias("part")))
+    compared = stored(keyed.where(key_filter(wanted, "k1")(F.col("k1"))).join(wanted, ["k1", "k2"])
+                      .withColumn("w", F.explode(F.filter("wanted", lambda w: w["id"].eqNullSafe(F.col("id")))))
+                      .select("w.print", "w.large", "k1", "k2", "w.start", part.alias("part")), "compared-pieces")
     found = copied.select("k1", "k2", "start", "stop")
-    if width != 1:
-        large = places.groupBy("print").count().where(F.col("count") > MOST_PIECES).select("print").checkpoint()
-        if not large.isEmpty():
-            parts = parts.checkpoint()
-            again = parts.join(large, "print", "left_semi").select(
-                F.col("start").alias("id"), "k1", "k2", F.col("start").alias("at"), F.col("part").alias("text"))
-            found = found.unionByName(find_repeats(again, length, max(1, (width or length - GRAM + 1) // 8)))
-            parts = parts.join(large, "print", "left_anti")
-    compared = parts.repartition("print").sortWithinPartitions("print").mapInArrow(
+    large = compared.where("large") if width != 1 else compared.limit(0)
+    if not large.isEmpty():
+        again = large.select(F.col("start").alias("id"), "k1", "k2", F.col("start").alias("at"), F.col("part").alias("text"))
+        found = found.unionByName(find_repeats(again, length, max(1, (width or length - GRAM + 1) // 8)))
+        compared = compared.where("not large")
+    marked = compared.select("print", "k1", "k2", "start", "part").repartition("print").sortWithinPartitions("print").mapInArrow(
         lambda batches: repeats_in(batches, length), "k1 long, k2 long, start int, stop int")
-    return found.unionByName(compared)
+    return found.unionByName(marked)
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 400) -> DataFrame:
@@ -202,11 +215,13 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     short texts keep all they have.  Repeated rows are copies of each other.
     ``kept`` is binary, since a repeat may begin or end inside a character.
     """
-    checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.col(doc_id).alias("id"), body.alias("text"), F.xxhash64(body).alias("k1"),
                         F.xxhash64(F.lit(1), body).alias("k2"), F.lit(0).alias("at"))
-    spans = find_repeats(keyed, length).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    cut = keyed.join(spans, ["k1", "k2"], "left").withColumn("cut", cut_spans(F.col("text"), F.col("spans")))
-    return cut.select(F.col("id").alias("doc_id"), "cut.kept", F.col("cut.bytes").alias("n_bytes"),
-                      F.col("cut.removed").alias("n_removed"), F.col("cut.spans").alias("n_spans"))
+    spans = stored(find_repeats(keyed, length).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
+    # Only texts with repeats are shuffled; the others stay where they are read.
+    repeats = key_filter(spans, "k1")(F.col("k1"))
+    both = keyed.where(repeats).join(spans, ["k1", "k2"], "left").unionByName(keyed.where(~repeats), allowMissingColumns=True)
+    return both.withColumn("cut", cut_spans(F.col("text"), F.col("spans"))).select(
+        F.col("id").alias("doc_id"), "cut.kept", F.col("cut.bytes").alias("n_bytes"),
+        F.col("cut.removed").alias("n_removed"), F.col("cut.spans").alias("n_spans"))

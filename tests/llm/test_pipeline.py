@@ -41,3 +41,22 @@ def test_null_and_repeated_ids_lose_and_add_no_rows(spark):
     mixed = corpus_pipeline.mixed_sources(spark, frame(clean + copies), "")
     assert found(mixed) == sorted(clean + copies, key=repr)
     assert {r.copies for r in mixed.collect()} == {1}
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s", 10), (2, "12 34", None, None, 5), (3, None, None, "s", None)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.known_language(spark, docs, "").collect() == docs.collect()
+
+
+def test_columns_named_like_working_columns_come_through(spark, tmp_path):
+    names = ["doc", "row", "_row", "hash", "copies", "place", "found", "score", "n_lines", "n_dropped", "_found", "_cleaned"]
+    texts = [" ".join(f"word{i}" for i in range(90 * k, 90 * k + 90)) for k in range(4)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(1, "no such words here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, str(tmp_path))
+        assert sorted(out.select(docs.columns).collect()) == sorted(docs.collect()), name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert {r.copies_taken for r in out.collect()} == {1}
