@@ -223,12 +223,14 @@ def guest_features(daily_spend: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def spend_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means segments over log-scaled, standardised spend and visit features (Spark ML)."""
+    """K-means segments over log-scaled, standardised spend and visit features (Spark ML).  No guests give no rows."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     cols = ["ticket_spend", "food_spend", "gift_spend", "visit_days"]
+    if features.isEmpty():
+        return features.select("guest_id", F.lit(None).cast("int").alias("segment"), *cols)
     logged = features.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in cols])
     pipe = Pipeline(
         stages=[

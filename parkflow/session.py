@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,6 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for one job's staged data.
 
@@ -51,6 +56,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``scratch_dir`` named in the same run."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def local_session(app: str = "parkflow", cores: int = 8, partitions: int = 8) -> SparkSession:
     """A local session for running the jobs on one machine."""
     spark = (

@@ -48,6 +48,8 @@ def export_csv(df: DataFrame, path: str, order: list[str]) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'")
         .option("encoding", "UTF-8")
         .csv(path)
