@@ -74,9 +74,9 @@ def backfill_lake_hour(spark: SparkSession, root: str, prefix: str = DEFAULT_BAC
 
 def load_topic_hour(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC_HOUR[0],
                     date: str | None = DEFAULT_TOPIC_HOUR[1], hour: int | None = DEFAULT_TOPIC_HOUR[2]) -> DataFrame:
-    """Per-table report of loading one topic hour folder for the first time."""
+    """Load one topic hour folder into the bronze tables of a new warehouse and report per table."""
     use_utc(spark)
-    return H.folder_report(Inputs(spark, root).lake_objects, topic, date, hour)
+    return H.load_topic_hour(spark, Inputs(spark, root).lake_objects, scratch_dir(spark, "topic-hour"), topic, date, hour)
 
 
 def warehouse_setup(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions import json_fields as jf
@@ -22,6 +22,7 @@ from parkflow.functions.time import next_load_time_sql
 from parkflow.operators.dedupe import latest_per_key
 from parkflow.plans.specs import BRONZE_SPECS, BronzeSpec
 from parkflow.session import path_exists as _exists
+from parkflow.session import remove_scratch, scratch_dir
 from parkflow.sources.lake import key_matches_sql
 
 REJECT_COLUMNS = ["object_key", "target_table", "reason", "field"]
@@ -189,21 +190,44 @@ def latest_headers(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, "event_id", ["loaded_at", "event_type", "s3_file_name"])
 
 
-def append_bronze(rows: DataFrame, path: str, since: dt.date | None = None) -> None:
-    """Append bronze rows to a stored table partitioned by load date.
+def append_bronze(rows: DataFrame, path: str, since: dt.date | None = None) -> int:
+    """Append bronze rows to a stored table partitioned by load date; returns how many.
 
     With ``since``, files that the table has loaded on that day or later are
     left out, so a run that stopped half-way can be repeated.
 
+    ``raw_id`` goes on where the last load ended.  The rows are written to a
+    staging folder first, where each has a fixed place, and a range of ids is
+    reserved before the table gets them: a load that fails leaves a gap, and no
+    id is given twice.
+
     Incremental readers select rows loaded after a mark; with the load date
     as partition column they prune every older partition instead of scanning
     the whole table.
     """
-    rows = rows.withColumn("load_date", F.to_date("loaded_at"))
-    if since is not None and _exists(rows.sparkSession, path):
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).filter(F.col("load_date") >= F.lit(since))
-        rows = rows.join(stored.select("s3_file_name"), "s3_file_name", "left_anti").select(*rows.columns)
-    rows.write.mode("append").partitionBy("load_date").parquet(path)
+    spark, rows = rows.sparkSession, rows.withColumn("load_date", F.to_date("loaded_at"))
+    exists, reserved = _exists(spark, path), f"{path}/_next_ids"
+    stored = spark.read.schema(rows.schema).parquet(path) if exists else rows.limit(0)
+    if exists and since is not None:
+        loaded = stored.filter(F.col("load_date") >= F.lit(since)).select("s3_file_name")
+        rows = rows.join(loaded, "s3_file_name", "left_anti").select(*rows.columns)
+    if _exists(spark, reserved):
+        start = spark.read.schema("next_id bigint").parquet(reserved).agg(F.max("next_id")).first()[0]
+    else:
+        start = stored.agg(F.coalesce(F.max("raw_id") + 1, F.lit(0))).first()[0]
+    staging = scratch_dir(spark, "bronze-load")
+    rows.write.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = staged.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    count = files.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    spark.createDataFrame([(start + count,)], "next_id bigint").coalesce(1).write.mode("append").parquet(reserved)
+    # One row per staged file.
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = files.select("_file", (F.lit(start) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_first"))
+    numbered = staged.join(firsts, "_file").withColumn("raw_id", F.col("_first") + F.col("_place"))
+    numbered.select(*rows.columns).write.mode("append").partitionBy("load_date").parquet(path)
+    remove_scratch(spark, staging)
+    return count
 
 
 def append_rejects(rejects: DataFrame, path: str) -> None:

@@ -24,14 +24,6 @@ class LoadFailed(RuntimeError):
     """Raised after the report when at least one table failed to load."""
 
 
-def folder_report(lake: DataFrame, topic: str, date: str | dt.date | None, hour: int | None,
-                  as_of: dt.datetime | None = None) -> DataFrame:
-    """The report of loading one folder that nothing was loaded from before."""
-    prefix, d, h = resolve_hour(topic, date, hour, as_of)
-    objects = lake.filter(F.col("object_key").startswith(hour_folder(prefix, d, h)))
-    return B.load_report(objects, TOPIC_TABLES[prefix])
-
-
 def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic: str,
                     date: str | dt.date | None = None, hour: int | None = None,
                     as_of: dt.datetime | None = None, raise_on_failure: bool = True) -> DataFrame:
@@ -58,9 +50,9 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
             )
             good = B.loaded_rows(checked, spec)
             bad = B.rejected_rows(checked, spec)
-            B.append_bronze(good, f"{warehouse}/raw/{table}", since)
+            n_good = B.append_bronze(good, f"{warehouse}/raw/{table}", since)
             B.append_rejects(bad, f"{warehouse}/raw/_rejects")
-            n_good, n_bad = good.count(), bad.count()
+            n_bad = bad.count()
             I.record_loaded(
                 spark, log_path,
                 checked.select("object_key", F.lit(loaded_at).cast("timestamp").alias("loaded_at")),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parkflow.functions.time import hour_start, last_load_at_or_before, next_load_time, whole_minutes_between
 from parkflow.session import path_exists as _exists
-from parkflow.session import scratch_dir
+from parkflow.session import remove_scratch, scratch_dir
 from parkflow.sources.lake import TOPIC_FOLDERS, partition_value
 
 
@@ -41,40 +41,71 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str | list[str]) -> Da
     return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))
 
 
+def keys_and_partitions(rows: DataFrame, key: str | list[str], partition: str) -> DataFrame:
+    """Which keys, as 64-bit hashes, have rows in which partition."""
+    keys = [key] if isinstance(key, str) else key
+    return rows.select(F.xxhash64(*keys).alias("key_hash"), F.col(partition).alias("part")).distinct()
+
+
+def index_keys(spark: SparkSession, path: str, rows: DataFrame, removed: DataFrame, key: str | list[str], partition: str) -> list:
+    """Add ``rows`` to the key index of the table at ``path`` and return the partitions that a merge has to open.
+
+    These are the partitions of ``rows`` and those that may hold one of their
+    keys or of the ``removed`` ones.  The index lies in the table's folder
+    ``_keys``, which readers of the table ignore.  Nothing is ever taken out of
+    it, so a merge may stop at any point and be repeated; a key that has moved
+    only costs a look into its old partition.
+    """
+    index = f"{path}/_keys"
+    if not _exists(spark, index):
+        stored = spark.read.schema(rows.schema).parquet(path) if _exists(spark, path) else rows.limit(0)
+        keys_and_partitions(stored, key, partition).write.parquet(index)
+    new = keys_and_partitions(rows, key, partition).persist()
+    known = spark.read.schema(new.schema).parquet(index)
+    keys = [key] if isinstance(key, str) else key
+    wanted = new.select("key_hash").unionByName(removed.select(F.xxhash64(*keys).alias("key_hash")))
+    old = known.join(wanted, "key_hash", "left_semi").distinct().persist()
+    touched = [r.part for r in new.select("part").unionByName(old.select("part")).distinct().collect()]
+    new.exceptAll(old).write.mode("append").parquet(index)
+    new.unpersist()
+    old.unpersist()
+    return touched
+
+
 def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str | list[str], partition: str,
                           deletes: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` partitioned by ``partition``.
 
-    Keys listed in ``deletes`` are removed.  Only partitions holding a source
-    row, or the old row of a source or deleted key, are rewritten.  The merged
+    Keys listed in ``deletes`` are removed.  Only partitions that get a source
+    row, or that may hold the old row of a source or deleted key, are opened and
+    rewritten; an index of keys tells which.  The merged
     rows of those partitions are first written to a staging folder; the
     table's partitions are then overwritten from that copy (dynamic partition
     overwrite), and the staging folder, which this call created, is removed
     only after the overwrite succeeded.  Returns the table as read back.
     """
+    created = not _exists(spark, path)
+    keys = [key] if isinstance(key, str) else key
+    removed = source.select(*keys)
+    if deletes is not None:
+        removed = removed.unionByName(deletes.select(*keys))
+    touched = index_keys(spark, path, source, removed, key, partition)
     # Rebalancing clusters rows by partition and splits a partition that is large.
-    if not _exists(spark, path):
-        source.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("overwrite").parquet(path)
+    if created:
+        source.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("append").parquet(path)
         return spark.read.schema(source.schema).parquet(path)
     target = spark.read.schema(source.schema).parquet(path)
-    removed = source.select(key)
-    if deletes is not None:
-        removed = removed.unionByName(deletes.select(key))
-    old_parts = target.join(removed, key, "left_semi").select(F.col(partition).alias("_p"))
-    touched = source.select(F.col(partition).alias("_p")).unionByName(old_parts).distinct()
-    in_touched = target.join(touched, target[partition].eqNullSafe(touched["_p"]), "left_semi")
-    kept = in_touched.join(removed, key, "left_anti")
-    merged = kept.unionByName(source.select(*target.columns))
+    in_touched = target.filter(F.col(partition).isin([v for v in touched if v is not None]) | (F.col(partition).isNull() & F.lit(None in touched)))
+    merged = in_touched.join(removed, keys, "left_anti").select(*target.columns).unionByName(source.select(*target.columns))
     staging = scratch_dir(spark, "merge-stage")
     merged.hint("rebalance", F.col(partition)).write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging).select(*target.columns)
     # An overwrite leaves partitions without new rows alone, so emptied ones get an empty file of their own.  They
     # come first: after a failure, rows are at worst missing until the merge is repeated, never in two places.
-    left = staged.select(F.col(partition).alias("_p")).distinct()
-    emptied = touched.join(left, touched["_p"].eqNullSafe(left["_p"]), "left_anti").collect()
-    for (value,) in emptied:
+    left = {r[0] for r in staged.select(partition).distinct().collect()}
+    for value in touched:
         folder = f"{path}/{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-        if _exists(spark, folder):
+        if value not in left and _exists(spark, folder):
             staged.limit(0).drop(partition).write.mode("overwrite").parquet(folder)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -82,17 +113,10 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
         staged.write.mode("overwrite").partitionBy(partition).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _remove_own(spark, staging)
+    remove_scratch(spark, staging)
     return spark.read.schema(source.schema).parquet(path)
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def folder_hour(key: Column) -> Column:
     """Start of the UTC hour named by an object key's year/month/day/hour folders."""
     y, m, d, h = (partition_value(key, n) for n in ("year", "month", "day", "hour"))

@@ -149,9 +149,7 @@ def load_bronze(spark: SparkSession, objects: DataFrame, wh: Warehouse, run_time
         return added  # a retried run finds nothing new
     since = min(I.first_modified(fresh), run_time.date())
     for spec in BRONZE_SPECS:
-        rows = B.split_bronze(batch, spec)
-        B.append_bronze(rows, wh.path("raw", spec.table), since)
-        added[spec.table] = rows.count()
+        added[spec.table] = B.append_bronze(B.split_bronze(batch, spec), wh.path("raw", spec.table), since)
     rejects = batch.filter("_reason IS NOT NULL").selectExpr(
         "object_key", "target_table", "_reason AS reason", "_field AS field"
     )
