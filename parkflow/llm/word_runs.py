@@ -12,7 +12,9 @@ left as long as the period holds gives the run's start.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,9 @@ class SuffixArray:
 
     def __init__(self, texts: list[list[bytes]]):
         # Every text ends with a mark of its own.  Codes of different texts do not overlap.
-        codes: dict[bytes, int] = {}
-        words = np.fromiter((codes.setdefault(w, len(codes) + 1) for text in texts for w in (*text, b"")), np.int64)
+        codes: dict[bytes, int] = defaultdict(count(1).__next__)
         sizes = np.array([len(text) + 1 for text in texts])
+        words = np.fromiter(map(codes.__getitem__, chain.from_iterable(chain(text, (b"",)) for text in texts)), np.int64, sizes.sum())
         words[np.cumsum(sizes) - 1] = 0
         self.size = len(words)
         key = np.repeat(np.arange(len(texts)), sizes) * (len(codes) + 1) + words
@@ -78,12 +80,12 @@ class SuffixArray:
 
 
 def nearest_lower(values: np.ndarray, strict: bool) -> np.ndarray:
-    """For every entry, the closest earlier one that is lower (or, unless ``strict``, equal).  The first must be the lowest."""
+    """For every entry above 0, the closest earlier one that is lower (or, unless ``strict``, equal).  The first must be below 0."""
     before = np.maximum(np.arange(len(values)) - 1, 0)
-    moving = np.arange(1, len(values))
+    moving = np.flatnonzero(values > 0)
     while len(moving):
         at = before[moving]
-        moving = moving[(at > 0) & ((values[at] >= values[moving]) if strict else (values[at] > values[moving]))]
+        moving = moving[(values[at] >= values[moving]) if strict else (values[at] > values[moving])]
         # All entries between an entry and its candidate are too high, so the candidate's own candidate is next.
         before[moving] = before[before[moving]]
     return before
