@@ -149,11 +149,29 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def convert_sql(raw: str, vtype: str, kind: str) -> str:
-    """SQL text of ``convert`` for variant column ``raw`` with type-name column ``vtype``."""
+#: A number after a key; inside a string, the quote before the colon would follow a backslash.
+NUMBER_MEMBER_SQL = r"""(?<!\\\\)"(\\s*:\\s*)(-?[0-9][-+.0-9eE]*)"""
+
+
+def number_text_sql(text: str, key: str) -> str:
+    """SQL text of a number as the document ``text`` writes it: ``1.50`` and ``1e3`` stay as sent.
+
+    A parsed number has lost its spelling, so the document is parsed again with its numbers in quotes.
+    """
+    quoted = f"""regexp_replace({text}, '{NUMBER_MEMBER_SQL}', '"$1"$2"')"""
+    return f"try_variant_get(try_parse_json({quoted}), '$.{key}', 'string')"
+
+
+def convert_sql(raw: str, vtype: str, kind: str, text: str | None = None, key: str = "") -> str:
+    """SQL text of ``convert`` for variant column ``raw`` with type-name column ``vtype``.
+
+    With the document's ``text`` and the field's ``key``, numbers in text fields keep their spelling.
+    """
     texty = f"({vtype} = 'STRING' OR {vtype} IN ({_NUMERIC_SQL}) OR startswith({vtype}, 'DECIMAL'))"
     if kind == "variant":
         return raw
+    if kind == "text" and text:
+        return f"CASE WHEN {vtype} = 'STRING' THEN try_variant_get({raw}, '$', 'string') WHEN {texty} THEN {number_text_sql(text, key)} END"
     if kind == "text":
         return f"CASE WHEN {texty} THEN try_variant_get({raw}, '$', 'string') END"
     if kind in ("int", "money"):
@@ -169,9 +187,11 @@ def convert_sql(raw: str, vtype: str, kind: str) -> str:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def with_fields(df: DataFrame, doc: str, fields: Sequence[Field]) -> DataFrame:
+def with_fields(df: DataFrame, doc: str, fields: Sequence[Field], text: str | None = None) -> DataFrame:
     """Add each field's typed value (named by its column) and its status ``_st_<column>``.
 
+    ``text`` names the column with the document's JSON text; without it, a number in a text field is written anew.
+
     The work is split over several projections so that a variant member is
     read once and reused; Catalyst keeps such projections apart rather than
     repeating a non-trivial expression, which keeps generated code small.
@@ -188,7 +208,7 @@ def with_fields(df: DataFrame, doc: str, fields: Sequence[Field]) -> DataFrame:
         *[f"({raw[f.column]} IS NULL OR is_variant_null({raw[f.column]})) AS `_miss_{f.column}`" for f in fs],
     )
     df = df.selectExpr(
-        "*", *[f"{convert_sql(raw[f.column], _q('_ty_' + f.column), f.kind)} AS `_val_{f.column}`" for f in fs]
+        "*", *[f"{convert_sql(raw[f.column], _q('_ty_' + f.column), f.kind, text, f.json_key)} AS `_val_{f.column}`" for f in fs]
     )
     outs = []
     for f in fs:

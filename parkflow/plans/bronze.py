@@ -47,12 +47,12 @@ def _parsed(objects: DataFrame, *extra: str) -> DataFrame:
     docs = objects.selectExpr("object_key", "last_modified", *extra, "make_valid_utf8(CAST(body AS STRING)) AS _text")
     docs = docs.selectExpr("*", f"{jf.PARSE_BOTH_SQL.format(text='_text')} AS _both")
     docs = docs.selectExpr("*", f"{jf.FIRST_OF_BOTH_SQL.format(text='_text', both='_both')} AS _doc")
-    return docs.selectExpr("*", f"{jf.IS_OBJECT_SQL.format(text='_text', doc='_doc')} AS _is_object").drop("_text", "_both")
+    return docs.selectExpr("*", f"{jf.IS_OBJECT_SQL.format(text='_text', doc='_doc')} AS _is_object").drop("_both")
 
 
 def checked_objects(lake: DataFrame, spec: BronzeSpec, loaded_at: Column | None = None) -> DataFrame:
     """Objects routed to ``spec`` with typed values, ``_reason`` and ``_field``."""
-    docs = jf.with_fields(_parsed(lake.filter(route(spec))), "_doc", spec.fields)
+    docs = jf.with_fields(_parsed(lake.filter(route(spec))), "_doc", spec.fields, "_text")
     r, f = jf.first_failure_sql([x.column for x in spec.fields])
     load_time = loaded_at if loaded_at is not None else F.expr(next_load_time_sql("last_modified"))
     # raw_id is non-deterministic, which also keeps Catalyst from pushing the
@@ -144,7 +144,7 @@ def all_bronze_rows(lake: DataFrame, specs: tuple[BronzeSpec, ...] = BRONZE_SPEC
     targets = ", ".join(f"CASE WHEN {key_matches_sql('object_key', s.prefix, s.event_type)} THEN '{s.table}' END" for s in specs)
     base = lake.selectExpr("object_key", "last_modified", "body", f"explode(array_compact(array({targets}))) AS _target")
     all_fields = [f for spec in specs for f in spec.fields]
-    docs = jf.with_fields(_parsed(base, "_target"), "_doc", all_fields)
+    docs = jf.with_fields(_parsed(base, "_target"), "_doc", all_fields, "_text")
     reasons, fields = [], []
     for spec in specs:
         r, f = jf.first_failure_sql([x.column for x in spec.fields])
