@@ -156,10 +156,10 @@ NUMBER_MEMBER_SQL = r"""(?<!\\\\)"(\\s*:\\s*)(-?[0-9][-+.0-9eE]*)"""
 def number_text_sql(text: str, key: str) -> str:
     """SQL text of a number as the document ``text`` writes it: ``1.50`` and ``1e3`` stay as sent.
 
-    A parsed number has lost its spelling, so the document is parsed again with its numbers in quotes.
+    A parsed number has lost its spelling, so this one member is read again, from the text with its numbers in quotes.
     """
     quoted = f"""regexp_replace({text}, '{NUMBER_MEMBER_SQL}', '"$1"$2"')"""
-    return f"try_variant_get(try_parse_json({quoted}), '$.{key}', 'string')"
+    return f"get_json_object({quoted}, '$.{key}')"
 
 
 def convert_sql(raw: str, vtype: str, kind: str, text: str | None = None, key: str = "") -> str:
