@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from parkflow.plans import guests as Gu
 from parkflow.plans import warehouse as W
+from parkflow.plans.compaction import compact_lake
+from parkflow.plans.erasure import erase_guests
 from parkflow.plans.model import ParkModel
 from parkflow.session import scratch_dir
 from parkflow.sources.inputs import Inputs
@@ -72,3 +74,18 @@ def loyalty_tier_spend(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("guest_id").alias("guests"), F.sum("spend").cast("decimal(20,2)").alias("total_spend")
     )
     return out.withColumn("avg_spend_per_guest", (F.col("total_spend") / F.col("guests")).cast("double"))
+
+
+def guest_erasure(spark: SparkSession, root: str, ids: list[str] | None = None) -> DataFrame:
+    """Erase guests from the lake and every table of a warehouse; rows before and rows erased per table.
+
+    Without ``ids``, the guest with most queue entries is erased.
+    """
+    m, wh = ParkModel(spark, root, shared_scan=True), W.Warehouse(spark, scratch_dir(spark, "erasure"))
+    lake = f"{wh.root}/joined_lake"
+    compact_lake(m.inputs.lake_objects, lake)
+    W.build_all(m, wh)
+    if ids is None:
+        busiest = wh.table("stg_queue_entry").groupBy("guest_id").count().orderBy(F.desc("count"), "guest_id").first()
+        ids = [busiest.guest_id] if busiest else []
+    return erase_guests(spark, wh, lake, ids)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkflow.plans import reports as R
+from parkflow.plans import restatement as Re
 from parkflow.plans.model import ParkModel
+from parkflow.plans.silver import VERSIONS
 
 
 def item_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +67,14 @@ def park_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
     m = ParkModel(spark, root)
     facts = ("fact_park_entry", "fact_queue_entry", "fact_ticket_sale", "fact_food_sale", "fact_gift_store_sale")
     return R.park_daily_scorecard(*(m.fact(f) for f in facts))
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each park's daily revenue moved after it was first reported, and how much came from late sales."""
+    m = ParkModel(spark, root)
+    amounts = {"fact_ticket_sale": "total_price", "fact_food_sale": "subtotal", "fact_gift_store_sale": "subtotal"}
+    sales = []
+    for fact, amount in amounts.items():
+        versions = VERSIONS[m.FACT_SOURCES[fact]]
+        sales.append((fact, amount, versions, versions.rows(*[m.bronze(t) for t in versions.sources])))
+    return Re.revenue_restatement(sales, m.dims)

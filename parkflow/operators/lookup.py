@@ -44,12 +44,15 @@ def lookup_all(df: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return out
 
 
-def unmatched(df: DataFrame, lookups: Sequence[Lookup], row_key: str) -> DataFrame:
-    """Rows some lookup misses: ``row_key`` and the first lookup that failed."""
+def first_missing(df: DataFrame, lookups: Sequence[Lookup], row_key: str) -> DataFrame:
+    """Every row's ``row_key`` and the first lookup that missed, null if all matched."""
     looked = _looked_up(df, lookups)
-    first_missing = F.lit(None).cast("string")
+    missing = F.lit(None).cast("string")
     for lk in reversed(lookups):
-        first_missing = F.when(F.col(lk.id_column).isNull(), F.lit(lk.name)).otherwise(first_missing)
-    return looked.select(F.col(row_key).alias("row_key"), first_missing.alias("missing")).filter(
-        F.col("missing").isNotNull()
-    )
+        missing = F.when(F.col(lk.id_column).isNull(), F.lit(lk.name)).otherwise(missing)
+    return looked.select(F.col(row_key).alias("row_key"), missing.alias("missing"))
+
+
+def unmatched(df: DataFrame, lookups: Sequence[Lookup], row_key: str) -> DataFrame:
+    """Rows some lookup misses: ``row_key`` and the first lookup that failed."""
+    return first_missing(df, lookups, row_key).filter(F.col("missing").isNotNull())

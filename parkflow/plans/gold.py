@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.operators.lookup import Lookup, lookup_all, unmatched
+from parkflow.operators.lookup import Lookup, first_missing, lookup_all, unmatched
 
 PARK_ENTRY_COLUMNS = [
     "event_id", "guest_id", "park_id", "ticket_type_id", "date_id", "event_hour", "gate",
@@ -79,9 +79,18 @@ def _lookups(dims: Dimensions, names: tuple[str, ...]) -> list[Lookup]:
     return [table[n]() for n in names]
 
 
+def with_ids(name: str, silver: DataFrame, dims: Dimensions) -> DataFrame:
+    """The silver rows that fact ``name`` keeps, with all their columns and the dimension ids."""
+    return lookup_all(silver, _lookups(dims, FACTS[name][0]))
+
+
 def build_fact(name: str, silver: DataFrame, dims: Dimensions) -> DataFrame:
-    names, _, columns = FACTS[name]
-    return lookup_all(silver, _lookups(dims, names)).select(*columns)
+    return with_ids(name, silver, dims).select(*FACTS[name][2])
+
+
+def missing_dimension(name: str, silver: DataFrame, dims: Dimensions, row_key: str) -> DataFrame:
+    """Every silver row's ``row_key`` and the dimension for which fact ``name`` drops it, null if it is kept."""
+    return first_missing(silver, _lookups(dims, FACTS[name][0]), row_key)
 
 
 def unmatched_rows(name: str, silver: DataFrame, dims: Dimensions) -> DataFrame:

@@ -13,13 +13,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parkflow.functions.time import hour_start, last_load_at_or_before, next_load_time, whole_minutes_between
 from parkflow.session import path_exists as _exists
-from parkflow.session import remove_scratch, scratch_dir
+from parkflow.session import remove_scratch
 from parkflow.sources.lake import TOPIC_FOLDERS, partition_value
 
 
@@ -72,19 +74,69 @@ def index_keys(spark: SparkSession, path: str, rows: DataFrame, removed: DataFra
     return touched
 
 
+def partition_folder(spark: SparkSession, path: str, partition: str, value: object) -> str:
+    """The folder of one partition, named as Spark names it."""
+    if value is None:
+        return f"{path}/{partition}=__HIVE_DEFAULT_PARTITION__"
+    escaped = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(str(value))
+    return f"{path}/{partition}={escaped}"
+
+
+def in_partitions(partition: str, values: list) -> Column:
+    """Rows of the given partitions, the one without a value included."""
+    return F.col(partition).isin([v for v in values if v is not None]) | (F.col(partition).isNull() & F.lit(None in values))
+
+
+def overwrite_partitions(staged: DataFrame, path: str, partition: str) -> None:
+    """Put complete new partitions in the place of those of the table at ``path``."""
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition: str, touched: list,
+                       arrange: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+    """Replace the ``touched`` partitions of the table at ``path`` by ``rows``, which may be read from the same table.
+
+    The rows are first written to the table's folder ``_next``, which readers
+    ignore.  If a run stops while the partitions are replaced, that copy stays
+    and ``finish_replacement`` puts it in place.  ``arrange`` spreads the rows
+    over the files to write.
+    """
+    staging = f"{path}/_next"
+    arrange(rows).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
+    # An overwrite leaves partitions without new rows alone, so emptied ones get an empty file of their own.  They
+    # come first: after a failure, rows are at worst missing until the merge is repeated, never in two places.
+    left = {r[0] for r in staged.select(partition).distinct().collect()}
+    for value in touched:
+        folder = partition_folder(spark, path, partition, value)
+        if value not in left and _exists(spark, folder):
+            staged.limit(0).drop(partition).write.mode("overwrite").parquet(folder)
+    overwrite_partitions(arrange(staged), path, partition)
+    remove_scratch(spark, staging)
+
+
+def finish_replacement(spark: SparkSession, path: str, schema: StructType, partition: str,
+                       arrange: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+    """Complete a replacement of partitions that an earlier run was stopped in, if there is one."""
+    staging = f"{path}/_next"
+    if not _exists(spark, f"{staging}/_SUCCESS"):
+        return  # nothing was staged, or not all of it: the table is as it was
+    staged = spark.read.schema(schema).parquet(staging)
+    if not staged.isEmpty():
+        overwrite_partitions(arrange(staged), path, partition)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging)
+
+
 def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str | list[str], partition: str,
                           deletes: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` partitioned by ``partition``.
 
     Keys listed in ``deletes`` are removed.  Only partitions that get a source
     row, or that may hold the old row of a source or deleted key, are opened and
-    rewritten; an index of keys tells which.  The merged
-    rows of those partitions are first written to a staging folder; the
-    table's partitions are then overwritten from that copy (dynamic partition
-    overwrite), and the staging folder, which this call created, is removed
-    only after the overwrite succeeded.  Returns the table as read back.
+    rewritten; an index of keys tells which.  Returns the table as read back.
     """
     created = not _exists(spark, path)
+    finish_replacement(spark, path, source.schema, partition)
     keys = [key] if isinstance(key, str) else key
     removed = source.select(*keys)
     if deletes is not None:
@@ -95,25 +147,9 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
         source.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("append").parquet(path)
         return spark.read.schema(source.schema).parquet(path)
     target = spark.read.schema(source.schema).parquet(path)
-    in_touched = target.filter(F.col(partition).isin([v for v in touched if v is not None]) | (F.col(partition).isNull() & F.lit(None in touched)))
+    in_touched = target.filter(in_partitions(partition, touched))
     merged = in_touched.join(removed, keys, "left_anti").select(*target.columns).unionByName(source.select(*target.columns))
-    staging = scratch_dir(spark, "merge-stage")
-    merged.hint("rebalance", F.col(partition)).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging).select(*target.columns)
-    # An overwrite leaves partitions without new rows alone, so emptied ones get an empty file of their own.  They
-    # come first: after a failure, rows are at worst missing until the merge is repeated, never in two places.
-    left = {r[0] for r in staged.select(partition).distinct().collect()}
-    for value in touched:
-        folder = f"{path}/{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-        if value not in left and _exists(spark, folder):
-            staged.limit(0).drop(partition).write.mode("overwrite").parquet(folder)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    remove_scratch(spark, staging)
+    replace_partitions(spark, path, merged.hint("rebalance", F.col(partition)), partition, touched)
     return spark.read.schema(source.schema).parquet(path)
 
 

@@ -13,7 +13,10 @@ shorter basket replaces its lines and leaves the older trailing lines in place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions import json_fields as jf
@@ -63,35 +66,48 @@ def wait_category(mins: Column) -> Column:
 WAIT_CATEGORY_SQL = "CASE WHEN wait_time_mins < 15 THEN 'short' WHEN wait_time_mins < 45 THEN 'medium' ELSE 'long' END"
 
 
+def version_order(key: str, columns: list[str]) -> list[str]:
+    """The columns by which the rows of one key are compared; the greatest row is kept."""
+    return tie_break_order(columns, ["loaded_at", "event_timestamp"], key)
+
+
 def _latest(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    order = tie_break_order(columns, ["loaded_at", "event_timestamp"], key)
-    return latest_per_key(df, key, order).select(*columns)
+    return latest_per_key(df, key, version_order(key, columns)).select(*columns)
 
 
-def park_entry(bronze: DataFrame) -> DataFrame:
-    rows = bronze.selectExpr(
+def park_entry_rows(bronze: DataFrame, *carried: str) -> DataFrame:
+    return bronze.selectExpr(
         "event_id", "guest_id", "lower(park) AS park", "lower(gate) AS gate", "lower(ticket_type) AS ticket_type",
-        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name", *carried,
     )
-    return _latest(rows, "event_id", PARK_ENTRY_COLUMNS)
 
 
-def hotel_checkin(bronze: DataFrame) -> DataFrame:
-    rows = bronze.selectExpr(
+def park_entry(bronze: DataFrame) -> DataFrame:
+    return _latest(park_entry_rows(bronze), "event_id", PARK_ENTRY_COLUMNS)
+
+
+def hotel_checkin_rows(bronze: DataFrame, *carried: str) -> DataFrame:
+    return bronze.selectExpr(
         "event_id", "reservation_id", "lower(resort) AS resort", "lower(room_type) AS room_type",
         "party_size", "upper(origin_state) AS origin_state",
-        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name", *carried,
     )
-    return _latest(rows, "event_id", HOTEL_CHECKIN_COLUMNS)
 
 
-def queue_entry(bronze: DataFrame) -> DataFrame:
-    rows = bronze.selectExpr(
+def hotel_checkin(bronze: DataFrame) -> DataFrame:
+    return _latest(hotel_checkin_rows(bronze), "event_id", HOTEL_CHECKIN_COLUMNS)
+
+
+def queue_entry_rows(bronze: DataFrame, *carried: str) -> DataFrame:
+    return bronze.selectExpr(
         "event_id", "guest_id", "lower(park) AS park", "lower(ride) AS ride",
         "wait_time_mins", f"{WAIT_CATEGORY_SQL} AS wait_category",
-        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name", *carried,
     )
-    return _latest(rows, "event_id", QUEUE_ENTRY_COLUMNS)
+
+
+def queue_entry(bronze: DataFrame) -> DataFrame:
+    return _latest(queue_entry_rows(bronze), "event_id", QUEUE_ENTRY_COLUMNS)
 
 
 _TICKET_UNION_COLUMNS = [
@@ -100,21 +116,24 @@ _TICKET_UNION_COLUMNS = [
 ]
 
 
-def ticket_sales_union(online: DataFrame, gate: DataFrame) -> DataFrame:
+def ticket_sales_union(online: DataFrame, gate: DataFrame, *carried: str) -> DataFrame:
     """Both channels, all rows kept; online sales have no gate."""
-    on = online.selectExpr(*[("CAST(NULL AS STRING) AS gate" if c == "gate" else c) for c in _TICKET_UNION_COLUMNS])
-    return on.unionByName(gate.select(*_TICKET_UNION_COLUMNS))
+    columns = [*_TICKET_UNION_COLUMNS, *carried]
+    on = online.selectExpr(*[("CAST(NULL AS STRING) AS gate" if c == "gate" else c) for c in columns])
+    return on.unionByName(gate.select(*columns))
 
 
-def ticket_sales(online: DataFrame, gate: DataFrame) -> DataFrame:
-    both = ticket_sales_union(online, gate)
-    rows = both.selectExpr(
+def ticket_sales_rows(online: DataFrame, gate: DataFrame, *carried: str) -> DataFrame:
+    return ticket_sales_union(online, gate, *carried).selectExpr(
         "event_id", "order_id", "guest_id", "lower(park) AS park", "lower(gate) AS gate",
         "lower(ticket_type) AS ticket_type", "quantity", "unit_price", "total_price",
         "lower(payment_method) AS payment_method", "lower(channel) AS channel",
-        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name",
+        "event_timestamp", *_time_parts_sql(), "loaded_at", "s3_file_name", *carried,
     )
-    return _latest(rows, "event_id", TICKET_SALES_COLUMNS)
+
+
+def ticket_sales(online: DataFrame, gate: DataFrame) -> DataFrame:
+    return _latest(ticket_sales_rows(online, gate), "event_id", TICKET_SALES_COLUMNS)
 
 
 def _item_value(item: Column, key: str, kind: str) -> Column:
@@ -135,11 +154,11 @@ def _item_value_sql(item: str, key: str, kind: str) -> str:
     return jf.convert_sql(raw, f"schema_of_variant({raw})", kind)
 
 
-def basket_lines(bronze: DataFrame, place: str) -> DataFrame:
+def basket_lines(bronze: DataFrame, place: str, *carried: str) -> DataFrame:
     """Flatten baskets to lines, before deduplication; an empty or null basket gives none."""
     exploded = bronze.selectExpr(
         "event_id", "order_id", "guest_id", "park", place, "total_price", "payment_method",
-        "event_timestamp", "loaded_at",
+        "event_timestamp", "loaded_at", *carried,
         "posexplode(try_variant_get(items, '$', 'array<variant>')) AS (pos, item)",
     )
     return exploded.selectExpr(
@@ -152,7 +171,7 @@ def basket_lines(bronze: DataFrame, place: str) -> DataFrame:
         f"{_item_value_sql('item', 'unit_price', 'money')} AS unit_price",
         f"{_item_value_sql('item', 'subtotal', 'money')} AS subtotal",
         "concat(event_id, '_', CAST(pos AS STRING)) AS line_item_id",
-        "loaded_at",
+        "loaded_at", *carried,
     )
 
 
@@ -168,5 +187,35 @@ def gift_store_sales(bronze: DataFrame) -> DataFrame:
     return basket_sales(bronze, "store")
 
 
+@dataclass(frozen=True)
+class Versions:
+    """All rows that a silver table chooses from: one per key, and per load that sent it.
+
+    ``rows(*bronze tables, *carried)`` adds the bronze columns named in
+    ``carried`` to the table's own.
+    """
+
+    sources: tuple[str, ...]
+    rows: Callable[..., DataFrame]
+    key: str
+    columns: list[str]
+
+    def newest_first(self) -> Window:
+        """A window over the rows of a key that starts with the one the table keeps."""
+        order = [F.col(c).desc_nulls_last() for c in version_order(self.key, self.columns)]
+        return Window.partitionBy(self.key).orderBy(*order)
+
+
+VERSIONS = {
+    "stg_park_entry": Versions(("raw_park_entry",), park_entry_rows, "event_id", PARK_ENTRY_COLUMNS),
+    "stg_hotel_checkin": Versions(("raw_hotel_checkin",), hotel_checkin_rows, "event_id", HOTEL_CHECKIN_COLUMNS),
+    "stg_queue_entry": Versions(("raw_queue_entry",), queue_entry_rows, "event_id", QUEUE_ENTRY_COLUMNS),
+    "stg_ticket_sales": Versions(("raw_ticket_sale_online", "raw_ticket_sale_gate"), ticket_sales_rows, "event_id", TICKET_SALES_COLUMNS),
+    "stg_food_sales": Versions(
+        ("raw_food_sale",), lambda bronze, *carried: basket_lines(bronze, "venue", *carried), "line_item_id", basket_columns("venue")),
+    "stg_gift_store_sales": Versions(
+        ("raw_gift_store_sale",), lambda bronze, *carried: basket_lines(bronze, "store", *carried), "line_item_id", basket_columns("store")),
+}
+
 # Shared by basket checks: convert one item member as the silver lines do.
 item_value = _item_value

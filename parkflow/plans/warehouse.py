@@ -23,6 +23,7 @@ Folder layout under the warehouse root::
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ from parkflow.plans import quality as Q
 from parkflow.plans import schedule as Sch
 from parkflow.plans import silver as S
 from parkflow.plans.catalog import bootstrap, table_shapes
+from parkflow.plans.model import ParkModel
 from parkflow.plans.specs import BRONZE_SPECS
-from parkflow.session import path_exists, use_utc
+from parkflow.session import path_exists, run_together, use_utc
 from parkflow.sources.files import export_csv
 from parkflow.sources.inputs import Inputs
 from parkflow.streaming import events as Ev
@@ -277,25 +279,34 @@ def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_tim
     return tests
 
 
-def refresh_guests(spark: SparkSession, wh: Warehouse, lines: DataFrame, events: DataFrame) -> DataFrame:
-    """Merge guest files into the stored guest table and bring every guest's seen times up to date.
-
-    ``events`` are all guest events as the silver tables hold them now, so a
-    correction may move a seen time either way.  The new table is written
-    beside the old one first; the next refresh finishes a replacement that was
-    interrupted.
-    """
+def finish_guests(spark: SparkSession, wh: Warehouse) -> None:
+    """Finish a replacement of the guest table that was interrupted."""
     path, staged = wh.path("core", "guests"), wh.path("core", "_next_guests")
     done = [path_exists(spark, f"{p}/_SUCCESS") for p in (path, staged)]
     if done == [False, True]:
         spark.read.schema(wh.schemas["guests"]).parquet(staged).write.mode("overwrite").parquet(path)
     wh.forget("guests")
+
+
+def replace_guests(spark: SparkSession, wh: Warehouse, guests: DataFrame) -> None:
+    """Replace the guest table by ``guests``, written beside the old table first."""
+    stage(guests, wh.path("core", "_next_guests")).write.mode("overwrite").parquet(wh.path("core", "guests"))
+    wh.forget("guests")
+
+
+def refresh_guests(spark: SparkSession, wh: Warehouse, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Merge guest files into the stored guest table and bring every guest's seen times up to date.
+
+    ``events`` are all guest events as the silver tables hold them now, so a
+    correction may move a seen time either way.  The next refresh finishes a
+    replacement that was interrupted.
+    """
+    finish_guests(spark, wh)
     latest = Gu.guest_master_latest(Gu.guest_master_load(lines))
-    merged = stage(Gu.merge_guests(wh.table("guests"), latest, events), staged)
-    if merged.isEmpty():
+    merged = Gu.merge_guests(wh.table("guests"), latest, events)
+    if latest.isEmpty() and wh.table("guests").isEmpty():
         raise RuntimeError("the guest table is empty after the refresh")
-    merged.write.mode("overwrite").parquet(path)
-    wh.forget("guests")
+    replace_guests(spark, wh, merged)
     return wh.table("guests")
 
 
@@ -305,6 +316,19 @@ def guest_events(wh: Warehouse) -> DataFrame:
                            [wh.table(t) for t in ("stg_food_sales", "stg_gift_store_sales")])
 
 
+def build_all(m: ParkModel, wh: Warehouse) -> None:
+    """Fill the event tables and guests of a new warehouse by one full build from the lake."""
+    def store(rows: DataFrame, layer: str, name: str, partition: str) -> Callable[[], None]:
+        return lambda: rows.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(wh.path(layer, name))
+
+    run_together([store(B.split_bronze(m.all_bronze, spec).withColumn("load_date", F.to_date("loaded_at")), "raw", spec.table, "load_date")
+                  for spec in BRONZE_SPECS]
+                 + [store(model(*[m.bronze(t) for t in sources]), "core", name, "event_date") for name, (sources, model, _) in SILVER_MODELS.items()])
+    run_together([store(G.build_fact(fact, wh.table(source), m.dims), "gold", fact, "date_id") for fact, source in FACT_SOURCES.items()])
+    merge_event_headers(m.spark, wh)
+    replace_guests(m.spark, wh, Gu.merge_guests(wh.table("guests"), Gu.guest_master_latest(Gu.guest_master_load(m.inputs.guest_csv_lines)), guest_events(wh)))
+
+
 def write_schedule(wh: Warehouse, schedule: DataFrame) -> None:
     """Replace the three schedule tables, and export each as CSV files."""
     tables = {"performances": (Sch.performances, "performance_id"), "performance_cast": (Sch.performance_cast, "id"),

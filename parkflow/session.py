@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def use_utc(spark: SparkSession) -> None:
     """All event times are UTC instants; make rendering and date parts agree."""
@@ -62,6 +67,12 @@ def remove_scratch(spark: SparkSession, folder: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def run_together(steps: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run independent jobs side by side, so that small ones do not wait for each other; returns their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 def local_session(app: str = "parkflow", cores: int = 8, partitions: int = 8) -> SparkSession:
     """A local session for running the jobs on one machine."""
     spark = (
