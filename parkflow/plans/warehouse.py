@@ -14,7 +14,7 @@ Folder layout under the warehouse root::
     core/<table>          silver tables partitioned by event_date, guests and the show schedule
     gold/<table>          dimensions, event headers, and facts partitioned by date_id
     exports/<table>       the show schedule as CSV files
-    tests/                data-test results per run
+    tests/                data-test results per run; tests/_states, what they counted per partition
     _checkpoints/         stream checkpoints
 
 ``catalog.bootstrap`` lists the same folders as tables of Spark's catalog.
@@ -38,6 +38,7 @@ from parkflow.plans import incremental as I
 from parkflow.plans import quality as Q
 from parkflow.plans import schedule as Sch
 from parkflow.plans import silver as S
+from parkflow.plans import tracked_tests as T
 from parkflow.plans.catalog import bootstrap, table_shapes
 from parkflow.plans.model import ParkModel
 from parkflow.plans.specs import BRONZE_SPECS
@@ -100,10 +101,12 @@ class Warehouse:
         p = self.path(layer, table)
         return self.spark.read.schema(self.schemas[table]).parquet(p) if path_exists(self.spark, p) else None
 
+    def layer(self, name: str) -> str:
+        return "raw" if name.startswith("raw_") else "core" if name.startswith(("stg_", "guests", "performance")) else "gold"
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            layer = "raw" if name.startswith("raw_") else "core" if name.startswith(("stg_", "guests", "performance")) else "gold"
-            df = self.read(layer, name)
+            df = self.read(self.layer(name), name)
             self._tables[name] = self.spark.createDataFrame([], self.schemas[name]) if df is None else df
         return self._tables[name]
 
@@ -246,8 +249,12 @@ def merge_gold(spark: SparkSession, wh: Warehouse, dims: G.Dimensions) -> None:
 
 
 def run_tests(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: dt.datetime) -> DataFrame:
-    """Run the 70 data tests over the warehouse and record the results of this run."""
-    results = Q.data_test_suite(wh.table, inputs.park_sites, inputs.ticket_catalog)
+    """Run the 70 data tests over what changed in the warehouse and record the results of this run."""
+    layers = {"raw": "load_date", "stg": "event_date", "fact": "date_id"}
+    places = {t: (wh.path(wh.layer(t), t), layers[t.split("_")[0]]) for t in Q.TABLE_KEYS}
+    stored = {t: place for t, place in places.items() if path_exists(spark, place[0])}
+    states = T.update_states(spark, f"{wh.root}/tests/_states", lambda t: wh.read(wh.layer(t), t), stored)
+    results = T.suite_results(states, inputs.park_sites, inputs.ticket_catalog)
     results.withColumn("run_time", F.lit(run_time).cast("timestamp")).write.mode("append").parquet(
         f"{wh.root}/tests"
     )
