@@ -38,14 +38,15 @@ def names_guest(ids: Sequence[str]) -> Column:
     return F.coalesce(sent.isin(list(ids)), F.lit(False)) | reduce(Column.__or__, quoted, F.lit(False))
 
 
-def erase_rows(table: DataFrame, path: str, partition: str, doomed: Column, arrange=lambda df: df) -> tuple[int, int]:
+def erase_rows(table: DataFrame, path: str, partition: str, doomed: Column, arrange=lambda df: df,
+               listed: str | None = None) -> tuple[int, int]:
     """Delete the ``doomed`` rows of the stored ``table``; returns how many rows it had, and how many went."""
     spark = table.sparkSession
     counts = table.groupBy(partition).agg(F.count("*").alias("n"), F.count_if(doomed).alias("gone")).collect()
     touched = [r[partition] for r in counts if r.gone]
     if touched:
         left = table.filter(in_partitions(partition, touched) & ~F.coalesce(doomed, F.lit(False)))
-        replace_partitions(spark, path, left, partition, touched, arrange)
+        replace_partitions(spark, path, left, partition, touched, arrange, table=listed)
     return sum(r.n for r in counts), sum(r.gone for r in counts)
 
 
@@ -53,9 +54,9 @@ def erase_events(spark: SparkSession, wh: Warehouse, name: str, layer: str, part
     path = wh.path(layer, name)
     if not path_exists(spark, path):
         return 0, 0
-    finish_replacement(spark, path, wh.schemas[name], partition)
+    finish_replacement(spark, path, wh.schemas[name], partition, table=wh.listed(layer, name))
     wh.forget(name)
-    counts = erase_rows(wh.table(name), path, partition, doomed)
+    counts = erase_rows(wh.table(name), path, partition, doomed, listed=wh.listed(layer, name))
     wh.forget(name)
     return counts
 
@@ -69,13 +70,13 @@ def erase_headers(spark: SparkSession, wh: Warehouse, guest: Column) -> None:
     path = wh.path("gold", "event_header")
     if not path_exists(spark, path):
         return
-    finish_replacement(spark, path, wh.schemas["event_header"], "load_date")
+    finish_replacement(spark, path, wh.schemas["event_header"], "load_date", table=wh.listed("gold", "event_header"))
     wh.forget("event_header")
     headers = wh.table("event_header")
     touched = [r.load_date for r in headers.join(erased, "event_id", "left_semi").select("load_date").distinct().collect()]
     if touched:
         left = headers.filter(in_partitions("load_date", touched)).join(erased, "event_id", "left_anti").select(*headers.columns)
-        replace_partitions(spark, path, left, "load_date", touched)
+        replace_partitions(spark, path, left, "load_date", touched, table=wh.listed("gold", "event_header"))
         wh.forget("event_header")
 
 
@@ -90,7 +91,7 @@ def erase_guests(spark: SparkSession, wh: Warehouse, lake_path: str, ids: Sequen
     for name in RAW_TABLES:
         path = wh.path("raw", name)
         if path_exists(spark, path):
-            finish_replacement(spark, path, wh.schemas[name], "load_date")
+            finish_replacement(spark, path, wh.schemas[name], "load_date", table=wh.listed("raw", name))
     erase_headers(spark, wh, guest)
     for layer, partition, names in (("gold", "date_id", list(FACT_SOURCES)), ("core", "event_date", SILVER_TABLES)):
         erased = run_together([partial(erase_events, spark, wh, name, layer, partition, guest) for name in names])

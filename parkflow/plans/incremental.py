@@ -92,18 +92,24 @@ def overwrite_partitions(staged: DataFrame, path: str, partition: str) -> None:
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition: str, touched: list,
-                       arrange: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
-    """Replace the ``touched`` partitions of the table at ``path`` by ``rows``, which may be read from the same table.
+def point_readers(spark: SparkSession, table: str, folder: str, partition: str, values: list) -> None:
+    """Let readers of the catalog table ``table`` find the given partitions under ``folder``; each switches in one step."""
+    for value in values:
+        literal = "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        place = partition_folder(spark, folder, partition, value).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition} = {literal}) LOCATION '{place}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition} = {literal}) SET LOCATION '{place}'")
 
-    The rows are first written to the table's folder ``_next``, which readers
-    ignore.  If a run stops while the partitions are replaced, that copy stays
-    and ``finish_replacement`` puts it in place.  ``arrange`` spreads the rows
-    over the files to write.
+
+def switch_partitions(spark: SparkSession, path: str, staged: DataFrame, partition: str, touched: list, table: str | None,
+                      arrange: Callable[[DataFrame], DataFrame]) -> None:
+    """Put the ``touched`` partitions, as staged in ``_next``, in the place of those of the table at ``path``.
+
+    Meanwhile readers of the catalog table get the partitions from the staged copy.
     """
     staging = f"{path}/_next"
-    arrange(rows).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
+    if table is not None:
+        point_readers(spark, table, staging, partition, touched)
     # An overwrite leaves partitions without new rows alone, so emptied ones get an empty file of their own.  They
     # come first: after a failure, rows are at worst missing until the merge is repeated, never in two places.
     left = {r[0] for r in staged.select(partition).distinct().collect()}
@@ -112,31 +118,64 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
         if value not in left and _exists(spark, folder):
             staged.limit(0).drop(partition).write.mode("overwrite").parquet(folder)
     overwrite_partitions(arrange(staged), path, partition)
+    if table is not None:
+        point_readers(spark, table, path, partition, touched)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition: str, touched: list,
+                       arrange: Callable[[DataFrame], DataFrame] = lambda df: df, table: str | None = None) -> None:
+    """Replace the ``touched`` partitions of the table at ``path`` by ``rows``, which may be read from the same table.
+
+    The rows are first written to the table's folder ``_next``, which readers
+    ignore.  If a run stops while the partitions are replaced, that copy stays
+    and ``finish_replacement`` puts it in place.  ``arrange`` spreads the rows
+    over the files to write.
+
+    Whoever reads the folder itself may meet a partition that is just being
+    written.  Readers of a catalog ``table`` over it do not: they get all old
+    or all new rows of a partition.  A query that was already running may miss
+    a file and fail; it never returns a part of the rows.
+    """
+    staging = f"{path}/_next"
+    arrange(rows).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    # Which partitions are replaced, the emptied ones included, for a run that has to finish this.
+    spark.createDataFrame([(v,) for v in touched], rows.select(partition).schema).write.mode("overwrite").parquet(f"{staging}/_touched")
+    staged = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
+    switch_partitions(spark, path, staged, partition, touched, table, arrange)
+    # The list goes first: without it, a copy that is only partly deleted is never put in place.
+    remove_scratch(spark, f"{staging}/_touched")
     remove_scratch(spark, staging)
 
 
 def finish_replacement(spark: SparkSession, path: str, schema: StructType, partition: str,
-                       arrange: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+                       arrange: Callable[[DataFrame], DataFrame] = lambda df: df, table: str | None = None) -> None:
     """Complete a replacement of partitions that an earlier run was stopped in, if there is one."""
     staging = f"{path}/_next"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    if not _exists(spark, f"{staging}/_touched/_SUCCESS"):
         return  # nothing was staged, or not all of it: the table is as it was
     staged = spark.read.schema(schema).parquet(staging)
-    if not staged.isEmpty():
-        overwrite_partitions(arrange(staged), path, partition)
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging)
+    listed = spark.read.schema(staged.select(partition).schema).parquet(f"{staging}/_touched")
+    touched = [r[0] for r in listed.collect()]
+    if not touched:
+        return
+    switch_partitions(spark, path, staged, partition, touched, table, arrange)
+    # An empty list and an empty copy take the place of those just used.
+    spark.createDataFrame([], listed.schema).write.mode("overwrite").parquet(f"{staging}/_touched")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging)
 
 
 def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key: str | list[str], partition: str,
-                          deletes: DataFrame | None = None) -> DataFrame:
+                          deletes: DataFrame | None = None, table: str | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` partitioned by ``partition``.
 
     Keys listed in ``deletes`` are removed.  Only partitions that get a source
     row, or that may hold the old row of a source or deleted key, are opened and
-    rewritten; an index of keys tells which.  Returns the table as read back.
+    rewritten; an index of keys tells which.  ``table`` names the catalog table
+    over the same folder, if others read it while merges run (see
+    ``replace_partitions``).  Returns the table as read back.
     """
     created = not _exists(spark, path)
-    finish_replacement(spark, path, source.schema, partition)
+    finish_replacement(spark, path, source.schema, partition, table=table)
     keys = [key] if isinstance(key, str) else key
     removed = source.select(*keys)
     if deletes is not None:
@@ -145,11 +184,13 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, key
     # Rebalancing clusters rows by partition and splits a partition that is large.
     if created:
         source.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("append").parquet(path)
+        if table is not None:
+            point_readers(spark, table, path, partition, touched)
         return spark.read.schema(source.schema).parquet(path)
     target = spark.read.schema(source.schema).parquet(path)
     in_touched = target.filter(in_partitions(partition, touched))
     merged = in_touched.join(removed, keys, "left_anti").select(*target.columns).unionByName(source.select(*target.columns))
-    replace_partitions(spark, path, merged.hint("rebalance", F.col(partition)), partition, touched)
+    replace_partitions(spark, path, merged.hint("rebalance", F.col(partition)), partition, touched, table=table)
     return spark.read.schema(source.schema).parquet(path)
 
 

@@ -81,17 +81,24 @@ class Warehouse:
     """The warehouse folder as seen by one run.
 
     A table read once is reused for the rest of the run (each read lists
-    every partition folder); create a new view for each run.
+    every partition folder); create a new view for each run.  ``catalog`` is
+    the prefix of the catalog schemas that list this warehouse (see
+    ``catalog.bootstrap``), if others read its tables there.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = catalog
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def listed(self, layer: str, table: str) -> str | None:
+        """The table's name in the catalog, if the warehouse is listed there."""
+        return None if self.catalog is None else f"{self.catalog}{layer}.{table}"
+
     @cached_property
     def schemas(self) -> dict[str, StructType]:
         """Columns of every table, so that a table without any rows yet can be read too."""
@@ -177,7 +184,7 @@ def merge_silver(spark: SparkSession, wh: Warehouse) -> None:
             deltas.append(I.after_mark(bronze.drop("load_date"), target, "loaded_at", "loaded_at"))
         batch = stage(model(*deltas), f"{wh.root}/core/_batch_{name}")
         if target is None or not batch.isEmpty():
-            I.merge_into_partitions(spark, wh.path("core", name), batch, key, "event_date")
+            I.merge_into_partitions(spark, wh.path("core", name), batch, key, "event_date", table=wh.listed("core", name))
 
 
 def seed_dimensions(spark: SparkSession, inputs: Inputs, wh: Warehouse) -> G.Dimensions:
@@ -221,7 +228,8 @@ def merge_event_headers(spark: SparkSession, wh: Warehouse) -> None:
     batch = stage(B.latest_headers(reduce(DataFrame.unionByName, parts)), wh.path("gold", "_batch_event_header"))
     last = batch.agg(F.max("loaded_at")).first()[0]
     if last is not None:
-        I.merge_into_partitions(spark, wh.path("gold", "event_header"), batch, "event_id", "load_date")
+        I.merge_into_partitions(spark, wh.path("gold", "event_header"), batch, "event_id", "load_date",
+                                table=wh.listed("gold", "event_header"))
         record_mark(spark, wh, "event_header", last)
 
 
@@ -243,7 +251,8 @@ def merge_gold(spark: SparkSession, wh: Warehouse, dims: G.Dimensions) -> None:
         key = G.FACTS[fact][1]
         rows = G.build_fact(fact, batch, dims)
         gone = G.unmatched_rows(fact, batch, dims).select(F.col("row_key").alias(key))
-        I.merge_into_partitions(spark, wh.path("gold", fact), rows, key, "date_id", deletes=gone)
+        I.merge_into_partitions(spark, wh.path("gold", fact), rows, key, "date_id", deletes=gone,
+                                table=wh.listed("gold", fact))
         if last is not None:
             record_mark(spark, wh, fact, last)
 
@@ -262,15 +271,21 @@ def run_tests(spark: SparkSession, inputs: Inputs, wh: Warehouse, run_time: dt.d
 
 
 def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_time: dt.datetime,
-             land_messages: bool = True, stop_on_failures: bool = False) -> DataFrame:
+             land_messages: bool = True, stop_on_failures: bool = False, catalog: str | None = None) -> DataFrame:
     """One hourly run; returns the results of the data tests.
 
+    ``catalog`` lists the warehouse in Spark's catalog, in schemas with this
+    prefix (which may be empty).  Readers of those tables see each silver and
+    gold partition whole while the run replaces it.
+
     With ``stop_on_failures`` the run raises when a test fails, after all
     results are recorded.
     """
     use_utc(spark)
     inputs = Inputs(spark, inputs_root)
-    wh = Warehouse(spark, warehouse_root)
+    wh = Warehouse(spark, warehouse_root, catalog)
+    if catalog is not None:
+        bootstrap(spark, wh.root, catalog)
     if land_messages:
         land_new_messages(spark, inputs_root, wh)
     load_bronze(spark, lake_objects(spark, inputs, wh, run_time), wh, run_time)
@@ -278,6 +293,8 @@ def run_hour(spark: SparkSession, inputs_root: str, warehouse_root: str, run_tim
     merge_silver(spark, wh)
     dims = seed_dimensions(spark, inputs, wh)
     merge_gold(spark, wh, dims)
+    if catalog is not None:
+        bootstrap(spark, wh.root, catalog)  # lists the partitions that the load appended
     tests = run_tests(spark, inputs, wh, run_time)
     if stop_on_failures:
         failed = [r.test for r in tests.filter("should_error").select("test").collect()]

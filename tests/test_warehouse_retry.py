@@ -52,8 +52,14 @@ def contents(spark, root):
 def test_run_stopped_after_any_step_can_be_repeated(spark, small_folder, tmp_path, monkeypatch):
     empty, first, second = (dt.datetime(2026, 7, d, 11, 5) for d in (3, 4, 5))
     for run in (empty, first, second):
-        W.run_hour(spark, small_folder, str(tmp_path / "whole"), run, land_messages=False)
+        W.run_hour(spark, small_folder, str(tmp_path / "whole"), run, land_messages=False, catalog="whole_")
     want = contents(spark, str(tmp_path / "whole"))
+    listed = {"raw_queue_entry": "raw", "stg_queue_entry": "core", "fact_queue_entry": "gold", "event_header": "gold"}
+    for name, layer in listed.items():
+        rows = spark.table(f"whole_{layer}.{name}")
+        assert rows.count() == len(want[name]) and not any("_next" in f for f in rows.inputFiles())
+    for layer in catalog.SCHEMAS:
+        spark.sql(f"DROP DATABASE whole_{layer} CASCADE")
     assert [len(v) for v in want.values()] == [6, 5, 5, 5]
 
     def stop(*args, **kwargs):
