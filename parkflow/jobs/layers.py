@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from parkflow.plans import bronze as B
 from parkflow.plans import dimensions as D
 from parkflow.plans import gold as G
+from parkflow.plans import hourly as H
 from parkflow.plans.model import ParkModel
 from parkflow.plans.specs import BRONZE_SPECS
-from parkflow.session import use_utc
+from parkflow.session import remove_scratch, scratch_dir, use_utc
 from parkflow.sources import lake as L
 from parkflow.sources.inputs import Inputs
 
@@ -67,9 +68,16 @@ def bronze_load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_load_report(spark: SparkSession, root: str) -> DataFrame:
-    """Files matched, rows loaded and rows rejected per bronze table."""
+    """Load the lake into the bronze tables of a new warehouse: files matched, rows loaded and rejected per table.
+
+    The warehouse is removed after the load; the job raises if a table failed.
+    """
     use_utc(spark)
-    return B.load_report(Inputs(spark, root).lake_objects)
+    warehouse = scratch_dir(spark, "bronze-report")
+    try:
+        return H.load_lake(spark, Inputs(spark, root).lake_objects, warehouse)
+    finally:
+        remove_scratch(spark, warehouse)
 
 
 EVENT_TYPES = {s.table: s.event_type for s in BRONZE_SPECS}

@@ -112,7 +112,7 @@ def load_rejects(lake: DataFrame) -> DataFrame:
 
 
 def load_report(lake: DataFrame, tables: tuple[str, ...] | None = None) -> DataFrame:
-    """Files matched, rows loaded and rows rejected per bronze table, in one pass."""
+    """What a load of the lake would report per bronze table, in one pass and without loading."""
     names = tables or tuple(s.table for s in BRONZE_SPECS)
     counts = (
         classified_objects(lake)

@@ -1,9 +1,12 @@
-"""The hourly bronze load of one topic folder, with per-table report.
+"""Bronze loads of one topic's hour folder or of a whole lake, with per-table report.
 
 A run takes one topic's hour folder, skips objects recorded as loaded, loads
 each bronze table of the topic independently (appending rows, quarantining
 rejects, recording every processed object) and reports per table.  A table
 that fails does not stop the others; the run raises after reporting.
+
+``load_lake`` does the same for all topics and hours at once: it parses every
+new file once and counts what it finds while writing.
 """
 
 from __future__ import annotations
@@ -11,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.plans import bronze as B
 from parkflow.plans import incremental as I
-from parkflow.plans.specs import BRONZE_BY_TABLE, TOPIC_TABLES
+from parkflow.plans.specs import BRONZE_BY_TABLE, BRONZE_SPECS, TOPIC_TABLES, BronzeSpec
+from parkflow.session import remove_scratch, run_together, scratch_dir
 from parkflow.sources.lake import hour_folder, resolve_hour
 
 
@@ -63,6 +67,11 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
             print(f"load of {table} failed: {exc}")
             rows.append((table, matched, 0, 0, "failed"))
     fresh.unpersist()
+    return finish_report(spark, rows, raise_on_failure)
+
+
+def finish_report(spark: SparkSession, rows: list[tuple], raise_on_failure: bool) -> DataFrame:
+    """Show and return the report; raise if a table failed and the caller wants that."""
     report = spark.createDataFrame(
         rows, "table_name string, files_matched bigint, rows_loaded bigint, rows_rejected bigint, status string"
     )
@@ -70,3 +79,38 @@ def load_topic_hour(spark: SparkSession, lake: DataFrame, warehouse: str, topic:
     if raise_on_failure and any(r[4] == "failed" for r in rows):
         raise LoadFailed("at least one bronze table failed to load")
     return report
+
+
+def load_lake(spark: SparkSession, lake: DataFrame, warehouse: str, raise_on_failure: bool = True) -> DataFrame:
+    """Load every file of the lake that is not recorded as loaded into the bronze tables under ``warehouse``.
+
+    Returns the report.  Files of a table that failed are not recorded, so the
+    next load takes them again.
+    """
+    log_path, staging = f"{warehouse}/raw/_loaded_files", scratch_dir(spark, "lake-load")
+    fresh = I.new_files(lake, I.loaded_log(spark, log_path))
+    counts, good = Observation(), F.col("_reason").isNull()
+    checked = B.all_bronze_rows(fresh)
+    checked.observe(counts, *[F.count_if((F.col("target_table") == s.table) & found).alias(f"{s.table}_{name}")
+                              for s in BRONZE_SPECS for name, found in (("good", good), ("bad", ~good))]).write.parquet(staging)
+    found, batch = counts.get, spark.read.schema(checked.schema).parquet(staging)
+    since = I.first_modified(fresh)
+
+    def load(spec: BronzeSpec) -> tuple:
+        n_good, n_bad = found[f"{spec.table}_good"], found[f"{spec.table}_bad"]
+        try:
+            added = B.append_bronze(B.split_bronze(batch, spec), f"{warehouse}/raw/{spec.table}", since) if n_good else 0
+            return spec.table, n_good + n_bad, added, n_bad, "loaded"
+        except Exception as exc:  # one table's failure must not stop the others
+            print(f"load of {spec.table} failed: {exc}")
+            return spec.table, n_good + n_bad, 0, 0, "failed"
+
+    rows = run_together([lambda spec=spec: load(spec) for spec in BRONZE_SPECS])
+    failed = F.col("target_table").isin([r[0] for r in rows if r[4] == "failed"])
+    rejects = batch.filter(~good & ~failed).selectExpr("object_key", "target_table", "_reason AS reason", "_field AS field")
+    B.append_rejects(rejects, f"{warehouse}/raw/_rejects")
+    # A file may belong to several tables; it is done when none of them failed.
+    done = batch.join(batch.filter(failed).select("object_key"), "object_key", "left_anti") if "failed" in [r[4] for r in rows] else batch
+    I.record_loaded(spark, log_path, done.dropDuplicates(["object_key"]))
+    remove_scratch(spark, staging)
+    return finish_report(spark, rows, raise_on_failure)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.functions import json_fields as jf
+from parkflow.session import path_exists
 
 TOPIC_FOLDERS = ("arrivals", "transactions")
 
@@ -109,18 +110,24 @@ def json_document_scan(lake: DataFrame) -> DataFrame:
     )
 
 
-def read_lake_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+def read_lake_files(spark: SparkSession, root: str, glob: str = "*.json", folder: str = "") -> DataFrame:
     """List real lake files under ``root`` as objects (key relative to ``root``).
 
+    With ``folder``, such as an hour's folder from ``hour_folder``, only that
+    part of the lake is listed.  A folder that does not exist holds no files.
+
     Uses the binary file source, which reads each file whole, so indented
     multi-line documents stay one document.
     """
     base = root.rstrip("/")
+    place = f"{base}/{folder}".rstrip("/")
+    if folder and not path_exists(spark, place):
+        return spark.createDataFrame([], "object_key string, body binary, size_bytes bigint, last_modified timestamp")
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .load(base)
+        .load(place)
     )
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(base.split("://")[-1]) + "/", "")
     return files.select(

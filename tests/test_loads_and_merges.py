@@ -45,6 +45,33 @@ def test_ids_never_repeat_and_a_failed_table_is_reported(spark, monkeypatch):
     assert sorted(r.raw_id for r in rows) == [*range(9)]
 
 
+def test_a_lake_load_reports_failures_and_counts_as_a_dry_run_does(spark, monkeypatch):
+    folder = tempfile.mkdtemp()
+    broken = (key("arrivals", "PARK_ENTRY", "x"), "{", "2026-07-04T15:01:30Z")
+    objects = lake(spark, [entry(i) for i in range(3)] + [entry(20, "QUEUE_ENTRY"), broken])
+    counts = lambda report: {r.table_name: tuple(r)[1:] for r in report.collect()}
+    append = B.append_bronze
+
+    def failing(rows, path, since=None):
+        if path.endswith("raw_queue_entry"):
+            raise RuntimeError("planted failure")
+        return append(rows, path, since)
+
+    monkeypatch.setattr(B, "append_bronze", failing)
+    with pytest.raises(H.LoadFailed):
+        H.load_lake(spark, objects, tempfile.mkdtemp())
+    first = counts(H.load_lake(spark, objects, folder, raise_on_failure=False))
+    assert first == {**counts(B.load_report(objects)), "raw_queue_entry": (1, 0, 0, "failed")}
+    assert first["raw_park_entry"] == (4, 3, 1, "loaded")
+    monkeypatch.undo()
+    # The next load takes only what failed, and the one after it nothing.
+    second = counts(H.load_lake(spark, objects, folder))
+    assert {t: r for t, r in second.items() if r[0]} == {"raw_queue_entry": (1, 1, 0, "loaded")}
+    assert not any(r[0] for r in counts(H.load_lake(spark, objects, folder)).values())
+    assert not any(r[0] for r in counts(H.load_lake(spark, objects.limit(0), tempfile.mkdtemp())).values())
+    assert spark.read.parquet(f"{folder}/raw/raw_park_entry").count() == 3
+
+
 def test_a_stopped_write_never_gives_its_ids_again(spark, monkeypatch):
     folder = tempfile.mkdtemp()
     load(spark, [entry(0)], folder)

@@ -1,6 +1,8 @@
 """Physical plans: dimension joins broadcast, key filters reach the scan, no Python evaluation."""
 
-from parkflow.jobs import layers, reports
+from parkflow.jobs import reports
+from parkflow.plans.bronze import load_report
+from parkflow.sources.inputs import Inputs
 
 
 def _plan(df) -> str:
@@ -19,6 +21,6 @@ def test_item_revenue_plan(spark, data_dir):
 
 
 def test_load_report_parses_lake_once(spark, data_dir):
-    plan = _plan(layers.bronze_load_report(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(load_report(Inputs(spark, f"{data_dir}/sf0.001").lake_objects))
     assert plan.count("FileScan parquet [object_key") == 1
     assert plan.count("parseJson") <= 1
