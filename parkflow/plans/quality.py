@@ -102,17 +102,13 @@ def check_not_null(tables: TableSource) -> DataFrame:
 
 def check_unique(tables: TableSource) -> DataFrame:
     """Each non-null key value seen in more than one row, per table."""
-    parts = []
-    for table, key in UNIQUE_RULES:
-        counts = (
-            tables(table)
-            .filter(F.col(key).isNotNull())
-            .groupBy(F.col(key).cast("string").alias("unique_field"))
-            .agg(F.count(F.lit(1)).alias("n_records"))
-            .filter(F.col("n_records") > 1)
-        )
-        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "unique_field", "n_records"))
-    return _union(parts)
+    # All tables are counted together: of a union of counts, Spark may read every table's keys in a single task.
+    keys = _union([
+        tables(table).select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.col(key).cast("string").alias("unique_field"))
+        for table, key in UNIQUE_RULES
+    ])
+    counts = keys.filter(F.col("unique_field").isNotNull()).groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("n_records"))
+    return counts.filter(F.col("n_records") > 1)
 
 
 def check_accepted_values(tables: TableSource, park_sites: DataFrame, ticket_catalog: DataFrame) -> DataFrame:
