@@ -151,16 +151,22 @@ def finish_replacement(spark: SparkSession, path: str, schema: StructType, parti
                        arrange: Callable[[DataFrame], DataFrame] = lambda df: df, table: str | None = None) -> None:
     """Complete a replacement of partitions that an earlier run was stopped in, if there is one."""
     staging = f"{path}/_next"
-    if not _exists(spark, f"{staging}/_touched/_SUCCESS"):
+    if not _exists(spark, f"{staging}/_SUCCESS"):
         return  # nothing was staged, or not all of it: the table is as it was
     staged = spark.read.schema(schema).parquet(staging)
-    listed = spark.read.schema(staged.select(partition).schema).parquet(f"{staging}/_touched")
-    touched = [r[0] for r in listed.collect()]
+    place = staged.select(partition)
+    if _exists(spark, f"{staging}/_touched/_SUCCESS"):
+        touched = [r[0] for r in spark.read.schema(place.schema).parquet(f"{staging}/_touched").collect()]
+    else:
+        # Without the list, only partitions that have lost all their rows are taken from the copy.
+        missing = place.subtract(spark.read.schema(schema).parquet(path).select(partition)).collect()
+        touched = [r[0] for r in missing if _exists(spark, partition_folder(spark, path, partition, r[0]))]
+        staged = staged.filter(in_partitions(partition, touched))
     if not touched:
         return
     switch_partitions(spark, path, staged, partition, touched, table, arrange)
     # An empty list and an empty copy take the place of those just used.
-    spark.createDataFrame([], listed.schema).write.mode("overwrite").parquet(f"{staging}/_touched")
+    spark.createDataFrame([], place.schema).write.mode("overwrite").parquet(f"{staging}/_touched")
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging)
 
 
