@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parkflow.plans.incremental import finish_replacement, in_partitions, replace_partitions
 from parkflow.session import path_exists
@@ -59,7 +60,7 @@ def compact_lake(objects: DataFrame, path: str, target_bytes: int = TARGET_BYTES
     if not path_exists(spark, f"{path}/_SUCCESS"):
         one_file_per_part(with_parts(given, target_bytes)).write.mode("overwrite").partitionBy("folder").parquet(path)
         return stored_lake(spark, path)
-    finish_replacement(spark, path, stored_lake(spark, path).schema, "folder", one_file_per_part)
+    finish_replacement(spark, path, StructType.fromDDL(STORED), "folder", one_file_per_part)
     stored = stored_lake(spark, path)
     fresh = given.join(stored.select("object_key"), "object_key", "left_anti").select(*given.columns)
     touched = [r.folder for r in fresh.select("folder").distinct().collect()]

@@ -13,9 +13,10 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parkflow.functions import json_fields as jf
-from parkflow.plans.compaction import one_file_per_part, stored_lake
+from parkflow.plans.compaction import STORED, one_file_per_part, stored_lake
 from parkflow.plans.incremental import finish_replacement, in_partitions, replace_partitions
 from parkflow.plans.specs import BRONZE_SPECS
 from parkflow.plans.warehouse import FACT_SOURCES, SILVER_MODELS, Warehouse, finish_guests, replace_guests
@@ -34,8 +35,10 @@ def names_guest(ids: Sequence[str]) -> Column:
     text = jf.decode_body(F.col("body"))
     guest = F.try_variant_get(jf.parse_document(text), "$.guest_id", "variant")
     sent = jf.convert(guest, F.schema_of_variant(guest), "text")
+    # An id written as a plain string is found by its quotes; only other documents need to be parsed.
+    unusual = F.contains(text, F.lit("\\")) | text.rlike(r'"guest_id"\s*:\s*[^"\s]')
     quoted = [F.contains(text, F.lit(f'"{i}"')) for i in ids]
-    return F.coalesce(sent.isin(list(ids)), F.lit(False)) | reduce(Column.__or__, quoted, F.lit(False))
+    return F.coalesce(F.when(unusual, sent.isin(list(ids))), F.lit(False)) | reduce(Column.__or__, quoted, F.lit(False))
 
 
 def erase_rows(table: DataFrame, path: str, partition: str, doomed: Column, arrange=lambda df: df,
@@ -104,6 +107,6 @@ def erase_guests(spark: SparkSession, wh: Warehouse, lake_path: str, ids: Sequen
         replace_guests(spark, wh, guests.filter(~guest))
     erased = run_together([partial(erase_events, spark, wh, name, "raw", "load_date", guest) for name in RAW_TABLES])
     counts |= dict(zip(RAW_TABLES, erased))
-    finish_replacement(spark, lake_path, stored_lake(spark, lake_path).schema, "folder", one_file_per_part)
+    finish_replacement(spark, lake_path, StructType.fromDDL(STORED), "folder", one_file_per_part)
     counts["lake_objects"] = erase_rows(stored_lake(spark, lake_path), lake_path, "folder", names_guest(ids), one_file_per_part)
     return spark.createDataFrame([(name, *n) for name, n in counts.items()], "table_name string, rows_before bigint, rows_erased bigint")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from parkflow.functions.time import hour_start, last_load_at_or_before, next_load_time, whole_minutes_between
 from parkflow.session import path_exists as _exists
-from parkflow.session import remove_scratch
+from parkflow.session import remove_scratch, run_together
 from parkflow.sources.lake import TOPIC_FOLDERS, partition_value
 
 
@@ -113,10 +114,14 @@ def switch_partitions(spark: SparkSession, path: str, staged: DataFrame, partiti
     # An overwrite leaves partitions without new rows alone, so emptied ones get an empty file of their own.  They
     # come first: after a failure, rows are at worst missing until the merge is repeated, never in two places.
     left = {r[0] for r in staged.select(partition).distinct().collect()}
-    for value in touched:
+    nothing = spark.createDataFrame([], staged.drop(partition).schema)
+
+    def empty(value: object) -> None:
         folder = partition_folder(spark, path, partition, value)
-        if value not in left and _exists(spark, folder):
-            staged.limit(0).drop(partition).write.mode("overwrite").parquet(folder)
+        if _exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+    run_together([partial(empty, value) for value in touched if value not in left])
     overwrite_partitions(arrange(staged), path, partition)
     if table is not None:
         point_readers(spark, table, path, partition, touched)
