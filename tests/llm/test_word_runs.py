@@ -1,6 +1,6 @@
 import random
 
-from parkflow.llm.word_runs import collapse, collapse_runs, find_runs
+from parkflow.llm.word_runs import collapse, collapse_runs, find_runs, search_texts
 
 
 def plain_runs(words, min_words, min_copies):
@@ -56,3 +56,18 @@ def test_odd_rows(spark, odd_docs):
 def test_long_texts(spark):
     docs = spark.createDataFrame([("w " * 300_000,), (" ".join(map(str, range(250_000))),)], "text string")
     assert [[tuple(x) for x in r["runs"]] for r in collapse_runs(docs).collect()] == [[(0, 300_000, 1)], []]
+
+
+def test_results_leave_before_all_texts_are_read():
+    read = []
+    texts = (read.append(i) or b"w " * 150_000 for i in range(5))
+    parts = search_texts(texts, 6, 4)
+    assert next(parts).to_pylist() == [{"runs": [{"start": 0, "length": 150_000, "period": 1}], "collapsed": b"w"}]
+    assert len(read) == 2
+    assert sum(map(len, parts)) == 4
+
+
+def test_rows_keep_their_results_across_groups(spark):
+    docs = spark.range(0, 60, 1, 2).selectExpr("id", "repeat(concat('w', id, ' '), 20000) text")
+    got = {r["id"]: (r["collapsed"], [tuple(x) for x in r["runs"]]) for r in collapse_runs(docs).collect()}
+    assert got == {i: (f"w{i}", [(0, 20_000, 1)]) for i in range(60)}
